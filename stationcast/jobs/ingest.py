@@ -53,7 +53,7 @@ def ingest_archive(
 def ingest_csv_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Type the lines of CSV exports. Files with a bad time go to quarantine, with that value."""
     bad_files = exports.write_parquet(csv_files.files_with_bad_times(lines), quarantine_path)
-    return csv_files.typed_rows(lines, bad_files)
+    return csv_files.typed_rows(lines.join(bad_files.select("file_id"), "file_id", "left_anti"))
 
 
 def ingest_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:

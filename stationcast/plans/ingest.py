@@ -6,7 +6,7 @@ from stationcast.jobs import ingest
 from stationcast.jobs.archive_merge import MergedHistory
 from stationcast.operators import requests
 from stationcast.plans.catalog import Catalog
-from stationcast.sources import archive, csv_files, lineage
+from stationcast.sources import archive, csv_files, exports, lineage
 from stationcast.sources.history import History
 from stationcast.sources.tables import read_table
 from stationcast.sources.workspace import scratch_path
@@ -79,6 +79,18 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_csv_lines(lines, scratch_path(spark, "quarantine"))
 
 
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports that the scan sets aside, each with its first unreadable time."""
+    return csv_files.files_with_bad_times(csv_files.lines_of_texts(read_table(spark, data_dir, "csv_files")))
+
+
+def flat_csv_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean history, written as CSV for all stations together and read as the model jobs read it."""
+    data, path = Catalog(spark, data_dir), scratch_path(spark, "history") + ".csv"
+    exports.write_csv(exports.with_local_time(data.readings(), data.table("stations")), path)
+    return History(spark, path).observations().drop("loaded_at")
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's clean history, written as time-ordered CSV and read back."""
     return ingest.export_history(History.in_folder(spark, data_dir), scratch_path(spark, "export"))

@@ -15,6 +15,8 @@ from stationcast.sources.workspace import materialize
 from stationcast.tasks import spread_over_cores
 from stationcast.variables import MEASURES, TIME_COLUMN_NAMES, VARIABLES
 
+LINE_COLUMNS = ("file_id", "line_no", "station_id")
+
 _STATION_FOLDER_PATTERN = r"/station_id=(-?\d+)/"
 
 
@@ -49,30 +51,33 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     return attach(data, materialize(headers), ["file_id"], "line_no")
 
 
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Each line's trimmed text for ``time`` and for the seven variables; null where it has none."""
+    fields = [f"trim(try_element_at(fields, layout.{name})) AS {name}" for name in ("time", *VARIABLES)]
+    return lines.withColumn("fields", F.split("line", ",")).selectExpr(*LINE_COLUMNS, *fields)
+
+
 def files_with_bad_times(lines: DataFrame) -> DataFrame:
     """The files in which a time is absent or unreadable, with the first such line and value."""
     return (
-        _with_fields(lines)
-        .where(try_parse_timestamp(_field("time")).isNull())
+        split_fields(lines)
+        .where(try_parse_timestamp(F.col("time")).isNull())
         .groupBy("file_id", "station_id")
         .agg(
             F.min("line_no").alias("line_no"),
-            F.min_by(_field("time"), "line_no").alias("bad_time"),
+            F.min_by("time", "line_no").alias("bad_time"),
             F.count("*").alias("n_bad_lines"),
         )
     )
 
 
-def typed_rows(lines: DataFrame, bad_files: DataFrame) -> DataFrame:
-    """``ts`` and the seven variables of each line of the other files. Junk values become null."""
-    sound = lines.join(bad_files.select("file_id"), "file_id", "left_anti")
-    return _with_fields(sound).select(
-        "file_id",
-        "line_no",
-        "station_id",
-        try_parse_timestamp(_field("time")).alias("ts"),
-        *(coerce_numeric(_field(name)).alias(name) for name in MEASURES),
-        narrow_code(coerce_numeric(_field("weather_code"))).alias("weather_code"),
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """``ts`` and the seven variables of each line. Junk becomes null."""
+    return split_fields(lines).select(
+        *LINE_COLUMNS,
+        try_parse_timestamp(F.col("time")).alias("ts"),
+        *(coerce_numeric(F.col(name)).alias(name) for name in MEASURES),
+        narrow_code(coerce_numeric(F.col("weather_code"))).alias("weather_code"),
     )
 
 
@@ -84,11 +89,3 @@ def _layout(header: Column) -> Column:
 
     time = F.coalesce(*map(place, TIME_COLUMN_NAMES), F.lit(1))
     return F.struct(time.alias("time"), *(place(name).alias(name) for name in VARIABLES))
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.split("line", ","))
-
-
-def _field(name: str) -> Column:
-    return F.expr(f"trim(try_element_at(fields, layout.{name}))")
