@@ -6,8 +6,8 @@ from stationcast.variables import DEFAULT_ZONE, FORECAST_VALUES, MEASURES, VARIA
 
 
 def using(body: str, **tables: str) -> str:
-    """A statement together with the derived tables that it names."""
-    definitions = ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items())
+    """A statement together with the derived tables that it names, each computed on its own."""
+    definitions = ",\n".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in tables.items())
     return f"WITH {definitions}\n{body}"
 
 

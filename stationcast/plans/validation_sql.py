@@ -55,8 +55,10 @@ PERSISTENCE_DAILY = using(
 PERSISTENCE_ROLLING_CV = using(
     """SELECT *, (SELECT avg(mae) FROM folds) AS mean_mae, (SELECT avg(abs(error)) FROM errors) AS pooled_mae
        FROM folds""",
-    errors=f"""
+    scored=TRAINING_ROWS,
+    layout=EXPANDING_FOLDS,
+    errors="""
         SELECT fold, temperature_2m - temperature_2m_next AS error
-        FROM ({TRAINING_ROWS}) JOIN ({EXPANDING_FOLDS}) USING (local_day) WHERE role = 'val'""",
+        FROM scored JOIN layout USING (local_day) WHERE role = 'val'""",
     folds=f"SELECT fold, count(*) AS val_rows, {_SCORES} FROM errors GROUP BY fold",
 )

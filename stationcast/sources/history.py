@@ -13,7 +13,7 @@ from stationcast.operators.daily import summarize_days
 from stationcast.operators.joins import prefilter
 from stationcast.sources.formats import detect_format
 from stationcast.sources.tables import SCHEMAS, read_stations, table_path
-from stationcast.variables import MEASURES, TIME_COLUMN_NAMES
+from stationcast.variables import MEASURES, READING_KEY, TIME_COLUMN_NAMES, VARIABLES
 
 # The station of a history that has only one and does not name it.
 UNNAMED_STATION = 0
@@ -47,7 +47,7 @@ class History:
             reader = self.spark.read.options(header=True, enforceSchema=False)
             return conform_text(reader.csv(self.path), self.time_column)
         rows = self.spark.read.schema(SCHEMAS["observations"]).parquet(self.path)
-        return rows.fillna({"station_id": UNNAMED_STATION})
+        return rows.select(*READING_KEY, *VARIABLES, "loaded_at").fillna({"station_id": UNNAMED_STATION})
 
     def readings(self, needed_by: DataFrame | None = None) -> DataFrame:
         """Clean readings with their ``local_day``. Stations absent from ``needed_by`` may be skipped."""

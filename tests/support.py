@@ -1,13 +1,16 @@
 """Writing small tables, and comparing Spark's results with expected ones."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stationcast.sources import filesystem
 from stationcast.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -26,6 +29,32 @@ _ARROW_TYPES = {
 _LOOSE_COLUMNS = dict.fromkeys(["probability", "fair", "edge", "model_mean", "model_brier"], 3e-7) | {"size": 3e-3}
 
 
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stopping_before(path_part):
+    """Raise ``Stopped`` just before a marker or report with that text in its path is written."""
+    write_text = filesystem.write_text
+
+    def write_or_stop(spark, path, text):
+        if path_part in path:
+            raise Stopped(path)
+        write_text(spark, path, text)
+
+    with patch.object(filesystem, "write_text", write_or_stop):
+        yield
+
+
+def mae(errors):
+    return errors.abs().mean()
+
+
+def rmse(errors):
+    return math.sqrt(errors.pow(2).mean())
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
