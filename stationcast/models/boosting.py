@@ -27,7 +27,7 @@ class BoostingSettings:
     subsample: float = 1.0
     colsample_bytree: float = 1.0
     seed: int = DEFAULT_SEED
-    max_bins: int = 128
+    max_bins: int = 64
 
     def with_trees(self, n_trees: int) -> "BoostingSettings":
         """The same settings with another number of trees."""

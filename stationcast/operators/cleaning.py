@@ -11,7 +11,7 @@ from stationcast.functions.numbers import finite, is_finite
 from stationcast.functions.times import local_day
 from stationcast.operators.joins import attach
 from stationcast.operators.sequences import latest
-from stationcast.variables import DEFAULT_ZONE, READING_KEY, VARIABLES
+from stationcast.variables import DEFAULT_ZONE, VARIABLES
 
 
 def present(rows: DataFrame, names: Sequence[str] = VARIABLES) -> list[str]:
@@ -41,7 +41,7 @@ def mark_complete(rows: DataFrame) -> DataFrame:
 
 def latest_versions(observations: DataFrame) -> DataFrame:
     """The last loaded version of each reading, once. A revision replaces the whole row."""
-    return latest(observations, READING_KEY, ["loaded_at"])
+    return latest(observations, ["ts", "station_id"], ["loaded_at"])
 
 
 def clean_readings(observations: DataFrame) -> DataFrame:

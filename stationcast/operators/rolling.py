@@ -54,16 +54,34 @@ def add_lags_rolls(
     for every row, which is fine for one measure. For all six, whole-column arithmetic on Arrow
     batches is about three times as fast.
     """
-    window = in_time_order(series)
     if len(measures) > 1 and lookback.frames:
-        numbered = rows.withColumn("_row", F.row_number().over(window))
-        return _add_in_batches(numbered.sortWithinPartitions(*series, "ts"), measures, lookback)
-    columns = {}
+        return _add_in_batches(numbered_in_order(rows, series), measures, lookback)
+    window, columns = in_time_order(series), {}
     for measure in measures:
         columns.update(zip(lookback.names(measure), _window_columns(measure, window, lookback)))
     return rows.withColumns(columns)
 
 
+def numbered_in_order(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Lay each series out in time order within one task, with its rows numbered from 1 as ``_row``."""
+    numbered = rows.withColumn("_row", F.row_number().over(in_time_order(series)))
+    return numbered.sortWithinPartitions(*series, "ts")
+
+
+def lags_rolls_of_batches(
+    batches: Iterator[pa.RecordBatch], measures: Sequence[str], lookback: Lookback
+) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray]]]:
+    """Each batch of a task's :func:`numbered_in_order` rows, with its new columns. NaN marks null."""
+    tails = {measure: np.full(lookback.depth, np.nan) for measure in measures}
+    for batch in batches:
+        arrays, row_numbers = {}, batch["_row"].to_numpy()
+        for measure in measures:
+            values = np.append(tails[measure], batch[measure].to_numpy(zero_copy_only=False))
+            tails[measure] = values[batch.num_rows :]
+            arrays.update(zip(lookback.names(measure), _array_columns(values, row_numbers, lookback)))
+        yield batch, arrays
+
+
 def _window_columns(measure: str, window: WindowSpec, lookback: Lookback) -> Iterator[Column]:
     for lag in lookback.lags:
         yield F.lag(measure, lag).over(window)
@@ -80,28 +98,23 @@ def _add_in_batches(ordered: DataFrame, measures: Sequence[str], lookback: Lookb
     names = schema.names
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tails = {measure: np.full(lookback.depth, np.nan) for measure in measures}
-        for batch in batches:
-            columns, row_numbers = batch.columns, batch["_row"].to_numpy()
-            for measure in measures:
-                values = np.append(tails[measure], batch[measure].to_numpy(zero_copy_only=False))
-                tails[measure] = values[batch.num_rows :]
-                columns.extend(_array_columns(values, row_numbers, lookback))
-            yield pa.RecordBatch.from_arrays(columns, names)
+        for batch, arrays in lags_rolls_of_batches(batches, measures, lookback):
+            columns = [pa.array(values, from_pandas=True) for values in arrays.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names)
 
     return ordered.mapInArrow(extend, schema).drop("_row")
 
 
 def _array_columns(
     values: np.ndarray, row_numbers: np.ndarray, lookback: Lookback
-) -> Iterator[pa.Array]:
+) -> Iterator[np.ndarray]:
     """``values`` holds the ``lookback.depth`` rows before a batch, followed by the batch."""
 
     def shifted(lag: int) -> np.ndarray:
         return values[lookback.depth - lag : len(values) - lag]
 
-    def from_row(first: int, result: np.ndarray) -> pa.Array:
-        return pa.array(result, mask=(row_numbers < first) | np.isnan(result))
+    def from_row(first: int, result: np.ndarray) -> np.ndarray:
+        return np.where(row_numbers < first, np.nan, result)
 
     for lag in lookback.lags:
         yield from_row(lag + 1, shifted(lag))

@@ -15,7 +15,7 @@ from stationcast.operators.encoding import (
     one_hot,
 )
 from stationcast.operators.rolling import STANDARD_LOOKBACK, Lookback, add_lags_rolls
-from stationcast.operators.sequences import in_time_order, latest, with_neighbours
+from stationcast.operators.sequences import has_neighbours, in_time_order, latest, with_neighbours
 from stationcast.variables import DEFAULT_TARGET, MEASURES, READING_KEY
 
 # What a feature table carries besides the features. `persistence` is the target's current value.
@@ -107,11 +107,10 @@ def _add_history(
     rows: DataFrame, series: Sequence[str], measures: Sequence[str], lookback: Lookback, horizon: int
 ) -> DataFrame:
     window = in_time_order(series)
-    oldest, furthest = F.lag("ts", lookback.depth).over(window), F.lead("ts", horizon).over(window)
     columns = {
         **{f"{name}_next": F.lead(name, horizon).over(window) for name in present(rows, MEASURES)},
         **{f"{name}_lag1": F.lag(name).over(window) for name in present(rows, ["weather_code"])},
-        "usable": oldest.isNotNull() & furthest.isNotNull(),
+        "usable": has_neighbours(window, lookback.depth, horizon),
     }
     return add_lags_rolls(rows.withColumns(columns), series, measures, lookback)
 

@@ -12,6 +12,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int =
     """Keep the ``n`` rows of each key that come last by the ``order`` columns.
 
     Spark applies the limit in every task before the shuffle, so a hot key sends few rows on.
+    Its sorts are quickest when the first key has the most distinct values.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_recency", F.row_number().over(newest_first))
@@ -23,6 +24,11 @@ def in_time_order(series: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("ts")
 
 
+def has_neighbours(window: WindowSpec, before: int, after: int) -> Column:
+    """Whether a reading has at least that many rows before and after it in the window."""
+    return F.isnotnull(F.lag("ts", before).over(window)) & F.isnotnull(F.lead("ts", after).over(window))
+
+
 def with_neighbours(
     readings: DataFrame,
     extend: Callable[[DataFrame, Sequence[str]], DataFrame],
@@ -42,14 +48,12 @@ def with_neighbours(
     reach = max(behind + ahead, 1)
     per_slice = ["station_id", "_slice"]
     in_slice = in_time_order(per_slice)
-
-    def surrounded_by(before: int, after: int) -> Column:
-        earlier, later = F.lag("ts", before).over(in_slice), F.lead("ts", after).over(in_slice)
-        return earlier.isNotNull() & later.isNotNull()
-
     sliced = readings.withColumn("_slice", period_number("ts", reach * SECONDS_PER_DAY))
     marked = sliced.withColumns(
-        {"_settled": surrounded_by(behind, ahead), "_near_end": ~surrounded_by(reach, reach)}
+        {
+            "_settled": has_neighbours(in_slice, behind, ahead),
+            "_near_end": ~has_neighbours(in_slice, reach, reach),
+        }
     )
     middles = extend(marked, per_slice).where("_settled")
     ends = extend(marked.where("_near_end"), ["station_id"]).where("NOT _settled")

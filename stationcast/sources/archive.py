@@ -11,7 +11,7 @@ from stationcast.operators.cleaning import drop_incomplete, fill_missing
 from stationcast.operators.sequences import latest
 from stationcast.sources.formats import detect_format
 from stationcast.sources.tables import SCHEMAS, typed_columns
-from stationcast.variables import READING_KEY, VARIABLES
+from stationcast.variables import VARIABLES
 
 PAYLOAD_SCHEMA = f"""
     latitude double, longitude double, elevation double, utc_offset_s int,
@@ -144,7 +144,8 @@ def arrays_to_rows(parsed: DataFrame) -> DataFrame:
 
 def archive_readings(parsed: DataFrame) -> DataFrame:
     """One clean row per station and instant, from the latest response that has it complete."""
-    return latest(drop_incomplete(fill_missing(arrays_to_rows(parsed))), READING_KEY, RESPONSE_ORDER)
+    complete = drop_incomplete(fill_missing(arrays_to_rows(parsed)))
+    return latest(complete, ["ts", "station_id"], RESPONSE_ORDER)
 
 
 def _axis_length() -> Column:

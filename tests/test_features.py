@@ -1,10 +1,13 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from stationcast.operators import encoding
 from stationcast.operators.daily_features import DAILY_FEATURES
-from stationcast.operators.row_features import latest_features, learn_feature_names, row_features
+from stationcast.operators.feature_vectors import feature_vectors
+from stationcast.operators.row_features import ROW_COLUMNS, latest_features, learn_feature_names, row_features
 from stationcast.plans import features, features_sql, steps, validation
 from stationcast.sources.history import History
 from stationcast.sources.tables import small_table
@@ -37,6 +40,15 @@ def test_row_features_and_latest_features_match_sql(spark, tables, request):
     assert_same_rows(features.latest_features(spark, data_dir).toArrow(), newest)
 
 
+def test_training_vectors_hold_the_columns_of_the_feature_table(spark, awkward_dir, set_option):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    readings, target = History.in_folder(spark, awkward_dir).readings(), "dew_point_2m"
+    names = [*learn_feature_names(readings, target), "weather_code_55", "absent"]
+    vectors = feature_vectors(readings, names, target).withColumn("features", vector_to_array("features"))
+    columns = row_features(readings, names, target).select(*ROW_COLUMNS, F.array(*names).alias("features"))
+    assert_same_rows(vectors.toArrow(), columns.toArrow(), tolerance=0)
+
+
 def test_thirty_readings_can_be_scored_but_give_no_training_row(spark, tmp_path):
     rows = rising_series(40) + rising_series(30, station_id=2) + rising_series(29, station_id=3)
     readings = History.in_folder(spark, write_tables(tmp_path, observations=rows)).readings()
