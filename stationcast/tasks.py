@@ -37,15 +37,20 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def side_by_side(*actions: Callable[[], Any]) -> list:
+def side_by_side(*actions: Callable[[], Any], at_once: int = _CONCURRENT_JOBS) -> list:
     """Run independent Spark actions at the same time, and return their results in order."""
     in_this_session = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(in_this_session(action)) for action in actions]
-        return [action.result() for action in running]
+        try:
+            return [action.result() for action in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
-def for_each(items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+def for_each(
+    items: Iterable[Item], action: Callable[[Item], Result], at_once: int = _CONCURRENT_JOBS
+) -> dict[Item, Result]:
     """Run a Spark action per item side by side. Tree fits are chains of short jobs, and gain most."""
     items = list(items)
-    return dict(zip(items, side_by_side(*(partial(action, item) for item in items))))
+    return dict(zip(items, side_by_side(*(partial(action, item) for item in items), at_once=at_once)))
