@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     search = {"seed": DEFAULT_SEED, "folds": DEFAULT_FOLDS, **SEARCH_GRID}
     command("tune", "rank settings by cross-validation", "history", "output", **target, **search)
     walk = {"blocks": DEFAULT_FOLDS, **asdict(WALK_FORWARD_SETTINGS)}
-    command("validate", "judge the next-reading model walking forward", "history", **target, **walk)
+    command("validate", "score the next-reading model walking forward", "history", **target, **walk)
     command("predict", "forecast every station's next reading", "history", "model", features=None, **target)
     daily = asdict(NEXT_DAY_SETTINGS)
     command("train-daily", "train the next-day models", "history", "output", years=TRAINING_YEARS, **daily)

@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 _DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
-def is_finite(value: Column | str) -> Column:
-    """True for an ordinary number, and false for null, NaN and the infinities."""
-    # Spark orders NaN above infinity, so one comparison rules out all three.
-    return (F.abs(value) < math.inf).eqNullSafe(True)
+def is_finite(*names: str) -> Column:
+    """True if all the named columns hold ordinary numbers; false for null, NaN and the infinities."""
+    return F.expr(f"({' AND '.join(map(_finite_test, names))}) IS TRUE")
 
 
-def finite(value: Column | str) -> Column:
-    """The value if it is an ordinary number, else null."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(column) < math.inf, column)
+def finite(name: str) -> Column:
+    """The named column's value if it is an ordinary number, else null."""
+    return F.expr(f"if({_finite_test(name)}, `{name}`, NULL)")
 
 
 def coerce_numeric(text: Column) -> Column:
     """Read a finite decimal number, exponent allowed. Anything else gives null."""
-    return F.when(text.rlike(_DECIMAL_PATTERN), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_PATTERN) & (F.abs(number) < math.inf), number)
 
 
 def narrow_code(number: Column) -> Column:
@@ -55,3 +54,8 @@ def magnitude_bin(value: Column | str, resolution: int) -> Column:
     most ``1,420 * resolution`` bins, so the grid needs no knowledge of the data's range.
     """
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+
+
+def _finite_test(name: str) -> str:
+    # Spark orders NaN above infinity, so one comparison rules out all three.
+    return f"abs(double(`{name}`)) < double('Infinity')"

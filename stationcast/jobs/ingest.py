@@ -70,8 +70,8 @@ def clean_history(history: History, output: str, by_year: bool = False) -> DataF
     return exports.write_parquet(rows, f"{output}/parquet", by_year)
 
 
-def export_history(history: History, output: str) -> DataFrame:
+def export_history(history: History, output: str, lines_per_file: int = exports.LINES_PER_FILE) -> DataFrame:
     """Write each station's clean readings in time order under ``output/csv``, and read them back."""
     readings = clean_readings(history.observations())
-    exports.write_station_csv(readings, history.stations(), f"{output}/csv")
+    exports.write_station_csv(readings, history.stations(), f"{output}/csv", lines_per_file)
     return exports.read_station_csv(history.spark, f"{output}/csv")

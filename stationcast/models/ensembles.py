@@ -18,10 +18,12 @@ _RELATIVE_GAIN = 1e-12
 
 def ensemble_forecast(errors: DataFrame) -> DataFrame:
     """Mean, median and spread of the providers' forecasts per station, day and measure."""
+    members = "sort_array(collect_list(forecast))"
+    median = F.expr(f"({members}[(count(*) - 1) div 2] + {members}[count(*) div 2]) / 2")
     return errors.groupBy(*TARGET_KEY, "measure").agg(
         F.count("*").cast("int").alias("n_members"),
         F.avg("forecast").alias("ensemble_mean"),
-        F.median("forecast").alias("ensemble_median"),
+        median.alias("ensemble_median"),
         F.stddev_samp("forecast").alias("spread"),
         F.max("actual").alias("actual"),
         F.expr("avg(forecast) - max(actual) AS error"),

@@ -1,4 +1,4 @@
-"""The model of a hub's next return, pooled over all hubs and judged only by walking forward."""
+"""The model of a hub's next return, pooled over all hubs and scored only by walking forward."""
 
 from collections.abc import Mapping
 from datetime import date

@@ -1,10 +1,8 @@
 """From delivered versions of a reading to one clean row per station and instant."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.numbers import finite, is_finite
@@ -28,7 +26,7 @@ def fill_missing(rows: DataFrame) -> DataFrame:
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Drop rows in which a variable is null, NaN or infinite."""
-    return rows.where(_is_complete(rows))
+    return rows.where(is_finite(*present(rows)))
 
 
 def mark_complete(rows: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def mark_complete(rows: DataFrame) -> DataFrame:
 
     Deciding this at the scan lets Spark leave unused variables out of every later shuffle.
     """
-    return fill_missing(rows).withColumn("complete", _is_complete(rows))
+    return fill_missing(rows).withColumn("complete", is_finite(*present(rows)))
 
 
 def latest_versions(observations: DataFrame) -> DataFrame:
@@ -61,8 +59,3 @@ def with_local_day(rows: DataFrame, stations: DataFrame | None) -> DataFrame:
     """Add ``local_day``, the date of ``ts`` on the station's own clock."""
     zoned = with_zone(rows, stations)
     return zoned.withColumn("local_day", local_day("ts", F.col("tz"))).drop("tz")
-
-
-def _is_complete(rows: DataFrame) -> Column:
-    checks = [F.isnotnull(name) if name == "weather_code" else is_finite(name) for name in present(rows)]
-    return reduce(and_, checks)

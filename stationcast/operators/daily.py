@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import years_before
-from stationcast.functions.times import decision_time
+from stationcast.functions.times import decision_time, utc_day
 from stationcast.operators.cleaning import mark_complete, with_local_day
-from stationcast.variables import DAY_KEY
+from stationcast.variables import DAY_KEY, READING_KEY
 
 TRAINING_YEARS = 10
 
@@ -80,19 +80,25 @@ def days_as_known(observations: DataFrame, stations: DataFrame | None) -> DataFr
     """Each day's temperatures as known at the next date's decision time, beside the final ones.
 
     A backtest that used the final values would see late rows and revisions that no trader had.
-    One pass picks both versions of every reading.
     """
-    versions = with_local_day(mark_complete(observations), stations)
-    temperature = F.when(F.col("complete"), F.col("temperature_2m"))
-    in_time = F.col("loaded_at") <= decision_time("local_day", days_before=-1)
-    instants = versions.groupBy(*DAY_KEY, "ts").agg(
-        F.max_by(temperature, F.when(in_time, F.col("loaded_at"))).alias("known"),
-        F.max_by(temperature, "loaded_at").alias("final"),
+    # The local date is within a day of the UTC date. Picking a version for each of the three
+    # possible deadlines reduces copies and revisions before anything is joined or shuffled.
+    deadlines = [decision_time(utc_day("ts"), days_before=-1 - shift) for shift in (-1, 0, 1)]
+    in_time = [F.when(F.col("loaded_at") <= deadline, F.col("loaded_at")) for deadline in deadlines]
+    versions = (
+        mark_complete(observations)
+        .withColumn("temperature", F.expr("if(complete, temperature_2m, NULL)"))
+        .groupBy(*READING_KEY)
+        .agg(
+            F.array(*(F.max_by("temperature", loaded_at) for loaded_at in in_time)).alias("by_deadline"),
+            F.max_by("temperature", "loaded_at").alias("final"),
+        )
     )
+    known = F.get("by_deadline", F.datediff("local_day", utc_day("ts")) + 1)
+    instants = with_local_day(versions, stations).withColumn("known", known)
     aggregates = {"n": F.count, "tmax": F.max, "tmin": F.min, "tavg": F.avg}
     return (
-        instants.where("known IS NOT NULL OR final IS NOT NULL")
-        .groupBy(*DAY_KEY)
+        instants.groupBy(*DAY_KEY)
         .agg(
             *(
                 combine(version).alias(f"{prefix}_{version}")
@@ -100,6 +106,7 @@ def days_as_known(observations: DataFrame, stations: DataFrame | None) -> DataFr
                 for prefix, combine in aggregates.items()
             )
         )
+        .where("n_known > 0 OR n_final > 0")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 8
+_FEWEST_SALTS, _MOST_SALTS = 8, 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,8 +31,11 @@ def attach(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    # As many copies as fit into the size of the rows at most double the shuffle.
+    affordable = estimated_bytes(rows) // max(estimated_bytes(lookup), 1)
+    salts = min(max(affordable, _FEWEST_SALTS), _MOST_SALTS)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -13,7 +13,7 @@ from stationcast.operators.sequences import in_time_order, with_neighbours, with
 from stationcast.sources.workspace import materialize
 from stationcast.variables import MEASURES, READING_KEY, VARIABLES
 
-_DRIFT_RESOLUTION = 16
+_DRIFT_RESOLUTION = 64
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:

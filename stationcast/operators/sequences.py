@@ -16,7 +16,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int =
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("_recency") <= n).drop("_recency")
+    return ranked.where(f"_recency <= {n}").drop("_recency")
 
 
 def in_time_order(series: Sequence[str]) -> WindowSpec:

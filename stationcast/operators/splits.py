@@ -4,7 +4,7 @@ Splits are decided on the table of distinct days, which all stations share, so n
 stations never have the same weather on opposite sides. That table has one row per calendar date
 whatever the size of the data, which makes it safe to rank in one task and to broadcast.
 
-Random splits mix past and future, and rolling frames overlap their borders. Judge a forecast by
+Random splits mix past and future, and rolling frames overlap their borders. Assess a forecast by
 the chronological ones.
 """
 

@@ -9,6 +9,9 @@ from stationcast.sources.positions import with_line_numbers
 from stationcast.sources.tables import VARIABLE_COLUMNS
 from stationcast.variables import READING_KEY, VARIABLES
 
+# Enough for 25 years of hourly readings, and small enough to read back evenly.
+LINES_PER_FILE = 250_000
+
 _CSV_SCHEMA = f"station_id bigint, date string, {VARIABLE_COLUMNS}"
 
 # Spark names a file by the task that wrote it and by its number within that task.
@@ -36,7 +39,9 @@ def write_csv(readings: DataFrame, path: str) -> None:
     lines.write.csv(path, mode="overwrite", header=True)
 
 
-def write_station_csv(readings: DataFrame, stations: DataFrame | None, path: str) -> None:
+def write_station_csv(
+    readings: DataFrame, stations: DataFrame | None, path: str, lines_per_file: int = LINES_PER_FILE
+) -> None:
     """Store readings as CSV in one folder per station, in time order by file name and line.
 
     Tasks take ranges of station and time, so a large station is written as several parts.
@@ -47,7 +52,8 @@ def write_station_csv(readings: DataFrame, stations: DataFrame | None, path: str
         .sortWithinPartitions(*READING_KEY)
     )
     lines = ordered.select("station_id", local_time_text("ts", F.col("tz")).alias("date"), *VARIABLES)
-    lines.write.partitionBy("station_id").csv(path, mode="overwrite", header=True)
+    writer = lines.write.partitionBy("station_id").option("maxRecordsPerFile", lines_per_file)
+    writer.csv(path, mode="overwrite", header=True)
 
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:

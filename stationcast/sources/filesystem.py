@@ -1,5 +1,9 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -68,15 +72,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder that is removed when the application ends. It must not exist yet."""
-    path = f"{parent}/{name}"
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new, random name, which is removed when the application ends."""
+    system, location = _make_new_folder(spark, parent, prefix)
     system.deleteOnExit(location)
-    return path
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a new, random name, which is removed when the block ends."""
+    system, location = _make_new_folder(spark, parent, prefix)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)
+
+
+def _make_new_folder(spark: SparkSession, parent: str, prefix: str):
+    system, location = _resolve(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+    system.mkdirs(location)
+    return system, location
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -35,11 +35,6 @@ def store_with_report(
     return stored
 
 
-def read_report(spark: SparkSession, path: str) -> dict | list:
-    """Load a stored report."""
-    return json.loads(filesystem.read_text(spark, path))
-
-
 def write_names(spark: SparkSession, path: str, names: Iterable[str]) -> None:
     """Store an ordered list, one name per line and without a header."""
     filesystem.write_text(spark, path, "".join(f"{name}\n" for name in names))

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,9 @@ from stationcast.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which Spark's own checkpoints then use too.
@@ -34,7 +37,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there goes when the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files of a block as soon as it ends, as a stream that runs for months must."""
+    with filesystem.temporary_folder(spark, _run_folder(spark), "block-") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,6 +81,8 @@ def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
             cleaner.get().doCleanCheckpoint(held._jdf.queryExecution().logical().rdd().id())
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    return filesystem.make_temporary_folder(spark, parent, f"stationcast-{uuid.uuid4().hex}")
+def _run_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _run_folders:
+        _run_folders[parent] = filesystem.folder_until_exit(spark, parent, "stationcast-")
+    return _run_folders[parent]

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationcast.sources import filesystem
 from stationcast.sources.keyed_table import KeyedTable
 from stationcast.sources.tables import SCHEMAS
+from stationcast.sources.workspace import scratch_block
 
 
 def arriving_files(
@@ -51,7 +52,7 @@ class StoredStream(ABC):
         """Run a batch ``every`` interval, such as "10 minutes", or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            arrivals.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+            arrivals.writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,6 +69,10 @@ class StoredStream(ABC):
         """A table in this stream's folder."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, order, day)
 
+    def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_block(self.spark):
+            self.apply(batch)
+
 
 def refresh(
     results: KeyedTable,

@@ -39,9 +39,10 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
 
 def side_by_side(*actions: Callable[[], Any], at_once: int = _CONCURRENT_JOBS) -> list:
     """Run independent Spark actions at the same time, and return their results in order."""
-    in_this_session = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(in_this_session(action)) for action in actions]
+        # Each call copies the caller's job group and other properties, which threads must not share.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [action.result() for action in running]
         finally:

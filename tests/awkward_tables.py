@@ -95,7 +95,7 @@ def _observations(random):
             dew_point_2m=round(random.uniform(20, 52), 1),
             precipitation=random.choice([0.0] * 12 + [0.25, -0.01, *MISSING]),
             wind_speed_10m=random.choice([0.0, -0.0, -1.0, 4.5, 12.0]),
-            weather_code=random.choice([0, 2, 3, 10, 61, -1] + [99] * (ts.year == 2025)),
+            weather_code=random.choice([0, 2, 3, 10, 61, -32_768] + [99] * (ts.year == 2025)),
             loaded_at=loaded_at,
         )
         if station not in (7, 8, 9) and random.random() < 0.06:

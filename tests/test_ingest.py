@@ -95,12 +95,12 @@ def test_the_content_digest_sees_values_but_not_order(spark):
 
 def test_a_large_station_is_exported_in_ordered_parts(spark, tmp_path, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_option("spark.sql.files.maxRecordsPerFile", "40")
     rows = [observation(1, utc("2024-11-01") + timedelta(minutes=20 * n), n / 7) for n in range(400)]
     output = str(tmp_path / "out")
     earlier = write_tables(tmp_path, observations=[observation(2, utc("2020-01-01"))])
     ingest.export_history(History.in_folder(spark, earlier), output)
-    read_back = ingest.export_history(History.in_folder(spark, write_tables(tmp_path, observations=rows)), output)
+    history = History.in_folder(spark, write_tables(tmp_path, observations=rows))
+    read_back = ingest.export_history(history, output, lines_per_file=40)
 
     assert sorted(read_back.select("line_no", "temperature_2m").collect()) == [(n + 1, n / 7) for n in range(400)]
     parts = sorted((tmp_path / "out" / "csv").glob("*/*.csv"))
