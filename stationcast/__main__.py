@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, fields
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return cycle.run_cycle(
                 spark, options.data_dir, options.output, options.cycle_id, options.models_id, settings
             )
-    return _run_on_history(History(spark, options.history, options.stations, options.time_column), options)
+    since = options.since and datetime.combine(date.fromisoformat(options.since), time(), UTC)
+    history = History(spark, options.history, options.stations, options.time_column, since)
+    return _run_on_history(history, options)
 
 
 def _run_on_history(history: History, options: argparse.Namespace) -> DataFrame:
@@ -83,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, summary: str, *paths: str, **defaults: object) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         if "history" in paths:
-            defaults |= {"stations": None, "time_column": None}
+            defaults |= {"stations": None, "time_column": None, "since": None}
         for path in paths:
             added.add_argument(path, **({"choices": all_queries(), "metavar": path} if path == "name" else {}))
         for option, default in defaults.items():

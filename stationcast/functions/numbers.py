@@ -12,7 +12,8 @@ _DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 def is_finite(*names: str) -> Column:
     """True if all the named columns hold ordinary numbers; false for null, NaN and the infinities."""
-    return F.expr(f"({' AND '.join(map(_finite_test, names))}) IS TRUE")
+    tests = " AND ".join(map(_finite_test, names)) or "true"
+    return F.expr(f"({tests}) IS TRUE")
 
 
 def finite(name: str) -> Column:

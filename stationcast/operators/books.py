@@ -19,16 +19,20 @@ STARTING_EQUITY_CENTS = 10_000_000
 _SETTLEMENT_DAYS_PER_YEAR = 365
 
 
-def net_positions(fills: DataFrame) -> DataFrame:
-    """Quantities, cost and fees per book and market, from the well-formed fills, each once."""
-    sound = (
+def sound_fills(fills: DataFrame) -> DataFrame:
+    """The well-formed fills, each once, with ``side`` as plain yes or no."""
+    return (
         fills.withColumn("side", F.translate(F.trim("side"), "YESNO", "yesno"))
         .where("side IN ('yes', 'no') AND quantity > 0")
         .where(F.col("price_cents").between(0, PAYOUT_CENTS))
-        .drop("filled_at")
         .distinct()
     )
-    return sound.groupBy("book_id", "market_id").agg(
+
+
+def net_positions(fills: DataFrame) -> DataFrame:
+    """Quantities, cost and fees per book and market."""
+    per_market = sound_fills(fills).groupBy("book_id", "market_id")
+    return per_market.agg(
         F.expr("sum(if(side = 'yes', quantity, 0)) AS yes_quantity"),
         F.expr("sum(if(side = 'no', quantity, 0)) AS no_quantity"),
         F.expr("sum(bigint(quantity) * price_cents) AS cost_cents"),

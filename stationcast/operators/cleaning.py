@@ -34,7 +34,8 @@ def mark_complete(rows: DataFrame) -> DataFrame:
 
     Deciding this at the scan lets Spark leave unused variables out of every later shuffle.
     """
-    return fill_missing(rows).withColumn("complete", is_finite(*present(rows)))
+    required = [name for name in present(rows) if name != "precipitation"]
+    return fill_missing(rows).withColumn("complete", is_finite(*required))
 
 
 def latest_versions(observations: DataFrame) -> DataFrame:

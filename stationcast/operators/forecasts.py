@@ -43,7 +43,10 @@ def decision_runs(forecasts: DataFrame, days_before: int = 1) -> DataFrame:
 
 
 def run_to_run_deltas(forecasts: DataFrame) -> DataFrame:
-    """How each run's temperatures differ from the provider's newest run at least a day older."""
+    """How each run's temperatures differ from the provider's newest run at least a day older.
+
+    A window holds the distinct runs for one station and day, all issued in the few days before it.
+    """
     day_older = (
         Window.partitionBy(*FORECAST_KEY)
         .orderBy(F.unix_micros("issued_at"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.numbers import finite, magnitude_bin
@@ -11,7 +11,7 @@ from stationcast.operators.cleaning import latest_versions, mark_complete
 from stationcast.operators.joins import attach
 from stationcast.operators.sequences import in_time_order, with_neighbours, with_running_totals
 from stationcast.sources.workspace import materialize
-from stationcast.variables import MEASURES, READING_KEY, VARIABLES
+from stationcast.variables import DAY_KEY, MEASURES, READING_KEY, VARIABLES
 
 _DRIFT_RESOLUTION = 64
 
@@ -149,3 +149,27 @@ def feature_drift(readings: DataFrame, recent_hours: int = 720) -> DataFrame:
         .groupBy(*totals.columns)
         .agg(F.max(distance).alias("ks_distance"))
     )
+
+
+def peer_check(daily: DataFrame, stations: DataFrame, limit_f: float = 15.0) -> DataFrame:
+    """Each station's change in mean temperature since the day before, against its hub's other stations.
+
+    Weather moves a whole region, so a jump that the peers do not share is ``suspect``. The peers'
+    mean comes from the hub's total less the station itself, so no stations are paired.
+    """
+    by_day = Window.partitionBy("station_id").orderBy("local_day")
+    follows = F.datediff("local_day", F.lag("local_day").over(by_day)) == 1
+    change = F.when(follows, F.col("tavg_f") - F.lag("tavg_f").over(by_day))
+    changes = materialize(
+        daily.withColumn("change_f", change)
+        .join(stations.select("station_id", "hub_id"), "station_id")
+        .where("change_f IS NOT NULL AND hub_id IS NOT NULL")
+        .select(*DAY_KEY, "hub_id", "change_f")
+    )
+    hub_day = ["hub_id", "local_day"]
+    totals = changes.groupBy(*hub_day).agg(F.expr("count(*) - 1 AS n_peers"), F.sum("change_f").alias("total"))
+    return (
+        attach(changes, totals.where("n_peers > 0"), hub_day, "station_id")
+        .selectExpr(*changes.columns, "n_peers", "(total - change_f) / n_peers AS peer_change_f")
+        .withColumn("suspect", F.expr("round(abs(change_f - peer_change_f), 6)") > limit_f)
+    )

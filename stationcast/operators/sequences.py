@@ -84,6 +84,32 @@ def with_running_totals(
     return rows.join(offsets, sections).withColumns(totals).drop("_carried")
 
 
+def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], section_seconds: int) -> DataFrame:
+    """Add to each probe the last ``event`` of its key at or before the probe's time ``at``.
+
+    ``events`` has the keys, ``at`` and a struct ``event`` that sorts in time order. Both tables are
+    stacked and swept within sections of time, and each section inherits the last event before it.
+    """
+    sections = [*keys, "_section"]
+    stacked = (
+        probes.withColumn("_is_probe", F.lit(True))
+        .unionByName(events, allowMissingColumns=True)
+        .withColumn("_section", period_number("at", section_seconds))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        stacked.groupBy(*sections)
+        .agg(F.max("event").alias("event"))
+        .select(*sections, F.max("event").over(earlier).alias("_inherited"))
+    )
+    return (
+        stacked.withColumn("event", F.max("event").over(Window.partitionBy(*sections).orderBy("at")))
+        .where("_is_probe")
+        .join(inherited, sections)
+        .select(*probes.columns, F.coalesce("event", "_inherited").alias("event"))
+    )
+
+
 def time_order(readings: DataFrame) -> DataFrame:
     """Number each station's readings from 1 in time order, as ``position``."""
     by_day = readings.withColumn("_day", utc_day("ts"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.jobs import hub_trading
 from stationcast.models import probabilistic
-from stationcast.operators import books, pricing, quotes, uncertainty, verification
+from stationcast.operators import books, execution, pricing, quotes, uncertainty, verification
 from stationcast.plans.catalog import Catalog, MarketCatalog
 from stationcast.sources.workspace import materialize, scratch_path
 
@@ -73,6 +73,17 @@ def risk_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.risk_guardrails(settled_pnl(spark, data_dir))
 
 
+def fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fill paid over its market's standing mid price, to check the assumed trading cost."""
+    data = Catalog(spark, data_dir)
+    return execution.fill_slippage(data.table("trade_fills"), data.table("market_quotes"))
+
+
+def position_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's largest net position per market, and when it first exceeded the limit."""
+    return execution.position_limits(Catalog(spark, data_dir).table("trade_fills"))
+
+
 def regional_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast minus normal degree days per market region, with the forecasts' uncertainty."""
     return Catalog(spark, data_dir).surprises()

@@ -89,18 +89,40 @@ PROBABILITY_CALIBRATION = using(
     results=f"SELECT market_id, (outcome = 'yes')::INT AS won FROM ({MARKET_SETTLEMENT}) WHERE outcome != 'open'",
 )
 
+_SOUND_FILLS = """
+    SELECT * FROM (SELECT DISTINCT * REPLACE (lower(trim(side, ' ')) AS side) FROM trade_fills)
+    WHERE side IN ('yes', 'no') AND quantity > 0 AND price_cents BETWEEN 0 AND 100"""
+
+FILL_SLIPPAGE = f"""
+    SELECT fill_id, book_id, fills.market_id, filled_at, quoted_at,
+           if(side = 'yes', yes_bid + yes_ask, 200 - yes_bid - yes_ask) / 2 AS mid_cents,
+           price_cents + coalesce(fee_cents, 0) / quantity - mid_cents AS slippage_cents
+    FROM ({_SOUND_FILLS}) AS fills LEFT JOIN ({VALID_QUOTES}) AS quotes
+         ON fills.market_id = quotes.market_id AND quoted_at <= filled_at
+    QUALIFY row_number() OVER (PARTITION BY fill_id ORDER BY quoted_at DESC, quote_id DESC) = 1"""
+
+POSITION_LIMITS = using(
+    """SELECT book_id, market_id, count(*) AS n_fills,
+              last(held ORDER BY filled_at, fill_id) AS final_position, max(abs(held)) AS peak_size,
+              min(filled_at) FILTER (abs(held) > 100) AS first_breach_at
+       FROM running GROUP BY ALL""",
+    running=f"""
+        SELECT *, (sum(if(side = 'yes', quantity, -quantity)) OVER so_far)::BIGINT AS held
+        FROM ({_SOUND_FILLS})
+        WINDOW so_far AS (PARTITION BY book_id, market_id ORDER BY filled_at, fill_id)""",
+)
+
 SETTLED_PNL = using(
     f"""SELECT book_id, market_id, target_day, coalesce(outcome, 'unlisted') AS outcome,
                yes_quantity, no_quantity, cost_cents, fee_cents,
                100 * CASE outcome WHEN 'yes' THEN yes_quantity WHEN 'no' THEN no_quantity END
                    - cost_cents - fee_cents AS pnl_cents
         FROM positions LEFT JOIN ({MARKET_SETTLEMENT}) USING (market_id)""",
-    fills="SELECT DISTINCT * REPLACE (lower(trim(side, ' ')) AS side) FROM trade_fills",
     positions=f"""
         SELECT book_id, market_id, {each("sum(if(side = '{}', quantity, 0))::BIGINT AS {}_quantity", ("yes", "no"))},
                sum(quantity::BIGINT * price_cents)::BIGINT AS cost_cents,
                coalesce(sum(fee_cents), 0)::BIGINT AS fee_cents
-        FROM fills WHERE side IN ('yes', 'no') AND quantity > 0 AND price_cents BETWEEN 0 AND 100 GROUP BY ALL""",
+        FROM ({_SOUND_FILLS}) GROUP BY ALL""",
 )
 
 _BOOK_DAYS = f"""

@@ -27,6 +27,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feature_drift(Catalog(spark, data_dir).readings())
 
 
+def peer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-to-day temperature changes beside those of the hub's other stations, to spot bad sensors."""
+    data = Catalog(spark, data_dir)
+    return monitoring.peer_check(data.days(), data.table("stations"))
+
+
 def daily_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's temperatures as known at the next decision time, beside the final ones."""
     data = Catalog(spark, data_dir)

@@ -62,6 +62,19 @@ FEATURE_DRIFT = using(
                below AS (PARTITION BY station_id, measure ORDER BY value)""",
 )
 
+PEER_CHECK = using(
+    """SELECT *, round(abs(change_f - peer_change_f), 6) > 15 AS suspect FROM compared""",
+    observed=DAYS,
+    changes="""
+        SELECT today.station_id, today.local_day, hub_id, today.tavg_f - before.tavg_f AS change_f
+        FROM observed AS today JOIN stations USING (station_id) JOIN observed AS before
+             ON today.station_id = before.station_id AND today.local_day = before.local_day + 1""",
+    compared="""
+        SELECT here.*, count(*) AS n_peers, avg(peer.change_f) AS peer_change_f
+        FROM changes AS here JOIN changes AS peer USING (hub_id, local_day)
+        WHERE here.station_id != peer.station_id GROUP BY ALL""",
+)
+
 DAILY_AS_KNOWN = using(
     f"""SELECT station_id, local_day, coalesce(n_known, 0) AS n_known, tmax_known, tmin_known, tavg_known,
                coalesce(n_readings, 0) AS n_final, tmax_f AS tmax_final, tmin_f AS tmin_final, tavg_f AS tavg_final

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from stationcast.operators.daily import summarize_days
 from stationcast.operators.joins import prefilter
 from stationcast.sources.formats import detect_format
 from stationcast.sources.tables import SCHEMAS, read_stations, table_path
-from stationcast.variables import MEASURES, READING_KEY, TIME_COLUMN_NAMES, VARIABLES
+from stationcast.variables import MEASURES, TIME_COLUMN_NAMES, VARIABLES
 
 # The station of a history that has only one and does not name it.
 UNNAMED_STATION = 0
@@ -25,12 +26,16 @@ class History:
 
     ``path`` is a file or a folder. Parquet has the declared ``observations`` schema, and CSV is
     brought to it by :func:`conform_text`. Both may omit ``station_id`` and ``loaded_at``.
+
+    Readings before ``since`` are skipped at the scan. Scoring needs only a station's last 30 readings
+    or 8 days, so a recent bound spares it nearly all of a long history.
     """
 
     spark: SparkSession
     path: str
     stations_path: str | None = None
     time_column: str | None = None
+    since: datetime | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "History":
@@ -42,12 +47,16 @@ class History:
         return read_stations(self.spark, self.stations_path)
 
     def observations(self) -> DataFrame:
-        """Every delivered version of every reading."""
+        """Every delivered version of every reading. A reading without a time fails the job."""
         if detect_format(self.spark, self.path) == "csv":
-            reader = self.spark.read.options(header=True, enforceSchema=False)
-            return conform_text(reader.csv(self.path), self.time_column)
-        rows = self.spark.read.schema(SCHEMAS["observations"]).parquet(self.path)
-        return rows.select(*READING_KEY, *VARIABLES, "loaded_at").fillna({"station_id": UNNAMED_STATION})
+            text = self.spark.read.csv(self.path, header=True, enforceSchema=False)
+            return self._recent(conform_text(text, self.time_column))
+        return self._recent(self.spark.read.schema(SCHEMAS["observations"]).parquet(self.path)).selectExpr(
+            f"coalesce(station_id, {UNNAMED_STATION}) AS station_id",
+            "coalesce(ts, raise_error('The history has a reading without ts')) AS ts",
+            *VARIABLES,
+            "loaded_at",
+        )
 
     def readings(self, needed_by: DataFrame | None = None) -> DataFrame:
         """Clean readings with their ``local_day``. Stations absent from ``needed_by`` may be skipped."""
@@ -60,6 +69,13 @@ class History:
         """The summary of each local day that has readings."""
         return summarize_days(self.readings(needed_by))
 
+    def _recent(self, rows: DataFrame) -> DataFrame:
+        if self.since is None:
+            return rows
+        if "year" in rows.columns:
+            rows = rows.where(F.col("year") >= self.since.astimezone(UTC).year)
+        return rows.where(F.col("ts") >= self.since)
+
 
 def resolve_time_column(columns: Sequence[str]) -> str:
     """The column named date, else the one named time, else the first."""

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.joins import attach
+from stationcast.sources import filesystem
 from stationcast.sources.tables import small_table
 from stationcast.sources.workspace import materialize
 
+_MOST_BYTES_IN_ONE_ROW = 64 * 2**20
+
 
 def fingerprint_texts(files: DataFrame) -> DataFrame:
     """Size, MD5 digest and copies of each file in a table that holds its ``file_text``."""
@@ -34,6 +37,14 @@ def fingerprint_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _with_copies(digests)
 
 
+def file_md5(spark: SparkSession, path: str) -> str | None:
+    """The MD5 digest of a path that is one file of moderate size. Others have none."""
+    if not filesystem.is_file(spark, path):
+        return None
+    file = spark.read.format("binaryFile").load(path).where(F.col("length") <= _MOST_BYTES_IN_ONE_ROW)
+    return file.agg(F.max(F.md5("content"))).first()[0]
+
+
 def content_digest(rows: DataFrame) -> str:
     """A digest of a table's rows that ignores their order and how they are divided into files."""
     # A hash skips nulls, so without the flags a value could move to an empty column unnoticed.

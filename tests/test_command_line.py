@@ -1,6 +1,8 @@
+import hashlib
 import json
 import math
 from datetime import timedelta
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -29,6 +31,8 @@ def test_train_and_predict_from_one_csv_file(spark, city_csv, tmp_path):
     main(["train", city_csv, str(tmp_path / "run"), *target, *SMALL_MODEL])
     report = json.loads((tmp_path / "run" / "report.json").read_text())
     assert (report["data_file"], report["target"], report["params"]["max_depth"]) == ("city.csv", "wind_speed_10m", 3)
+    assert report["data_md5"] == hashlib.md5(Path(city_csv).read_bytes()).hexdigest()
+    target += ["--since", "2024-03-28"]
     main(["predict", city_csv, str(tmp_path / "run" / "model"), *target, "--save", str(tmp_path / "next")])
     assert spark.read.parquet(str(tmp_path / "next")).select("station_id", "wind_speed_10m").collect() == [(0, 959 % 9)]
 

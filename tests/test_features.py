@@ -44,8 +44,8 @@ def test_training_vectors_hold_the_columns_of_the_feature_table(spark, awkward_d
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
     readings, target = History.in_folder(spark, awkward_dir).readings(), "dew_point_2m"
     names = [*learn_feature_names(readings, target), "weather_code_55", "absent"]
-    vectors = feature_vectors(readings, names, target).withColumn("features", vector_to_array("features"))
-    columns = row_features(readings, names, target).select(*ROW_COLUMNS, F.array(*names).alias("features"))
+    vectors = feature_vectors(readings, names, target, 3).withColumn("features", vector_to_array("features"))
+    columns = row_features(readings, names, target, 3).select(*ROW_COLUMNS, F.array(*names).alias("features"))
     assert_same_rows(vectors.toArrow(), columns.toArrow(), tolerance=0)
 
 

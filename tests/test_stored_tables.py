@@ -36,10 +36,14 @@ def test_sync_writes_only_differences_and_compaction_keeps_the_rows(spark, tmp_p
     expected = [(1, "a"), (2, None), (4, "b"), (9, "a")]
     assert values(table) == expected
 
-    superseded = table.compact()
-    assert sorted(row.key for row in spark.read.parquet(superseded[-1]).collect()) == [2, 3, 4]
-    assert values(table) == expected
-    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+    _, changes = written = sorted((tmp_path / "data").iterdir())
+    assert sorted(row.key for row in spark.read.parquet(str(changes)).collect()) == [2, 3, 4]
+    needless = {str(path) for path in (*written, *(tmp_path / "commits").glob("0*"))}
+
+    assert table.superseded() == []
+    table.compact()
+    assert values(table) == expected and set(table.superseded()) == needless
+    assert not any(path in file for path in needless for file in table.read().inputFiles())
 
 
 def test_an_unfinished_write_is_invisible(spark, tmp_path):

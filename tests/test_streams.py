@@ -130,4 +130,5 @@ def test_one_late_reading_corrects_rows_that_lie_months_away(spark, tmp_path):
         inbox.deliver(observations=batch)
         expected = run_sql(write_tables(tmp_path, observations=delivered), streams_sql.STREAM_ROW_FEATURES)
         assert_same_rows(stream.catch_up(inbox.arrivals()).toArrow(), expected)
-    assert [spark.read.parquet(folder).count() for folder in stream.features.compact()] == [120, 31, 2]
+    written = sorted((tmp_path / "state" / "features" / "data").iterdir())
+    assert [pq.read_table(folder).num_rows for folder in written] == [120, 31, 2]
