@@ -59,24 +59,31 @@ def _run_on_history(history: History, options: argparse.Namespace) -> DataFrame:
     match options.command:
         case "train":
             shares = (options.test_share, options.val_share)
-            run = next_reading.train_evaluate(history, options.output, options.target, *shares, _settings(options))
+            run = next_reading.train_evaluate(
+                history, options.output, options.target, *shares, _settings(options)
+            )
             return run.predictions
         case "tune":
             grid = {axis: getattr(options, axis) for axis in SEARCH_GRID}
-            return next_reading.grid_search(history, options.output, options.target, options.seed, options.folds, grid)
+            return next_reading.grid_search(
+                history, options.output, options.target, options.seed, options.folds, grid
+            )
         case "validate":
             return next_reading.rolling_origin_cv(history, options.target, options.blocks, _settings(options))
         case "predict":
             return next_reading.predict_latest(history, options.model, options.features, options.target)
         case "train-daily":
-            return next_day.train_extremes(history, options.output, options.years, _settings(options)).predictions
+            run = next_day.train_extremes(history, options.output, options.years, _settings(options))
+            return run.predictions
         case "predict-daily":
             return next_day.predict_next_day(history, options.models)
     raise ValueError(f"Unknown command {options.command}")
 
 
 def _settings(options: argparse.Namespace) -> BoostingSettings:
-    return BoostingSettings(**{field.name: getattr(options, field.name) for field in fields(BoostingSettings)})
+    return BoostingSettings(
+        **{field.name: getattr(options, field.name) for field in fields(BoostingSettings)}
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         if "history" in paths:
             defaults |= {"stations": None, "time_column": None, "since": None}
         for path in paths:
-            added.add_argument(path, **({"choices": all_queries(), "metavar": path} if path == "name" else {}))
+            added.add_argument(
+                path, **({"choices": all_queries(), "metavar": path} if path == "name" else {})
+            )
         for option, default in defaults.items():
             added.add_argument(f"--{option.replace('_', '-')}", default=default, **_parsing_of(default))
         added.add_argument("--save", help="a new folder for the result, as Parquet")
@@ -96,7 +105,15 @@ def _parser() -> argparse.ArgumentParser:
 
     target = {"target": DEFAULT_TARGET}
     command("query", "run a ready-made query on a folder of tables", "name", "data_dir")
-    command("ingest", "turn archive responses into hourly rows", "responses", "output", stations=None, strict=False, by_year=False)
+    command(
+        "ingest",
+        "turn archive responses into hourly rows",
+        "responses",
+        "output",
+        stations=None,
+        strict=False,
+        by_year=False,
+    )
     command("scan-csv", "read a folder of CSV exports", "folder", "output")
     command("fingerprint", "list the digests of a folder's files", "folder")
     training = {"test_share": 0.2, "val_share": 0.2, **asdict(NEXT_READING_SETTINGS)}

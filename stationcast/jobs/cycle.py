@@ -78,7 +78,11 @@ def run_cycle(
             name: filesystem.describe(spark, f"{folder}/{name}")
             for name in ("weather_forecasts", "market_features", "signals")
         },
-        "model_versions": {"tmax": weather.tmax.version, "tmin": weather.tmin.version, "market": market.version},
+        "model_versions": {
+            "tmax": weather.tmax.version,
+            "tmin": weather.tmin.version,
+            "market": market.version,
+        },
         "settings": asdict(settings),
     }
     _once(spark, f"{folder}/log", lambda: write_report(spark, f"{folder}/log.json", log))

@@ -47,7 +47,9 @@ def predict_by_block(
     """Predict each block of trading days but the first from the returns known before it."""
     rows = _labelled(market_features)
     days = splits.chronological_blocks(splits.distinct_days(rows, "trade_day"), blocks, "trade_day")
-    block_of = dict(days.groupBy("block").agg(F.min("trade_day").alias("start")).select("start", "block").collect())
+    block_of = dict(
+        days.groupBy("block").agg(F.min("trade_day").alias("start")).select("start", "block").collect()
+    )
     later_blocks = {start: block for start, block in block_of.items() if block > 1}
     return _walk_forward(rows, list(later_blocks), settings).select(
         *HUB_DAY_KEY,

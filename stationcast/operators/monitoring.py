@@ -167,7 +167,9 @@ def peer_check(daily: DataFrame, stations: DataFrame, limit_f: float = 15.0) ->
         .select(*DAY_KEY, "hub_id", "change_f")
     )
     hub_day = ["hub_id", "local_day"]
-    totals = changes.groupBy(*hub_day).agg(F.expr("count(*) - 1 AS n_peers"), F.sum("change_f").alias("total"))
+    totals = changes.groupBy(*hub_day).agg(
+        F.expr("count(*) - 1 AS n_peers"), F.sum("change_f").alias("total")
+    )
     return (
         attach(changes, totals.where("n_peers > 0"), hub_day, "station_id")
         .selectExpr(*changes.columns, "n_peers", "(total - change_f) / n_peers AS peer_change_f")

@@ -58,9 +58,11 @@ HEAT_COLD_WAVES = using(
                list(tmin_f ORDER BY tmin_f)[(count(*) + 9) // 10] AS cold
         FROM observed GROUP BY station_id""",
     extremes="""
-        SELECT *, 'heat' AS kind, hot AS threshold_f FROM observed JOIN limits USING (station_id) WHERE tmax_f >= hot
+        SELECT *, 'heat' AS kind, hot AS threshold_f FROM observed JOIN limits USING (station_id)
+        WHERE tmax_f >= hot
         UNION ALL SELECT *, 'cold', cold FROM observed JOIN limits USING (station_id) WHERE tmin_f <= cold""",
     runs="""
-        SELECT *, local_day - (row_number() OVER (PARTITION BY station_id, kind ORDER BY local_day))::INT AS run
+        SELECT *, local_day - (row_number() OVER (PARTITION BY station_id, kind ORDER BY local_day))::INT
+            AS run
         FROM extremes""",
 )

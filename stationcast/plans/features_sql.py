@@ -8,10 +8,15 @@ _DAILY_VALUES = {"tavg": "tavg_f", "tmax": "tmax_f", "tmin": "tmin_f", "rh": "rh
 _DAILY_LAGS = ", ".join(f"lag({value}) OVER by_day AS {name}_lag1" for name, value in _DAILY_VALUES.items())
 
 DAY_FRAMES = "by_day AS (PARTITION BY station_id ORDER BY local_day), " + each(
-    "prior{} AS (PARTITION BY station_id ORDER BY local_day ROWS BETWEEN {} PRECEDING AND 1 PRECEDING)", (3, 7)
+    "prior{} AS (PARTITION BY station_id ORDER BY local_day ROWS BETWEEN {} PRECEDING AND 1 PRECEDING)", (
+        3,
+        7,
+    )
 )
 PRIOR_MEANS = ", ".join(
-    f"avg({value}) OVER prior{days} AS {name}_roll{days}" for name, value in _DAILY_VALUES.items() for days in (3, 7)
+    f"avg({value}) OVER prior{days} AS {name}_roll{days}"
+    for name, value in _DAILY_VALUES.items()
+    for days in (3, 7)
 )
 PRIOR_SUMS = each("sum(precip_sum) OVER prior{} AS rain_roll{}", (3, 7))
 
@@ -99,7 +104,8 @@ FEATURE_MANIFEST = using(
 )
 
 ALIGN_FEATURES = using(
-    """SELECT station_id, ts, weather_code, [(code = weather_code::TEXT)::INT FOR code IN codes] AS code_flags,
+    """SELECT station_id, ts, weather_code,
+              [(code = weather_code::TEXT)::INT FOR code IN codes] AS code_flags,
               NOT list_contains(codes, weather_code::TEXT) AS unseen
        FROM (SELECT *, (SELECT coalesce(list(code ORDER BY code), []) FROM levels) AS codes FROM readings)
        WHERE is_new""",

@@ -30,7 +30,11 @@ _FINAL_RUNS = f"""
         PARTITION BY station_id, provider, target_day, issued_at ORDER BY available_at DESC) = 1"""
 
 _ACTUALS = using(
-    each("SELECT station_id, local_day, '{}' AS measure, {}_f AS actual FROM summaries", _TEMPERATURES, " UNION ALL "),
+    each(
+        "SELECT station_id, local_day, '{}' AS measure, {}_f AS actual FROM summaries",
+        _TEMPERATURES,
+        " UNION ALL ",
+    ),
     summaries=DAYS,
 )
 _TARGET_ACTUALS = f"SELECT * RENAME (local_day AS target_day) FROM ({_ACTUALS})"
@@ -91,7 +95,8 @@ ERROR_BY_LEAD = using(
 )
 
 ERROR_BY_SEASON = using(
-    f"""SELECT provider, {each(SEASON, ["target_day"])} AS season, measure, count(*) AS n_errors, {ERROR_METRICS}
+    f"""SELECT provider, {each(SEASON, ["target_day"])} AS season, measure, count(*) AS n_errors,
+               {ERROR_METRICS}
         FROM widened GROUP BY ALL""",
     errors=ERRORS,
     widened="""

@@ -78,7 +78,8 @@ ARRAYS_TO_ROWS = f"""
 
 ARCHIVE_READINGS = using(
     f"""SELECT * FROM filled WHERE {each("{} IS NOT NULL", VARIABLES, " AND ")}
-        QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY landed_at DESC, response_id DESC) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, ts ORDER BY landed_at DESC, response_id DESC) = 1""",
     filled=f"SELECT * REPLACE (coalesce(precipitation, 0) AS precipitation) FROM ({ARRAYS_TO_ROWS})",
 )
 
@@ -92,7 +93,8 @@ UPSERT_ARCHIVE = using(
                     WHEN count(*) OVER (PARTITION BY station_id, ts) = 2 THEN 'updated'
                     ELSE 'inserted' END AS change
         FROM rivals
-        QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY version_at DESC, incoming DESC) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, ts ORDER BY version_at DESC, incoming DESC) = 1""",
     rivals=f"""
         SELECT station_id, ts, {VARIABLE_LIST}, loaded_at AS version_at, false AS incoming FROM ({READINGS})
         UNION ALL SELECT station_id, ts, {VARIABLE_LIST}, landed_at, true FROM ({ARCHIVE_READINGS})""",
@@ -113,7 +115,8 @@ CSV_LINES = using(
                if(regexp_full_match(time_text, '{_TIME}'),
                   try_cast(time_text || if(len(time_text) = 19, 'Z', '') AS TIMESTAMPTZ), NULL) AS ts,
                {each("if(isfinite({}), {}, NULL) AS {}", MEASURES)},
-               if(weather_code = floor(weather_code), try_cast(weather_code AS SMALLINT), NULL) AS weather_code
+               if(weather_code = floor(weather_code), try_cast(weather_code AS SMALLINT), NULL)
+                   AS weather_code
         FROM numbers""",
     files=r"""
         SELECT *, [line FOR line IN regexp_split_to_array(file_text, '\r?\n') IF line != ''] AS lines
@@ -130,7 +133,8 @@ CSV_LINES = using(
         FROM data_lines""",
     numbers=f"""
         SELECT * REPLACE (
-            {each(f"if(regexp_full_match({{}}, '{_NUMBER}'), try_cast({{}} AS DOUBLE), NULL) AS {{}}", VARIABLES)})
+            {each(f"if(regexp_full_match({{}}, '{_NUMBER}'), try_cast({{}} AS DOUBLE), NULL) AS {{}}",
+                VARIABLES)})
         FROM texts""",
 )
 

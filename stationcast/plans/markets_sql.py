@@ -37,7 +37,8 @@ RANGE_PROBABILITIES = f"""
 
 EMPIRICAL_RANGE_PROBABILITIES = using(
     f"""SELECT market_id, here.provider, count(*) AS n_errors,
-               count(*) FILTER ({_IN_RANGE.format("floor(here.forecast - past.error + 0.5 + 1e-9)")}) AS n_inside,
+               count(*) FILTER ({_IN_RANGE.format("floor(here.forecast - past.error + 0.5 + 1e-9)")})
+                   AS n_inside,
                n_inside / n_errors AS probability
         FROM range_markets JOIN highs AS here USING (station_id, target_day)
              JOIN highs AS past ON here.station_id = past.station_id AND here.provider = past.provider
@@ -65,7 +66,8 @@ IMPLIED_PROBABILITIES = using(
 )
 
 FAIR_VALUES = f"""
-    SELECT market_id, avg(probability) AS fair, avg(sigma) AS sigma FROM ({RANGE_PROBABILITIES}) GROUP BY ALL"""
+    SELECT market_id, avg(probability) AS fair, avg(sigma) AS sigma FROM ({RANGE_PROBABILITIES})
+    GROUP BY ALL"""
 
 SIGNAL = """
     yes_bid, yes_ask, fair, sigma, greatest(fair - yes_ask / 100, yes_bid / 100 - fair) - 0.015 AS edge,
@@ -81,12 +83,14 @@ PROBABILITY_CALIBRATION = using(
     f"""SELECT provider, bin, count(*) AS n_markets, avg(won) AS yes_rate, avg(market) AS market_mean,
                avg(probability) AS model_mean, avg(pow(market - won, 2)) AS market_brier,
                avg(pow(probability - won, 2)) AS model_brier
-        FROM ({RANGE_PROBABILITIES}) JOIN entries USING (market_id) JOIN results USING (market_id) GROUP BY ALL""",
+        FROM ({RANGE_PROBABILITIES}) JOIN entries USING (market_id) JOIN results USING (market_id)
+        GROUP BY ALL""",
     entries=f"""
         SELECT market_id, (yes_bid + yes_ask) / 200 AS market, least((yes_bid + yes_ask) // 20, 9) AS bin
         FROM ({TRADABLE_QUOTES})
         QUALIFY row_number() OVER (PARTITION BY market_id ORDER BY quoted_at, quote_id) = 1""",
-    results=f"SELECT market_id, (outcome = 'yes')::INT AS won FROM ({MARKET_SETTLEMENT}) WHERE outcome != 'open'",
+    results=f"""
+        SELECT market_id, (outcome = 'yes')::INT AS won FROM ({MARKET_SETTLEMENT}) WHERE outcome != 'open'""",
 )
 
 _SOUND_FILLS = """
@@ -119,7 +123,8 @@ SETTLED_PNL = using(
                    - cost_cents - fee_cents AS pnl_cents
         FROM positions LEFT JOIN ({MARKET_SETTLEMENT}) USING (market_id)""",
     positions=f"""
-        SELECT book_id, market_id, {each("sum(if(side = '{}', quantity, 0))::BIGINT AS {}_quantity", ("yes", "no"))},
+        SELECT book_id, market_id,
+               {each("sum(if(side = '{}', quantity, 0))::BIGINT AS {}_quantity", ("yes", "no"))},
                sum(quantity::BIGINT * price_cents)::BIGINT AS cost_cents,
                coalesce(sum(fee_cents), 0)::BIGINT AS fee_cents
         FROM ({_SOUND_FILLS}) GROUP BY ALL""",
@@ -136,25 +141,30 @@ PERFORMANCE_REPORT = using(
                sqrt(365) * avg(profit) / nullif(stddev_samp(profit), 0) AS sharpe,
                sum(n_wins) / sum(n_positions) AS hit_rate, sum(cost_cents) / 1e7 AS turnover,
                max(1 - equity / peak) AS max_drawdown,
-               [{each("sum(if(season = '{}', cost_cents, 0))", ("winter", "spring", "summer", "autumn"))}]::BIGINT[]
+               [{each("sum(if(season = '{}', cost_cents, 0))",
+                   ("winter", "spring", "summer", "autumn"))}]::BIGINT[]
                    AS season_cost_cents
         FROM peaks GROUP BY book_id""",
     book_days=_BOOK_DAYS,
     calendar="""
         SELECT book_id,
-               unnest(generate_series(min(book_days.target_day), max(book_days.target_day), INTERVAL 1 DAY))::DATE
+               unnest(generate_series(
+                   min(book_days.target_day), max(book_days.target_day), INTERVAL 1 DAY))::DATE
                    AS target_day
         FROM book_days GROUP BY book_id""",
     curve=f"""
         SELECT *, coalesce(pnl_cents, 0) AS profit, {each(SEASON, ["target_day"])} AS season,
                1e7 + sum(profit) OVER (PARTITION BY book_id ORDER BY target_day) AS equity
         FROM calendar LEFT JOIN book_days USING (book_id, target_day)""",
-    peaks="SELECT *, greatest(1e7, max(equity) OVER (PARTITION BY book_id ORDER BY target_day)) AS peak FROM curve",
+    peaks="""
+        SELECT *, greatest(1e7, max(equity) OVER (PARTITION BY book_id ORDER BY target_day)) AS peak
+        FROM curve""",
 )
 
 RISK_GUARDRAILS = using(
     """SELECT book_id, target_day, pnl_cents, cost_cents, coalesce(len(history), 0) AS n_history,
-              -list_sort(history)[(len(history) + 19) // 20] AS var_cents, -pnl_cents > var_cents AS var_breach,
+              -list_sort(history)[(len(history) + 19) // 20] AS var_cents,
+              -pnl_cents > var_cents AS var_breach,
               (greatest(0, max(total) OVER (PARTITION BY book_id ORDER BY target_day)) - total)::BIGINT
                   AS drawdown_cents,
               drawdown_cents > 10000 AS stop_loss
@@ -169,12 +179,14 @@ REGIONAL_SURPRISE = using(
     f"""SELECT hub_id, provider, target_day, count(*) AS n_stations,
                sum((greatest(65 - tavg_f, 0) - hdd_normal) * load_weight) / sum(load_weight) AS hdd_surprise,
                sum((greatest(tavg_f - 65, 0) - cdd_normal) * load_weight) / sum(load_weight) AS cdd_surprise,
-               sum(width * load_weight) FILTER (width >= 0) / sum(load_weight) FILTER (width >= 0) AS interval_width
+               sum(width * load_weight) FILTER (width >= 0) / sum(load_weight) FILTER (width >= 0)
+                   AS interval_width
         FROM compared JOIN ({HUB_MEMBERS}) USING (station_id) GROUP BY ALL""",
     compared=f"""
         SELECT here.station_id, provider, target_day, here.tavg_f, tmax_p90 - tmax_p10 AS width,
                avg(hdd) AS hdd_normal, avg(cdd) AS cdd_normal
-        FROM ({LATEST_RUN_ASOF}) AS here JOIN ({DEGREE_DAYS}) AS earlier ON {EARLIER_YEARS.format("target_day")}
+        FROM ({LATEST_RUN_ASOF}) AS here JOIN ({DEGREE_DAYS}) AS earlier
+             ON {EARLIER_YEARS.format("target_day")}
         WHERE here.tavg_f IS NOT NULL GROUP BY ALL""",
 )
 

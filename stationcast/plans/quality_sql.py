@@ -9,7 +9,9 @@ NULL_PROFILE = using(
               (n_null + n_non_finite) / n_readings AS missing_share
        FROM cells GROUP BY station_id, variable""",
     versions=LATEST_VERSIONS,
-    cells=each("SELECT station_id, '{}' AS variable, {}::DOUBLE AS value FROM versions", VARIABLES, " UNION ALL "),
+    cells=each(
+        "SELECT station_id, '{}' AS variable, {}::DOUBLE AS value FROM versions", VARIABLES, " UNION ALL "
+    ),
 )
 
 STATION_HEALTH = using(
@@ -46,14 +48,17 @@ OBSERVATION_GAPS = using(
 )
 
 FEATURE_DRIFT = using(
-    """SELECT station_id, measure, count(*) FILTER (NOT recent) AS n_earlier, count(*) FILTER (recent) AS n_recent,
+    """SELECT station_id, measure, count(*) FILTER (NOT recent) AS n_earlier,
+              count(*) FILTER (recent) AS n_recent,
               avg(value) FILTER (NOT recent) AS mean_earlier, avg(value) FILTER (recent) AS mean_recent,
               max(abs(difference)) AS ks_distance
        FROM compared GROUP BY ALL HAVING n_earlier > 0""",
     marked=f"""
         SELECT *, epoch(max(ts) OVER (PARTITION BY station_id)) - epoch(ts) < 720 * 3600 AS recent
         FROM ({READINGS})""",
-    cells=each("SELECT station_id, recent, '{}' AS measure, {} AS value FROM marked", MEASURES, " UNION ALL "),
+    cells=each(
+        "SELECT station_id, recent, '{}' AS measure, {} AS value FROM marked", MEASURES, " UNION ALL "
+    ),
     compared="""
         SELECT *, sum(recent::INT) OVER below / sum(recent::INT) OVER whole
                   - sum(1 - recent::INT) OVER below / sum(1 - recent::INT) OVER whole AS difference
@@ -77,7 +82,8 @@ PEER_CHECK = using(
 
 DAILY_AS_KNOWN = using(
     f"""SELECT station_id, local_day, coalesce(n_known, 0) AS n_known, tmax_known, tmin_known, tavg_known,
-               coalesce(n_readings, 0) AS n_final, tmax_f AS tmax_final, tmin_f AS tmin_final, tavg_f AS tavg_final
+               coalesce(n_readings, 0) AS n_final, tmax_f AS tmax_final, tmin_f AS tmin_final,
+               tavg_f AS tavg_final
         FROM known FULL JOIN ({DAYS}) USING (station_id, local_day)""",
     in_time=f"""
         SELECT *, {LOCAL_TIME}::DATE AS local_day FROM observations LEFT JOIN stations USING (station_id)

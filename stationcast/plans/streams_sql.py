@@ -17,7 +17,8 @@ STREAM_ROW_FEATURES = f"""
 STREAM_TEMPERATURE_BANDS = using(
     f"SELECT *, {RANGE_PROBABILITY} AS probability FROM bands",
     covered=f"""
-        SELECT *, to_timestamp(600 * (floor(epoch(ts) / 600) + unnest([1, 2, 3]))) AS window_end FROM ({READINGS})""",
+        SELECT *, to_timestamp(600 * (floor(epoch(ts) / 600) + unnest([1, 2, 3]))) AS window_end
+        FROM ({READINGS})""",
     moments="""
         SELECT station_id, window_end, unnest([-2, -1, 0, 1, 2]) AS band, count(*) AS n_readings,
                avg(temperature_2m) AS mu, greatest(stddev_samp(temperature_2m), 0.1) AS sigma

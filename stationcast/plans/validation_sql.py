@@ -38,7 +38,9 @@ CHRONOLOGICAL_HOLDOUT = f"SELECT station_id, local_day, position, n_days, split
 PERSISTENCE_ROW = using(
     f"SELECT station_id, measure, count(*) AS n_rows, {_SCORES} FROM errors GROUP BY ALL",
     scored=TRAINING_ROWS,
-    errors=each("SELECT station_id, '{}' AS measure, {} - {}_next AS error FROM scored", MEASURES, " UNION ALL "),
+    errors=each(
+        "SELECT station_id, '{}' AS measure, {} - {}_next AS error FROM scored", MEASURES, " UNION ALL "
+    ),
 )
 
 PERSISTENCE_DAILY = using(

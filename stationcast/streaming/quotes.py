@@ -23,7 +23,9 @@ class QuoteMomentStream(StoredStream):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.quotes = self.table("quotes", f"{SCHEMAS['market_quotes']}, utc_day date", ["quote_id"], day="utc_day")
+        self.quotes = self.table(
+            "quotes", f"{SCHEMAS['market_quotes']}, utc_day date", ["quote_id"], day="utc_day"
+        )
         schema = """
             market_id bigint, lookback_minutes int, window_end timestamp, utc_day date,
             n_quotes bigint, mu double, sigma double, drift double"""

@@ -107,8 +107,17 @@ def _observations(random):
     for station, first, count, minutes in _STRETCHES:
         for ts in (utc(first) + timedelta(minutes=minutes * step) for step in range(count)):
             deadline = _at(ts.date() + DAY, 18)
-            arrivals = [ts, ts + HOUR, ts + HOUR + MICROSECOND, deadline, deadline + MICROSECOND, ts + 90 * DAY]
-            rows += [version(station, ts, at) for at in random.sample(arrivals, random.choice([1, 1, 1, 2, 3]))]
+            arrivals = [
+                ts,
+                ts + HOUR,
+                ts + HOUR + MICROSECOND,
+                deadline,
+                deadline + MICROSECOND,
+                ts + 90 * DAY,
+            ]
+            rows += [
+                version(station, ts, at) for at in random.sample(arrivals, random.choice([1, 1, 1, 2, 3]))
+            ]
     stuck = [observation(13, utc("2024-11-01") + step * HOUR, 71.3) for step in range(200)]
     blank = [observation(14, utc("2024-11-01"), None)]
     return rows + stuck + blank + [observation(15, utc("2024-11-01"), weather_code=77)]
@@ -125,7 +134,16 @@ def _forecasts(random):
                 arrivals = [issued_at + 4 * HOUR, deadline - DAY, deadline, deadline + MICROSECOND]
                 for available_at in random.sample(arrivals, random.choice([1, 1, 2])):
                     high = round(_weather(day) + 2 + random.gauss(0, 1) / random.uniform(0.2, 1), 1)
-                    values = [high, high - 5, high - 2.5, 60.0, 5.0, 1013.0, high - random.randint(-3, 4), high + 2]
+                    values = [
+                        high,
+                        high - 5,
+                        high - 2.5,
+                        60.0,
+                        5.0,
+                        1013.0,
+                        high - random.randint(-3, 4),
+                        high + 2,
+                    ]
                     if random.random() < 0.2:
                         values[random.randrange(len(FORECAST_VALUES))] = random.choice(MISSING)
                     rows.append((station, provider, issued_at, available_at, day, *values))
@@ -140,9 +158,14 @@ def _markets(random):
     for ladder, (station, day) in enumerate((station, day) for station, days in spans for day in days):
         middle = 71 if station == 13 else round(_weather(day)) + 2
         ranges = [(None, middle - 2), (middle - 1, middle), (middle + 1, middle + 1), (middle + 2, None)]
-        for low, high in [*ranges, random.choice([(None, None), (middle + 1, middle), (2**31 - 1, -(2**31))])]:
+        for low, high in [
+            *ranges,
+            random.choice([(None, None), (middle + 1, middle), (2**31 - 1, -(2**31))]),
+        ]:
             closes_at = _at(day - DAY, 19) + timedelta(minutes=5)
-            markets.append((len(markets), ladder // 2, station, day, low, high, None, closes_at - DAY, closes_at))
+            markets.append(
+                (len(markets), ladder // 2, station, day, low, high, None, closes_at - DAY, closes_at)
+            )
     return markets
 
 
@@ -150,10 +173,14 @@ def _quotes(random, markets):
     quotes = []
     for market_id, *_, closes_at in [*markets[:120], *markets[-25:], (-1, markets[0][-1])]:
         for _ in range(random.choice([0, 1, 6, 20])):
-            quoted_at = closes_at + timedelta(minutes=random.choice([-80, -70, -65, -64, -40, -1, 0, 290, 300]))
+            quoted_at = closes_at + timedelta(
+                minutes=random.choice([-80, -70, -65, -64, -40, -1, 0, 290, 300])
+            )
             bid = random.choice([None, -1, 0, 0, 100, *random.sample(range(100), 9)])
             ask = random.choice([None, 101, *((bid or 0) + spread for spread in (-1, 0, 0, 1, 2, 4))])
-            quotes.append((10**6 - len(quotes), market_id, quoted_at - random.randint(0, 1) * MICROSECOND, bid, ask))
+            quotes.append(
+                (10**6 - len(quotes), market_id, quoted_at - random.randint(0, 1) * MICROSECOND, bid, ask)
+            )
     return quotes
 
 
@@ -175,13 +202,19 @@ def _fills(random, markets):
     ]
     ruin = [(-1, 4, 0, when, "yes", 2**31 - 1, 100, 2**31 - 1), (-2, 4, 0, when, "no", 2**31 - 1, 100, 5)]
     # Holding both sides earns book 5 the same amount on each of three days.
-    steady = [(-10 - 2 * key - (side == "no"), 5, 5 * key, when, side, 1, 45, 3) for key in range(3) for side in sides[:2]]
+    steady = [
+        (-10 - 2 * key - (side == "no"), 5, 5 * key, when, side, 1, 45, 3)
+        for key in range(3)
+        for side in sides[:2]
+    ]
     return fills + ruin + steady
 
 
 def _prices(random):
     rows = []
-    for hub, day in ((hub, day) for hub in (1, 2, 9) for day in _days("2024-09-25", 110) if day.weekday() < 5):
+    for hub, day in (
+        (hub, day) for hub in (1, 2, 9) for day in _days("2024-09-25", 110) if day.weekday() < 5
+    ):
         for hour in random.sample([20, 21, 22], random.choice([0, 1, 1, 1, 1, 2])):
             price = random.choice([*MISSING, 0.0, -3.0]) if random.random() < 0.1 else random.uniform(30, 33)
             rows.append((hub, day, price, random.choice([None, True, False]), _at(day, hour)))
@@ -207,7 +240,16 @@ def _requests():
         calls.append((key, 5, "2020-01-01", "2020-01-02", list(variables)))
     units = ("fahrenheit", "mph", "inch", "UTC")
     return [
-        (key, station, 1.0, 2.0, *map(date.fromisoformat, (first, last)), hourly, *units, utc("2025-01-01") - key * HOUR)
+        (
+            key,
+            station,
+            1.0,
+            2.0,
+            *map(date.fromisoformat, (first, last)),
+            hourly,
+            *units,
+            utc("2025-01-01") - key * HOUR,
+        )
         for key, station, first, last, hourly in calls
     ]
 
@@ -240,17 +282,28 @@ def _responses():
         *(payload(precipitation=values) for values in (None, ..., [], [1.0] * 3, [None] * 5)),
     ]
     landings = [utc("2024-11-03 18:00"), utc("2024-11-03 18:00"), utc("2024-11-02 01:00"), utc("2025-06-01")]
-    rows = [(key, key % 11 or 50, 1, landings[key % 4], 200, text) for key, text in enumerate(sound + rejected)]
-    rows += [(200 + key, key, station, landings[3], 200, payload(8)) for key, station in enumerate((2, 4, 99), 1)]
+    rows = [
+        (key, key % 11 or 50, 1, landings[key % 4], 200, text) for key, text in enumerate(sound + rejected)
+    ]
+    rows += [
+        (200 + key, key, station, landings[3], 200, payload(8)) for key, station in enumerate((2, 4, 99), 1)
+    ]
     failures = [(100, 500), (100, 429), (101, 204), (0, 503), (777, 404)]
-    return rows + [(300 + key, asked, 5, landings[0], status, payload()) for key, (asked, status) in enumerate(failures)]
+    return rows + [
+        (300 + key, asked, 5, landings[0], status, payload()) for key, (asked, status) in enumerate(failures)
+    ]
 
 
 _JUNK = ["", " 7.5 ", "1e3", "-.5E-1", "+5.", "1e999", "NaN", "inf", "1d", "0x10", "1_0", "\t3", "٣", "."]
 _CODES = ["3.0", "3.5", "32767", "32768", "-32768", "3e1", "-0.0", "1e30"]
 _BAD_TIMES = [
     *("", " ", "yesterday", "2024-01-01", "2024-1-01 00:00:00", "2024-02-30 00:00:00", "2024-01-01 24:00:00"),
-    *("2024-01-01 00:00:60", "2024-01-01 00:00:00.5", "2024-01-01 00:00:00+25:00", "2024-01-01 00:00:00-0600"),
+    *(
+        "2024-01-01 00:00:60",
+        "2024-01-01 00:00:00.5",
+        "2024-01-01 00:00:00+25:00",
+        "2024-01-01 00:00:00-0600",
+    ),
 ]
 
 CSV_TEXTS = [
@@ -263,6 +316,8 @@ CSV_TEXTS = [
     "dew_point_2m,time\n4,2024-09-29 03:00:00\n4,2024-09-29 03:00:00\n5,1969-12-31 23:59:59+05:30",
     "Stämpel,Date, temperature_2m,wind_speed_10m\n2024-02-29 12:00:00,no,5,6\r",
     "temperature_2m,date\n1,2024-01-01 00:00:00\n2\n",
-    "date,temperature_2m,weather_code\n" + "".join(f"2024-01-01 00:00:00,{text},{text}\n" for text in _JUNK + _CODES),
+    "date,temperature_2m,weather_code\n" + "".join(
+        f"2024-01-01 00:00:00,{text},{text}\n" for text in _JUNK + _CODES
+    ),
     *(f"date,temperature_2m\n2024-01-01 00:00:00,1\n{text},2\n" for text in _BAD_TIMES),
 ]

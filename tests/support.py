@@ -26,7 +26,10 @@ _ARROW_TYPES = {
 }
 
 # Columns that rest on the approximate normal distribution function, and how far they may be off.
-_LOOSE_COLUMNS = dict.fromkeys(["probability", "fair", "edge", "model_mean", "model_brier"], 3e-7) | {"size": 3e-3}
+_LOOSE_COLUMNS = {
+    **dict.fromkeys(["probability", "fair", "edge", "model_mean", "model_brier"], 3e-7),
+    "size": 3e-3,
+}
 
 
 class Stopped(Exception):
@@ -108,7 +111,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     expected = expected.cast(pa.schema([field.with_nullable(True) for field in actual.schema]))
-    exact = [field.name for field in actual.schema if field.type != pa.float64() and not field.type.num_fields]
+    exact = [
+        field.name for field in actual.schema if field.type != pa.float64() and not field.type.num_fields
+    ]
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:

@@ -30,11 +30,13 @@ def test_train_and_predict_from_one_csv_file(spark, city_csv, tmp_path):
     target = ["--target", "wind_speed_10m"]
     main(["train", city_csv, str(tmp_path / "run"), *target, *SMALL_MODEL])
     report = json.loads((tmp_path / "run" / "report.json").read_text())
-    assert (report["data_file"], report["target"], report["params"]["max_depth"]) == ("city.csv", "wind_speed_10m", 3)
+    assert (report["data_file"], report["target"]) == ("city.csv", "wind_speed_10m")
+    assert report["params"]["max_depth"] == 3
     assert report["data_md5"] == hashlib.md5(Path(city_csv).read_bytes()).hexdigest()
     target += ["--since", "2024-03-28"]
     main(["predict", city_csv, str(tmp_path / "run" / "model"), *target, "--save", str(tmp_path / "next")])
-    assert spark.read.parquet(str(tmp_path / "next")).select("station_id", "wind_speed_10m").collect() == [(0, 959 % 9)]
+    (forecast,) = spark.read.parquet(str(tmp_path / "next")).collect()
+    assert (forecast.station_id, forecast.wind_speed_10m) == (0, 959 % 9)
 
 
 def test_train_and_predict_the_next_day(spark, city_csv, tmp_path, capsys):

@@ -41,13 +41,19 @@ def test_a_stopped_cycle_resumes_and_the_next_one_adds_new_data(spark, tiny_dir,
     assert sorted(stored("one", "weather_forecasts").iterdir()) == finished
 
     newest = f"SELECT hub_id, max(trade_day) FROM ({markets_sql.MARKET_FEATURES}) GROUP BY ALL ORDER BY ALL"
-    assert signals[["hub_id", "trade_day"]].values.tolist() == run_sql(tiny_dir, newest).to_pandas().values.tolist()
+    expected = run_sql(tiny_dir, newest).to_pandas()
+    assert signals[["hub_id", "trade_day"]].values.tolist() == expected.values.tolist()
     assert signals["position"].abs().max() <= 1 and not signals[signals["paused"].notna()]["position"].any()
 
     new_station = [observation(500, utc("2025-11-08") + timedelta(hours=step)) for step in range(48)]
-    pq.write_table(arrow_table("observations", new_station), growing_dir / "observations.parquet" / "second.parquet")
+    pq.write_table(
+        arrow_table("observations", new_station), growing_dir / "observations.parquet" / "second.parquet"
+    )
     cycle("two")
-    first, second = (set(pq.read_table(stored(name, "weather_forecasts"))["station_id"].to_pylist()) for name in ("one", "two"))
+    first, second = (
+        set(pq.read_table(stored(name, "weather_forecasts"))["station_id"].to_pylist())
+        for name in ("one", "two")
+    )
     assert second == first | {500}
 
     logs = [json.loads(stored(name, "log.json").read_text()) for name in ("one", "two")]

@@ -60,13 +60,16 @@ def test_a_recent_bound_reaches_the_files(spark, tiny_dir, tmp_path, set_option)
     stored = clean_history(History.in_folder(spark, tiny_dir), str(tmp_path), by_year=True)
     recent = History(spark, str(tmp_path / "parquet"), since=utc("2025-11-01")).readings()
     assert recent.count() == stored.where(F.col("ts") >= utc("2025-11-01")).count() > 0
-    assert re.search(r"PartitionFilters: .*>= 2025.* PushedFilters: .*GreaterThanOrEqual\(ts", final_plan(recent))
+    assert re.search(
+        r"PartitionFilters: .*>= 2025.* PushedFilters: .*GreaterThanOrEqual\(ts", final_plan(recent)
+    )
 
 
 def test_one_station_is_spread_over_the_tasks(spark, tmp_path, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [observation(1, utc("2020-01-01") + timedelta(hours=2 * step)) for step in range(20_000)]
-    assert largest_share(features.lags_rolls_with_nulls(spark, write_tables(tmp_path, observations=rows))) < 0.4
+    data_dir = write_tables(tmp_path, observations=rows)
+    assert largest_share(features.lags_rolls_with_nulls(spark, data_dir)) < 0.4
 
 
 def test_a_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, set_option):

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, observation, run_sql, to_pandas, utc
 
 
 def rising_series(count, station_id=1):
-    return [observation(station_id, utc("2024-06-01") + timedelta(hours=n), float(n)) for n in range(1, count + 1)]
+    return [
+        observation(station_id, utc("2024-06-01") + timedelta(hours=n), float(n)) for n in range(1, count + 1)
+    ]
 
 
 def encoded_rows(data_dir, condition, without=""):
@@ -35,7 +37,9 @@ def encoded_rows(data_dir, condition, without=""):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_row_features_and_latest_features_match_sql(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(features.row_features(spark, data_dir).toArrow(), encoded_rows(data_dir, "label IS NOT NULL"))
+    assert_same_rows(
+        features.row_features(spark, data_dir).toArrow(), encoded_rows(data_dir, "label IS NOT NULL")
+    )
     newest = encoded_rows(data_dir, "label IS NULL", without="label")
     assert_same_rows(features.latest_features(spark, data_dir).toArrow(), newest)
 
@@ -86,7 +90,8 @@ def test_an_empty_day_removes_itself_and_its_neighbours(spark, tmp_path):
     data_dir = write_tables(tmp_path, observations=rows)
     table = features.daily_features(spark, data_dir)
     assert tuple(table.columns[2:-2]) == DAILY_FEATURES and len(DAILY_FEATURES) == 28
-    assert sorted(table.select("local_day", "tmax_lag1", "tmax_f_d1", "tmax_roll3", "rain_roll3").collect()) == [
+    shown = table.select("local_day", "tmax_lag1", "tmax_f_d1", "tmax_roll3", "rain_roll3")
+    assert sorted(shown.collect()) == [
         (date(2024, 1, 2), 50, 54, 50, 1),
         (date(2024, 1, 6), 58, 62, 56, 3),
         (date(2024, 1, 7), 60, 64, 59, 1),

@@ -23,7 +23,9 @@ def evaluate(spark):
     return apply
 
 
-@pytest.mark.parametrize("zone", ["America/Chicago", "Asia/Kathmandu", "America/St_Johns", "Australia/Lord_Howe"])
+@pytest.mark.parametrize(
+    "zone", ["America/Chicago", "Asia/Kathmandu", "America/St_Johns", "Australia/Lord_Howe"]
+)
 def test_local_times_agree_with_the_zone_database_all_year(evaluate, zone):
     instants = [utc("2024-01-01") + timedelta(minutes=50 * step) for step in range(10_600)]
     local = [instant.astimezone(ZoneInfo(zone)) for instant in instants]
@@ -58,7 +60,8 @@ def test_calendar_fields_start_the_week_on_monday(evaluate):
 
 
 def test_a_leap_day_goes_back_to_the_28th(evaluate):
-    assert evaluate(lambda day: calendar.years_before(day, 10), [date(2024, 2, 29)], "date") == [date(2014, 2, 28)]
+    earlier = evaluate(lambda day: calendar.years_before(day, 10), [date(2024, 2, 29)], "date")
+    assert earlier == [date(2014, 2, 28)]
 
 
 def test_junk_is_not_a_number(evaluate):

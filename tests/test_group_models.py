@@ -45,7 +45,8 @@ def least_blend_mse(errors):
 @pytest.mark.parametrize("seed", range(40))
 def test_the_blend_is_the_best_of_all_subsets(seed):
     random = np.random.default_rng(seed)
-    errors = random.normal(size=(random.integers(2, 12), 4)) @ random.normal(size=(4, 5)) + random.normal(0, 3)
+    n_days = random.integers(2, 12)
+    errors = random.normal(size=(n_days, 4)) @ random.normal(size=(4, 5)) + random.normal(0, 3)
     errors = np.column_stack([errors, errors[:, 0]])
     weights = best_blend(errors)
     assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
@@ -99,7 +100,9 @@ def plain_t_fit(errors, dof):
         location = np.average(errors, weights=weights)
         scale = math.sqrt(np.mean(weights * (errors - location) ** 2))
     peak = math.gamma((dof + 1) / 2) / math.gamma(dof / 2) / math.sqrt(dof * math.pi) / scale
-    return location, scale, np.mean(np.log(peak) - (dof + 1) / 2 * np.log(1 + ((errors - location) / scale) ** 2 / dof))
+    return location, scale, np.mean(
+        np.log(peak) - (dof + 1) / 2 * np.log(1 + ((errors - location) / scale) ** 2 / dof)
+    )
 
 
 def check_t_fits(found, errors):
@@ -116,7 +119,10 @@ def check_t_fits(found, errors):
 
 @on_both_tables
 def test_student_t_equals_the_fit_on_all_errors(spark, data_dir):
-    check_t_fits(to_pandas(forecasts.student_t_fit(spark, data_dir)), run_sql(data_dir, forecasts_sql.ERRORS).to_pandas())
+    check_t_fits(
+        to_pandas(forecasts.student_t_fit(spark, data_dir)),
+        run_sql(data_dir, forecasts_sql.ERRORS).to_pandas(),
+    )
 
 
 def test_student_t_at_any_scale_and_with_wild_outliers(spark):
@@ -134,7 +140,8 @@ def test_student_t_at_any_scale_and_with_wild_outliers(spark):
 
 @on_both_tables
 def test_climate_percentiles_keep_their_rank_error(spark, data_dir):
-    readings = run_sql(data_dir, f"SELECT *, month(local_day) AS month FROM ({catalog_sql.READINGS})").to_pandas()
+    statement = f"SELECT *, month(local_day) AS month FROM ({catalog_sql.READINGS})"
+    readings = run_sql(data_dir, statement).to_pandas()
     groups = dict(list(readings.groupby(["station_id", "month"])))
     found = climate.approx_climate_percentiles(spark, data_dir).collect()
     assert len(found) == 3 * len(groups)
@@ -162,12 +169,15 @@ def test_small_trees_find_an_interaction_and_shrink_their_leaves():
 @on_both_tables
 def test_station_models_score_the_right_rows_and_improve_on_the_raw_forecast(spark, data_dir):
     statement = catalog_sql.using(
-        f"""SELECT here.station_id, here.provider, here.target_day, unnest({list(per_station.TARGETS)}) AS target,
+        f"""SELECT here.station_id, here.provider, here.target_day,
+                   unnest({list(per_station.TARGETS)}) AS target,
                    refit_day, train_rows, unnest([y_tmax, y_tmin, y_hdd, y_cdd]) AS actual,
-                   unnest([tmax_f, tmin_f, greatest(65 - tavg_f, 0), greatest(tavg_f - 65, 0)]) AS raw_forecast
+                   unnest([tmax_f, tmin_f, greatest(65 - tavg_f, 0), greatest(tavg_f - 65, 0)])
+                       AS raw_forecast
             FROM sized AS here WHERE train_rows >= 10""",
         examples=f"""
-            SELECT *, date_trunc('quarter', target_day)::DATE AS refit_day FROM ({forecasts_sql.DECISION_FEATURES})
+            SELECT *, date_trunc('quarter', target_day)::DATE AS refit_day
+            FROM ({forecasts_sql.DECISION_FEATURES})
             WHERE tmax_f + tmin_f + tavg_f + y_tmax IS NOT NULL""",
         sized="""
             SELECT *, (SELECT count(*) FROM examples AS past
@@ -184,7 +194,9 @@ def test_station_models_score_the_right_rows_and_improve_on_the_raw_forecast(spa
 
 def test_station_models_never_see_outcomes_that_were_not_yet_known(spark, awkward_dir):
     features = forecasts.decision_features(spark, awkward_dir)
-    altered = features.withColumn("y_tmax", F.expr("y_tmax + if(target_day >= '2024-12-31' OR station_id != 1, 50, 0)"))
+    altered = features.withColumn(
+        "y_tmax", F.expr("y_tmax + if(target_day >= '2024-12-31' OR station_id != 1, 50, 0)")
+    )
 
     def first_quarter(table):
         scored = per_station.walk_forward_station_models(table, BoostingSettings(3, 3, 0.5))

@@ -43,12 +43,17 @@ def test_ingest_stores_both_formats_a_quarantine_and_a_report(spark, awkward_dir
         read_back = History(spark, str(tmp_path / folder)).observations().drop("loaded_at").toArrow()
         assert_same_rows(read_back, stored.select(read_back.column_names), tolerance=0)
 
-    rejected = run_sql(awkward_dir, f"SELECT response_id, status FROM ({ingest_sql.ARCHIVE_SCAN}) WHERE status != 'ok'")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("response_id", "status").toArrow(), rejected)
+    rejected = run_sql(
+        awkward_dir, f"SELECT response_id, status FROM ({ingest_sql.ARCHIVE_SCAN}) WHERE status != 'ok'"
+    )
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "quarantine")).select("response_id", "status").toArrow(), rejected
+    )
 
     report = json.loads((tmp_path / "report.json").read_text())
     assert report["missing"] == dict.fromkeys(stored.column_names, 0)
-    assert [row["local_time"] for row in report["preview"]] == stored.sort_by("ts")["local_time"][:5].to_pylist()
+    earliest = stored.sort_by("ts")["local_time"][:5].to_pylist()
+    assert [row["local_time"] for row in report["preview"]] == earliest
 
 
 def test_strict_ingest_of_json_lines_names_the_short_array(spark, tmp_path):
@@ -65,9 +70,13 @@ def test_strict_ingest_of_json_lines_names_the_short_array(spark, tmp_path):
     assert ingest.ingest_archive(spark, *paths).toArrow()["landed_at"].to_pylist() == [utc("2025-01-01")] * 3
 
 
-def test_a_folder_of_exports_reads_like_the_table_even_in_small_splits(spark, awkward_dir, csv_folder, tmp_path, set_option):
+def test_a_folder_of_exports_reads_like_the_table_even_in_small_splits(
+    spark, awkward_dir, csv_folder, tmp_path, set_option
+):
     set_option("spark.sql.files.maxPartitionBytes", "100")
-    rows = ingest.ingest_csv_folder(spark, csv_folder, str(tmp_path / "out")).withColumn("file_id", file_number())
+    rows = ingest.ingest_csv_folder(spark, csv_folder, str(tmp_path / "out")).withColumn(
+        "file_id", file_number()
+    )
     set_option("spark.sql.files.maxPartitionBytes", "128m")
     # Only a file's text shows whether a carriage return at its very end had a line feed after it.
     comparable = f"file_id != {next(key for key, text in enumerate(CSV_TEXTS) if text.endswith(chr(13)))}"
@@ -102,7 +111,9 @@ def test_a_large_station_is_exported_in_ordered_parts(spark, tmp_path, set_optio
     history = History.in_folder(spark, write_tables(tmp_path, observations=rows))
     read_back = ingest.export_history(history, output, lines_per_file=40)
 
-    assert sorted(read_back.select("line_no", "temperature_2m").collect()) == [(n + 1, n / 7) for n in range(400)]
+    assert sorted(read_back.select("line_no", "temperature_2m").collect()) == [
+        (n + 1, n / 7) for n in range(400)
+    ]
     parts = sorted((tmp_path / "out" / "csv").glob("*/*.csv"))
     assert len(parts) >= 10 and {part.parent.name for part in parts} == {"station_id=1"}
     lines = pd.concat(map(pd.read_csv, parts))
@@ -110,15 +121,21 @@ def test_a_large_station_is_exported_in_ordered_parts(spark, tmp_path, set_optio
     assert list(pd.to_datetime(lines["date"], utc=True)) == [row["ts"] for row in rows]
 
 
-@pytest.mark.parametrize(("columns", "chosen"), [("time date", "date"), ("x time", "time"), ("stamp x", "stamp")])
+@pytest.mark.parametrize(
+    ("columns", "chosen"), [("time date", "date"), ("x time", "time"), ("stamp x", "stamp")]
+)
 def test_choice_of_the_time_column(columns, chosen):
     assert resolve_time_column(columns.split()) == chosen
 
 
 def test_a_single_station_csv_needs_no_station_or_arrival(spark, tmp_path):
     path = tmp_path / "city.csv"
-    path.write_text("obs.time,temperature_2m,weather_code\n2024-01-01 23:00:00-06:00, 41.5,3.0\n2024-01-02 06:00:00,x,3\n")
-    readings = History(spark, str(path)).readings().selectExpr("station_id", "temperature_2m", "string(local_day)")
+    path.write_text(
+        "obs.time,temperature_2m,weather_code\n2024-01-01 23:00:00-06:00, 41.5,3.0\n2024-01-02 06:00:00,x,3\n"
+    )
+    readings = History(spark, str(path)).readings().selectExpr(
+        "station_id", "temperature_2m", "string(local_day)"
+    )
     assert readings.collect() == [(0, 41.5, "2024-01-01")]
 
 

@@ -32,7 +32,12 @@ def labelled(sample_dir):
 def test_blocks_are_predicted_from_earlier_returns_and_reported(features, labelled, tmp_path):
     found = to_pandas(hub_trading.evaluate_return_model(features, str(tmp_path))).sort_values(KEY)
     report = json.loads((tmp_path / "report.json").read_text())
-    assert [(entry["block"], entry["holdout"]) for entry in report] == [(2, False), (3, False), (4, False), (5, True)]
+    assert [(entry["block"], entry["holdout"]) for entry in report] == [
+        (2, False),
+        (3, False),
+        (4, False),
+        (5, True),
+    ]
     for entry, days in zip(report, np.array_split(sorted(set(labelled["trade_day"])), 5)[1:]):
         rows, wanted = found[found["block"] == entry["block"]], labelled[labelled["trade_day"].isin(days)]
         assert rows[KEY].values.tolist() == wanted[KEY].values.tolist()
@@ -52,10 +57,13 @@ def test_later_returns_never_change_a_prediction(features):
 
 def test_a_block_without_known_returns_is_predicted_as_zero(features):
     two_days = features.where("hub_id = 1 AND label IS NOT NULL").orderBy("trade_day").limit(2)
-    assert returns.predict_by_block(two_days).select("block", "train_rows", "prediction").collect() == [(2, 0, 0.0)]
+    (row,) = returns.predict_by_block(two_days).collect()
+    assert (row.block, row.train_rows, row.prediction) == (2, 0, 0.0)
 
 
-@pytest.mark.parametrize("query", [markets.market_return_model, markets.strategy_backtest, markets.range_classifier])
+@pytest.mark.parametrize(
+    "query", [markets.market_return_model, markets.strategy_backtest, markets.range_classifier]
+)
 def test_empty_tables_give_no_predictions(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -64,7 +72,8 @@ def test_positions_returns_and_report_follow_from_the_predictions(spark, feature
     rule = PositionRule(threshold=0.001, cap=0.4, cost=0.002)
     found = to_pandas(hub_trading.backtest_strategy(features, str(tmp_path), rule)).sort_values(KEY)
     quarters = [date(day.year, (day.month - 1) // 3 * 3 + 1, 1) for day in labelled["trade_day"]]
-    wanted = labelled.assign(train_rows=[(labelled["known_on"] < start).sum() for start in quarters]).query("train_rows > 0")
+    known_returns = [(labelled["known_on"] < start).sum() for start in quarters]
+    wanted = labelled.assign(train_rows=known_returns).query("train_rows > 0")
     assert found[[*KEY, "train_rows"]].values.tolist() == wanted[[*KEY, "train_rows"]].values.tolist()
     assert {0, 0.4} < set(found["position"].abs())
 
@@ -75,7 +84,9 @@ def test_positions_returns_and_report_follow_from_the_predictions(spark, feature
         traded = (position - position.shift(fill_value=0)).abs()
         net = position * rows["label"] - 0.002 * traded
         equity = (1 + net).cumprod()
-        np.testing.assert_allclose(rows.iloc[:, -4:], pd.concat([position, traded, net, equity], axis=1), atol=1e-12)
+        np.testing.assert_allclose(
+            rows.iloc[:, -4:], pd.concat([position, traded, net, equity], axis=1), atol=1e-12
+        )
         summary = report.loc[hub]
         assert summary["turnover"] == pytest.approx(traded.sum())
         assert summary["max_drawdown"] == pytest.approx((1 - equity / equity.cummax().clip(lower=1)).max())
@@ -89,7 +100,8 @@ def test_the_range_classifier_beats_the_base_rate_on_later_markets(spark, tables
     data_dir = request.getfixturevalue(tables)
     statement = f"""
         FROM ({markets_sql.MARKET_SETTLEMENT})
-        SEMI JOIN (FROM ({forecasts_sql.LATEST_RUN_ASOF}) WHERE tmax_f IS NOT NULL) USING (station_id, target_day)
+        SEMI JOIN (FROM ({forecasts_sql.LATEST_RUN_ASOF}) WHERE tmax_f IS NOT NULL)
+             USING (station_id, target_day)
         WHERE outcome != 'open'"""
     settled = run_sql(data_dir, statement).to_pandas()
     days = sorted(set(settled["target_day"]))
@@ -103,7 +115,9 @@ def test_the_range_classifier_beats_the_base_rate_on_later_markets(spark, tables
     assert rmse(found["probability"] - won) < rmse((train["outcome"] == "yes").mean() - won)
 
 
-@pytest.mark.parametrize(("kept", "chance"), [("outcome = 'no'", 0), ("outcome = 'yes'", 1), ("target_day = '2024-11-05'", 0.5)])
+@pytest.mark.parametrize(
+    ("kept", "chance"), [("outcome = 'no'", 0), ("outcome = 'yes'", 1), ("target_day = '2024-11-05'", 0.5)]
+)
 def test_the_range_classifier_copes_with_one_outcome_or_no_past(spark, awkward_dir, kept, chance):
     data = MarketCatalog(spark, awkward_dir)
     found = probabilistic.range_classifier(data.settled().where(kept), data.runs())

@@ -38,7 +38,11 @@ def test_the_model_has_skill_and_the_stored_report_says_so(sample_dir, run):
         errors = rows[name]["prediction"] - label
         assert mae(errors) < mae(label - rows["train"]["label"].mean()) / 4
         assert report[name] == pytest.approx(
-            {"MAE": mae(errors), "RMSE": rmse(errors), "persistence_MAE": mae(rows[name]["persistence"] - label)}
+            {
+                "MAE": mae(errors),
+                "RMSE": rmse(errors),
+                "persistence_MAE": mae(rows[name]["persistence"] - label),
+            }
         )
     names = run_sql(sample_dir, features_sql.FEATURE_MANIFEST).sort_by("position")["name"].to_pylist()
     assert (folder / "features.txt").read_text().splitlines() == names
@@ -48,7 +52,9 @@ def test_the_model_has_skill_and_the_stored_report_says_so(sample_dir, run):
 def test_the_loaded_model_scores_like_the_fitted_one_despite_new_codes(spark, awkward_dir, run):
     history = History.in_folder(spark, awkward_dir)
     loaded = jobs.predict_latest(history, run.model_path).toArrow()
-    assert_same_rows(loaded, next_reading.forecast_next_reading(history.readings(), run.model).toArrow(), tolerance=0)
+    assert_same_rows(
+        loaded, next_reading.forecast_next_reading(history.readings(), run.model).toArrow(), tolerance=0
+    )
     newest = f"SELECT station_id, ts FROM ({features_sql.UNENCODED_ROW_FEATURES}) WHERE label IS NULL"
     assert_same_rows(loaded.select(["station_id", "ts"]), run_sql(awkward_dir, newest))
 
@@ -68,7 +74,9 @@ def test_rolling_origin_folds_have_the_right_rows_and_beat_a_constant(spark, tin
         train, val = rows[rows["block"] <= fold.fold], rows[rows["block"] == fold.fold + 1]
         assert (fold.train_rows, fold.val_rows) == (len(train), len(val))
         assert (fold.val_first_day, fold.val_last_day) == (val["local_day"].min(), val["local_day"].max())
-        assert fold.constant_mae == pytest.approx(mae(val["temperature_2m_next"] - train["temperature_2m_next"].mean()))
+        assert fold.constant_mae == pytest.approx(
+            mae(val["temperature_2m_next"] - train["temperature_2m_next"].mean())
+        )
         assert fold.mean_mae == pytest.approx(folds["mae"].mean())
     assert folds["mae"].mean() < folds["constant_mae"].mean() / 2
 
@@ -76,13 +84,20 @@ def test_rolling_origin_folds_have_the_right_rows_and_beat_a_constant(spark, tin
 def test_the_search_equals_fitting_a_candidate_on_its_own(spark, tiny_dir, tmp_path):
     history, grid = History.in_folder(spark, tiny_dir), {"max_depth": (1, 3), "n_estimators": (2, 3)}
     ranked = sorted(jobs.grid_search(history, str(tmp_path), folds=2, grid=grid).collect())
-    assert [(row.param_id, row.n_estimators, row.max_depth) for row in ranked] == [(1, 2, 1), (2, 2, 3), (3, 3, 1), (4, 3, 3)]
+    assert [(row.param_id, row.n_estimators, row.max_depth) for row in ranked] == [
+        (1, 2, 1),
+        (2, 2, 3),
+        (3, 3, 1),
+        (4, 3, 3),
+    ]
     assert [row.rank for row in sorted(ranked, key=lambda row: row.cv_mae_mean)] == [1, 2, 3, 4]
     assert {row.n_rows for row in ranked} == {run_sql(tiny_dir, validation_sql.TRAINING_ROWS).num_rows}
 
     with next_reading.training_table(history.readings()) as table:
         rows = table.rows_on(splits.grouped_kfold(table.days, 2))
-        model = table.fit(rows.where("fold = 2"), replace(next_reading.NEXT_READING_SETTINGS, n_estimators=2, max_depth=3))
+        model = table.fit(
+            rows.where("fold = 2"), replace(next_reading.NEXT_READING_SETTINGS, n_estimators=2, max_depth=3)
+        )
         alone = model.predict(rows.where("fold = 1")).agg(F.expr("avg(abs(prediction - label))")).first()[0]
     assert ranked[1].fold_maes[0] == pytest.approx(alone)
 
@@ -102,7 +117,11 @@ def test_the_full_grid_varies_its_last_axis_fastest():
 def test_folds_count_alike_and_ties_keep_the_order_of_the_grid(spark):
     results = [(3, [1.0, 3.0]), (2, [2.0, 2.0]), (1, [4.0, 1.0])]
     ranked = next_reading.rank_results(small_table(spark, results, "param_id int, fold_maes array<double>"))
-    assert sorted(ranked.select("rank", "param_id", "cv_mae_mean").collect()) == [(1, 2, 2), (2, 3, 2), (3, 1, 2.5)]
+    assert sorted(ranked.select("rank", "param_id", "cv_mae_mean").collect()) == [
+        (1, 2, 2),
+        (2, 3, 2),
+        (3, 1, 2.5),
+    ]
 
 
 def test_training_needs_readings(spark, empty_dir):

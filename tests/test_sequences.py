@@ -53,7 +53,9 @@ def test_history_equals_one_window_per_station(spark, set_option, seed, lags, fr
             expected = {"next": values.shift(-horizon)} | {f"lag{lag}": values.shift(lag) for lag in lags}
             for size in frames:
                 expected[f"roll{size}"] = values.rolling(size).apply(np.mean, raw=True)
-                expected[f"std{size}"] = values.rolling(size).apply(lambda v: np.std(v - v[0], ddof=1), raw=True)
+                expected[f"std{size}"] = values.rolling(size).apply(
+                    lambda v: np.std(v - v[0], ddof=1), raw=True
+                )
             for suffix, wanted in expected.items():
                 np.testing.assert_allclose(series[f"{measure}_{suffix}"], wanted, rtol=1e-12, atol=1e-12)
 
@@ -65,7 +67,11 @@ def test_a_lookback_must_look_back(sizes):
 
 
 @few_examples
-@given(st.lists(st.floats(allow_nan=False, allow_infinity=False) | st.floats(1, 1.001) | st.just(0.5), min_size=1))
+@given(
+    st.lists(
+        st.floats(allow_nan=False, allow_infinity=False) | st.floats(1, 1.001) | st.just(0.5), min_size=1
+    )
+)
 def test_percentiles_equal_those_of_a_sorted_list(spark, values):
     percents = [1, 50, 80, 100]
     groups = {"some": values, "tripled": values * 3 + [-7.0]}

@@ -19,7 +19,9 @@ def assignment(days, column):
     return [row[column] for row in days.orderBy("local_day").collect()]
 
 
-@pytest.mark.parametrize(("n", "sizes"), [(100, (64, 16, 20)), (31, (19, 5, 7)), (15, (9, 3, 3)), (1, (0, 0, 1))])
+@pytest.mark.parametrize(
+    ("n", "sizes"), [(100, (64, 16, 20)), (31, (19, 5, 7)), (15, (9, 3, 3)), (1, (0, 0, 1))]
+)
 def test_split_sizes(spark, n, sizes):
     counts = Counter(assignment(splits.grouped_split(day_table(spark, [1] * n)), "split"))
     assert (counts["train"], counts["val"], counts["test"]) == sizes
@@ -48,7 +50,9 @@ def test_fold_sizes_differ_by_at_most_the_largest_day(spark):
     assert max(totals.values()) - min(totals.values()) <= max(sizes)
 
 
-@pytest.mark.parametrize(("n", "train", "val"), [(13, [3, 6, 9, 11], [3, 3, 2, 2]), (3, [1, 2], [1, 1]), (1, [], [])])
+@pytest.mark.parametrize(
+    ("n", "train", "val"), [(13, [3, 6, 9, 11], [3, 3, 2, 2]), (3, [1, 2], [1, 1]), (1, [], [])]
+)
 def test_walk_forward_folds(spark, n, train, val):
     folds = splits.expanding_folds(splits.chronological_blocks(day_table(spark, [1] * n))).collect()
     for role, sizes in (("train", train), ("val", val)):

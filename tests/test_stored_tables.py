@@ -30,7 +30,9 @@ def test_the_highest_version_wins_whenever_it_was_written(spark, tmp_path):
 
 def test_sync_writes_only_differences_and_compaction_keeps_the_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], day="day")
-    table.upsert(small_table(spark, [(key, MONDAY, 0, "a") for key in (1, 2, 3)] + [(9, TUESDAY, 0, "a")], SCHEMA))
+    table.upsert(
+        small_table(spark, [(key, MONDAY, 0, "a") for key in (1, 2, 3)] + [(9, TUESDAY, 0, "a")], SCHEMA)
+    )
     wanted = [(1, MONDAY, 0, "a"), (2, MONDAY, 0, None), (4, MONDAY, 0, "b"), (8, TUESDAY, 0, "outside")]
     table.sync(small_table(spark, [(MONDAY,)], "day date"), small_table(spark, wanted, SCHEMA))
     expected = [(1, "a"), (2, None), (4, "b"), (9, "a")]
@@ -70,7 +72,9 @@ def test_merging_in_any_batches_with_stops_gives_one_result(spark, awkward_dir,
     # Known ids are skipped, or these altered responses would replace rows.
     history.merge(responses.withColumn("station_id", responses.station_id + 1))
     assert_same_rows(history.read().toArrow(), run_sql(awkward_dir, ingest_sql.UPSERT_ARCHIVE))
-    rejected = run_sql(awkward_dir, f"SELECT response_id, status FROM ({ingest_sql.ARCHIVE_SCAN}) WHERE status != 'ok'")
+    rejected = run_sql(
+        awkward_dir, f"SELECT response_id, status FROM ({ingest_sql.ARCHIVE_SCAN}) WHERE status != 'ok'"
+    )
     assert_same_rows(history.quarantine().select("response_id", "status").toArrow(), rejected)
 
 
@@ -84,12 +88,15 @@ def cluster_session(settings):
     """A made-up stand-in for a session on a cluster."""
     chosen = {}
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: chosen.get("dir"), setCheckpointDir=lambda path: chosen.update(dir=path)
+        master="yarn", getCheckpointDir=lambda: chosen.get(
+            "dir"
+        ), setCheckpointDir=lambda path: chosen.update(dir=path)
     )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert workspace.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert workspace.shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster_session({}))

@@ -53,11 +53,19 @@ class Inbox:
 
 def feed_awkward_rows(inbox, stream, stop_at):
     """Deliver shuffled rows in shrinking batches. The first two are stopped once, half done."""
-    rows = {name: Random(1).sample(some, len(some)) for name, some in awkward_rows().items() if name in inbox.folders}
+    rows = {
+        name: Random(1).sample(some, len(some))
+        for name, some in awkward_rows().items()
+        if name in inbox.folders
+    }
     for batch, (start, end) in enumerate([(0, 70), (70, 99), (99, 100)]):
-        inbox.deliver(**{name: some[len(some) * start // 100 : len(some) * end // 100] for name, some in rows.items()})
+        inbox.deliver(
+            **{name: some[len(some) * start // 100 : len(some) * end // 100] for name, some in rows.items()}
+        )
         if batch < 2:
-            with stopping_before(f"{stop_at}/commits"), pytest.raises(StreamingQueryException, match="Stopped"):
+            with stopping_before(f"{stop_at}/commits"), pytest.raises(
+                StreamingQueryException, match="Stopped"
+            ):
                 stream.catch_up(inbox.arrivals())
         stream.catch_up(inbox.arrivals())
     return stream.catch_up(inbox.arrivals()).toArrow()
@@ -76,14 +84,17 @@ def feed_awkward_rows(inbox, stream, stop_at):
     ],
 )
 def test_stream_reaches_the_batch_result(spark, awkward_dir, tmp_path, kind, tables, stop_at, statement):
-    static = [Catalog(spark, awkward_dir).table("stations")] if kind in (DailyStream, ErrorMonitorStream) else []
+    stations = Catalog(spark, awkward_dir).table("stations")
+    static = [stations] if kind in (DailyStream, ErrorMonitorStream) else []
     stream = kind(spark, str(tmp_path / "state"), *static)
     result = feed_awkward_rows(Inbox(spark, tmp_path, *tables), stream, stop_at)
     assert_same_rows(result, run_sql(awkward_dir, getattr(streams_sql, statement)))
 
 
 def test_signals_are_logged_once_and_only_move_forward(spark, awkward_dir, tmp_path):
-    stream = EdgeSignalStream(spark, str(tmp_path / "state"), fair_values(MarketCatalog(spark, awkward_dir).priced()))
+    stream = EdgeSignalStream(
+        spark, str(tmp_path / "state"), fair_values(MarketCatalog(spark, awkward_dir).priced())
+    )
     result = feed_awkward_rows(Inbox(spark, tmp_path, "market_quotes"), stream, "signals")
     assert_same_rows(result, run_sql(awkward_dir, streams_sql.STREAM_EDGE_SIGNALS))
     log = stream.log.read().toArrow().to_pandas().sort_values("issued_at")
@@ -111,7 +122,13 @@ def test_live_forecasts_equal_batch_scoring_and_can_be_withdrawn(spark, awkward_
 def test_a_revision_lowers_a_high_and_can_remove_the_day(spark, tmp_path):
     stream, inbox = DailyStream(spark, str(tmp_path / "state"), None), Inbox(spark, tmp_path, "observations")
     noon = utc("2024-06-01 18:00")
-    for days_late, temperature, highs in [(1, 90.0, [90]), (3, 70.0, [70]), (2, 99.0, [70]), (5, None, []), (4, 60.0, [])]:
+    for days_late, temperature, highs in [
+        (1, 90.0, [90]),
+        (3, 70.0, [70]),
+        (2, 99.0, [70]),
+        (5, None, []),
+        (4, 60.0, []),
+    ]:
         inbox.deliver(observations=[observation(1, noon, temperature, loaded_at=noon + timedelta(days_late))])
         assert [row.tmax_f for row in stream.catch_up(inbox.arrivals()).collect()] == highs
 
