@@ -151,7 +151,8 @@ ERROR_TAIL_CHECK = using(
     f"""SELECT provider, measure, count(*) AS n_errors, bias, sigma, avg(pow(z, 3)) AS skewness,
                avg(pow(z, 4)) - 3 AS excess_kurtosis,
                {each("avg((abs(z) > {})::INT) AS share_beyond_{}", (2, 3))},
-               {each("list(error ORDER BY error)[({} * count(*) + 99) // 100] AS p{}", ("01", 10, 50, 90, 99))}
+               {each("list(error ORDER BY error)[({} * count(*) + 99) // 100] AS p{}",
+                     ("01", 10, 50, 90, 99))}
         FROM standardized GROUP BY ALL""",
     standardized=f"""
         SELECT *, avg(error) OVER whole AS bias, stddev_pop(error) OVER whole AS sigma,

@@ -181,7 +181,8 @@ def test_station_models_score_the_right_rows_and_improve_on_the_raw_forecast(spa
             WHERE tmax_f + tmin_f + tavg_f + y_tmax IS NOT NULL""",
         sized="""
             SELECT *, (SELECT count(*) FROM examples AS past
-                       WHERE past.station_id = here.station_id AND past.target_day <= here.refit_day - 2) AS train_rows
+                       WHERE past.station_id = here.station_id
+                             AND past.target_day <= here.refit_day - 2) AS train_rows
             FROM examples AS here""",
     )
     found = models.walk_forward_station_models(spark, data_dir).toArrow()
