@@ -51,10 +51,11 @@ def temperature_windows(readings: DataFrame, minutes: int = BAND_WINDOW_MINUTES)
 def band_grid(windows: DataFrame, each_side: int = 2, width: int = 2) -> DataFrame:
     """Price adjoining bands of ``width`` whole degrees around ``mu``. The outer two are open."""
     band = F.col("band")
-    low = F.floor(F.col("mu") + ROUNDING_SLACK) + width * band
+    # Added up as doubles, the bounds of an absurd reading saturate instead of failing the job.
+    low = F.floor(F.col("mu") + ROUNDING_SLACK).cast("double") + width * band
     bounds = {
-        "low_f": F.when(band > -each_side, low),
-        "high_f": F.when(band < each_side, low + (width - 1)),
+        "low_f": F.when(band > -each_side, F.floor(low)),
+        "high_f": F.when(band < each_side, F.floor(low + (width - 1))),
     }
     probability = whole_degree_probability(*map(F.col, ("low_f", "high_f", "mu", "sigma")))
     return (

@@ -133,6 +133,13 @@ def test_a_revision_lowers_a_high_and_can_remove_the_day(spark, tmp_path):
         assert [row.tmax_f for row in stream.catch_up(inbox.arrivals()).collect()] == highs
 
 
+def test_an_absurd_temperature_does_not_fail_the_bands(spark, tmp_path):
+    stream = TemperatureBandStream(spark, str(tmp_path / "state"))
+    inbox = Inbox(spark, tmp_path, "observations")
+    inbox.deliver(observations=[observation(1, utc(f"2024-06-01 00:0{minute}"), 1e30) for minute in (1, 2)])
+    assert len(stream.catch_up(inbox.arrivals()).collect()) == 3 * 5
+
+
 def test_one_late_reading_corrects_rows_that_lie_months_away(spark, tmp_path):
     stream, inbox = RowFeatureStream(spark, str(tmp_path / "state")), Inbox(spark, tmp_path, "observations")
     times = [utc("2020-01-01") + timedelta(days=9 * step) for step in range(150)]
