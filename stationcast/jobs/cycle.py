@@ -139,7 +139,10 @@ def _market_features(tables: dict[str, DataFrame], daily: DataFrame, forecasts:
 def _signals(
     features: DataFrame, model: BoostedModel, holidays: DataFrame, settings: CycleSettings
 ) -> DataFrame:
-    """Score each hub's newest trading day. ``paused`` names the reason for holding no position."""
+    """Score each hub's newest trading day. ``paused`` names the reason for holding no position.
+
+    That includes the eve of a holiday, when a position could not be closed the next day.
+    """
     newest_day = features.agg(F.max("trade_day")).scalar()
     eves = holidays.selectExpr("date_sub(holiday_date, 1) AS trade_day", "true AS holiday_eve").distinct()
     paused = (

@@ -50,15 +50,15 @@ def ingest_archive(
     return stored
 
 
-def ingest_csv_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Type the lines of CSV exports. Files with a bad time go to quarantine, with that value."""
-    bad_files = exports.write_parquet(csv_files.files_with_bad_times(lines), quarantine_path)
+def ingest_csv_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Type the lines of CSV exports. Files with a bad time go to ``quarantine`` under ``output``."""
+    bad_files = exports.write_parquet(csv_files.files_with_bad_times(lines), f"{output}/quarantine")
     return csv_files.typed_rows(lines.join(bad_files.select("file_id"), "file_id", "left_anti"))
 
 
 def ingest_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Read a folder of CSV exports into ``parquet`` and ``quarantine`` under ``output``."""
-    rows = ingest_csv_lines(csv_files.lines_of_folder(spark, folder), f"{output}/quarantine")
+    rows = ingest_csv_lines(csv_files.lines_of_folder(spark, folder), output)
     return exports.write_parquet(rows, f"{output}/parquet")
 
 

@@ -47,13 +47,11 @@ def predict_by_block(
     """Predict each block of trading days but the first from the returns known before it."""
     rows = _labelled(market_features)
     days = splits.chronological_blocks(splits.distinct_days(rows, "trade_day"), blocks, "trade_day")
-    block_of = dict(
-        days.groupBy("block").agg(F.min("trade_day").alias("start")).select("start", "block").collect()
-    )
-    later_blocks = {start: block for start, block in block_of.items() if block > 1}
-    return _walk_forward(rows, list(later_blocks), settings).select(
+    starts = days.where("block > 1").groupBy("block").agg(F.min("trade_day")).collect()
+    block_from = {start: F.lit(block) for block, start in starts}
+    return _walk_forward(rows, list(block_from), settings).select(
         *HUB_DAY_KEY,
-        _by_period({start: F.lit(block) for start, block in later_blocks.items()}).cast("int").alias("block"),
+        _by_period(block_from).cast("int").alias("block"),
         "train_rows",
         "label",
         "prediction",

@@ -76,7 +76,7 @@ def store_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV exports with differing headers, offsets and junk values as one typed table."""
     lines = csv_files.lines_of_texts(read_table(spark, data_dir, "csv_files"))
-    return ingest.ingest_csv_lines(lines, scratch_path(spark, "quarantine"))
+    return ingest.ingest_csv_lines(lines, scratch_path(spark, "scan"))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

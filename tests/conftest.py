@@ -10,7 +10,8 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any reliance on the session zone shows.

@@ -59,6 +59,13 @@ def test_the_loaded_model_scores_like_the_fitted_one_despite_new_codes(spark, aw
     assert_same_rows(loaded.select(["station_id", "ts"]), run_sql(awkward_dir, newest))
 
 
+def test_latest_forecasts_stay_near_the_current_temperature(spark, sample_dir, run):
+    latest = to_pandas(jobs.predict_latest(History.in_folder(spark, sample_dir), run.model_path))
+    mean_label = run.predictions.agg(F.avg("label")).first()[0]
+    current = latest["temperature_2m"]
+    assert mae(latest["prediction"] - current) < mae(mean_label - current) / 2
+
+
 def test_a_feature_list_of_another_length_is_refused(spark, run, tmp_path):
     (tmp_path / "features.txt").write_text("doy\n")
     with pytest.raises(ValueError, match="features, not 1"):

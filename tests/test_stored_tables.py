@@ -84,6 +84,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert stored.count() == 3 and all(str(folder) in file for file in stored.inputFiles())
 
 
+def test_blocks_release_their_own_files_and_no_others(spark):
+    def files():
+        folder = Path(workspace.shared_folder(spark).removeprefix("file:"))
+        return {path for path in folder.rglob("part-*") if path.is_file()}
+
+    kept, before = workspace.materialize(spark.range(3)), files()
+    with workspace.scratch_block(spark), workspace.checkpointed(spark.range(4)) as held:
+        assert workspace.materialize(held).count() == 4
+        made = files() - before
+    assert made and not made & files() and kept.count() == 3
+
+
 def cluster_session(settings):
     """A made-up stand-in for a session on a cluster."""
     chosen = {}

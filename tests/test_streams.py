@@ -45,7 +45,8 @@ class Inbox:
     def deliver(self, **rows):
         for name, some in rows.items():
             folder = self.folders[name]
-            pq.write_table(arrow_table(name, some), folder / f"{len(list(folder.iterdir()))}.parquet")
+            pq.write_table(arrow_table(name, some), folder / ".arriving")
+            (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def arrivals(self):
         return combine(*(arriving_files(self.spark, name, str(path)) for name, path in self.folders.items()))
@@ -133,6 +134,18 @@ def test_a_revision_lowers_a_high_and_can_remove_the_day(spark, tmp_path):
         assert [row.tmax_f for row in stream.catch_up(inbox.arrivals()).collect()] == highs
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    stream, inbox = DailyStream(spark, str(tmp_path / "state"), None), Inbox(spark, tmp_path, "observations")
+    running = stream.start(inbox.arrivals(), every="1 second")
+    try:
+        for station in (1, 2):
+            inbox.deliver(observations=[observation(station, utc("2024-06-01"))])
+            running.processAllAvailable()
+            assert stream.result().count() == station
+    finally:
+        running.stop()
+
+
 def test_an_absurd_temperature_does_not_fail_the_bands(spark, tmp_path):
     stream = TemperatureBandStream(spark, str(tmp_path / "state"))
     inbox = Inbox(spark, tmp_path, "observations")
