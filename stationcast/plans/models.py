@@ -1,9 +1,11 @@
 """Queries that train, score and inspect the weather models.
 
-They use all rows, all features and the standard settings, except that they stop after a few trees
-so as to answer interactively. Each reports its tree count. The jobs default to the full 800.
+They use all rows and features. To answer interactively they take a few large boosting steps, where
+the jobs default to 800 small ones. Each reports its tree count.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.jobs import cycle, next_day, next_reading
@@ -16,11 +18,14 @@ from stationcast.sources.history import History
 from stationcast.sources.workspace import scratch_path
 from stationcast.tasks import side_by_side
 
-SHORT_NEXT_READING = NEXT_READING_SETTINGS.with_trees(5)
-SHORT_WALK_FORWARD = WALK_FORWARD_SETTINGS.with_trees(5)
-SHORT_NEXT_DAY = NEXT_DAY_SETTINGS.with_trees(8)
+SHORT_NEXT_READING = replace(NEXT_READING_SETTINGS, n_estimators=5, learning_rate=0.8)
+SHORT_WALK_FORWARD = replace(WALK_FORWARD_SETTINGS, n_estimators=5, learning_rate=0.8)
+SHORT_NEXT_DAY = replace(NEXT_DAY_SETTINGS, n_estimators=8, learning_rate=0.3)
 SHORT_GRID = {"n_estimators": (2, 4), "max_depth": (3, 4)}
 
+# Station models may have only a few dozen rows, which large steps would overfit.
+SHORT_STATION = NEXT_DAY_SETTINGS.with_trees(8)
+
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-reading model's prediction for every row of its train, val and test days."""
@@ -100,7 +105,7 @@ def rain_wind_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outside forecasts corrected by a model per station and target, refitted every quarter."""
     features = Catalog(spark, data_dir).decision_features()
-    return next_day.backtest_station_models(features, scratch_path(spark, "stations"), SHORT_NEXT_DAY)
+    return next_day.backtest_station_models(features, scratch_path(spark, "stations"), SHORT_STATION)
 
 
 def forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

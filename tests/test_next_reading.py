@@ -37,6 +37,7 @@ def test_the_model_has_skill_and_the_stored_report_says_so(sample_dir, run):
         label = rows[name]["label"]
         errors = rows[name]["prediction"] - label
         assert mae(errors) < mae(label - rows["train"]["label"].mean()) / 4
+        assert mae(errors) < mae(rows[name]["persistence"] - label)
         assert report[name] == pytest.approx(
             {
                 "MAE": mae(errors),
