@@ -2,7 +2,7 @@
 
 Maximum likelihood needs hundreds of sweeps, too many to make over all errors. Spark first condenses
 them into the count, mean and variance of bins a thousandth of their spread wide. Two points per bin
-keep those moments, so the fit on them agrees with the fit on all errors to about nine digits. The
+keep those moments, so the fit on them agrees with the fit on all errors to at least seven digits. The
 reported density is then averaged over the errors themselves.
 """
 
