@@ -23,9 +23,8 @@ _STATION_FOLDER_PATTERN = r"/station_id=(-?\d+)/"
 def lines_of_texts(files: DataFrame) -> DataFrame:
     """The data lines of a table that holds each file's ``file_text``."""
     lines = F.array_remove(F.split("file_text", r"\r?\n"), "")
-    return (
-        spread_over_cores(files)
-        .select("file_id", "station_id", lines.alias("lines"))
+    return spread_over_cores(
+        files.select("file_id", "station_id", lines.alias("lines"))
         .withColumn("layout", _layout(F.get("lines", 0)))
         .select("file_id", "station_id", "layout", F.posexplode("lines").alias("line_no", "line"))
         .where("line_no > 0")
