@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FEWEST_SALTS, _MOST_SALTS = 8, 256
+_HOT_KEYS = 1024
+_ROWS_PER_SALT = 128
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -20,23 +21,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
-    A lookup that fits is broadcast. A larger one is copied to several salts, and the rows of a key
-    are dealt to those by the column ``spread_by``. No neighbouring step can share the salted
-    shuffle, which leaves adaptive execution free to split a partition that is still too large.
+    A lookup that fits is broadcast. Otherwise the rows of the most frequent keys are dealt to salts
+    by the column ``spread_by``, and only those keys' lookup rows are copied: at most once per 128
+    rows. The keys are counted in a pass of their own unless ``key_counts`` has them beside ``count``.
     ``how`` is an inner join or one of the left joins.
     """
+    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    # As many copies as fit into the size of the rows at most double the shuffle.
-    affordable = estimated_bytes(rows) // max(estimated_bytes(lookup), 1)
-    salts = min(max(affordable, _FEWEST_SALTS), _MOST_SALTS)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = F.broadcast(_hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A bounded table of keys and their ``_salts``. Any key beyond it has under 0.1% of the rows."""
+    most_salts = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.floor(F.col("count") / _ROWS_PER_SALT), F.lit(most_salts)).cast("int")
+    return (
+        counts.where(F.col("count") >= 2 * _ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
+        .limit(_HOT_KEYS)
+        .select(*keys, salts.alias("_salts"))
+    )
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,6 +34,12 @@ def describe(spark: SparkSession, path: str) -> dict:
     return {"path": path, "n_files": summary.getFileCount(), "n_bytes": summary.getLength()}
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and folder that Spark would assume for it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rstrip("/").rpartition("/")[2]

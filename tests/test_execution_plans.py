@@ -78,5 +78,5 @@ def test_a_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, set_optio
     assert "Broadcast" in final_plan(attach(rows, lookup, ["key"], "id"))
     set_option("spark.sql.autoBroadcastJoinThreshold", "1000")
     salted = attach(rows, lookup, ["key"], "id")
-    assert "Broadcast" not in final_plan(salted)
+    assert re.search(r"(SortMerge|ShuffledHash)Join \[key#\w+, _salt", final_plan(salted))
     assert salted.count() == 50_000 and largest_share(salted) < 0.4
