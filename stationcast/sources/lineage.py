@@ -1,14 +1,22 @@
 """Digests that say which data a result was made from."""
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.joins import attach
-from stationcast.sources import filesystem
+from stationcast.sources import filesystem, task_files
 from stationcast.sources.tables import small_table
 from stationcast.sources.workspace import materialize
+from stationcast.tasks import ship_with_tasks, task_count
+
+ship_with_tasks(__name__)
 
-_MOST_BYTES_IN_ONE_ROW = 64 * 2**20
+_READ_BYTES = 2**22
+_LISTING = "file_id string, n_bytes bigint"
 
 
 def fingerprint_texts(files: DataFrame) -> DataFrame:
@@ -22,27 +30,17 @@ def fingerprint_texts(files: DataFrame) -> DataFrame:
 def fingerprint_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Size, MD5 digest and copies of each file below a folder. A file's id is its path.
 
-    Spark refuses files over 2 GB here. :func:`content_digest` has no such limit.
+    Tasks list the folders and stream the files, so there may be any number of any size. Names that
+    start with a dot or an underscore are skipped, as Spark's readers skip them.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    hashed = files.selectExpr("input_file_name() AS file_id", "length", "md5(content) AS digest")
-    # The scan skips empty files, so the rows start from the listing that it has already made.
-    listed = small_table(spark, zip(files.inputFiles()), "file_id string")
-    digests = listed.join(hashed, "file_id", "left").selectExpr(
-        "file_id",
-        "url_decode(replace(substring_index(file_id, '/', -1), '+', '%2B')) AS file_name",
-        "coalesce(length, 0) AS n_bytes",
-        "coalesce(digest, md5('')) AS data_md5",
-    )
-    return _with_copies(digests)
+    return _with_copies(_file_digests(spark, folder))
 
 
-def file_md5(spark: SparkSession, path: str) -> str | None:
-    """The MD5 digest of a path that is one file of moderate size. Others have none."""
-    if not filesystem.is_file(spark, path):
-        return None
-    file = spark.read.format("binaryFile").load(path).where(F.col("length") <= _MOST_BYTES_IN_ONE_ROW)
-    return file.agg(F.max(F.md5("content"))).first()[0]
+def path_md5(spark: SparkSession, path: str) -> str:
+    """The MD5 digests of all files at or below a path, added up modulo 2^128: for one file, its own."""
+    quarters = [F.conv(F.substring("data_md5", start, 8), 16, 10).cast("long") for start in (25, 17, 9, 1)]
+    sums = _file_digests(spark, path).agg(*map(F.sum, quarters)).first()
+    return f"{sum((part or 0) << 32 * place for place, part in enumerate(sums)) % 2**128:032x}"
 
 
 def content_digest(rows: DataFrame) -> str:
@@ -53,6 +51,36 @@ def content_digest(rows: DataFrame) -> str:
     return rows.agg(F.md5(F.concat_ws(":", F.count("*"), total))).first()[0]
 
 
+def _file_digests(spark: SparkSession, path: str) -> DataFrame:
+    size = filesystem.describe(spark, path)["n_bytes"] if filesystem.is_file(spark, path) else None
+    found = level = small_table(spark, [(filesystem.qualified(spark, path), size)], _LISTING)
+    while not (folders := level.where("n_bytes IS NULL")).isEmpty():
+        level = materialize(folders.repartition(task_count(spark), "file_id").mapInArrow(_list_folders, _LISTING))
+        found = found.unionByName(level)
+    files = found.where("n_bytes IS NOT NULL").repartition(task_count(spark), "file_id")
+    digest = F.arrow_udf(_stream_md5, "string")("file_id")
+    return files.select(
+        "file_id", F.substring_index("file_id", "/", -1).alias("file_name"), "n_bytes", digest.alias("data_md5")
+    )
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["file_id"].to_pylist()):
+        sizes = {f"{folder}/{name}": size for name, size in task_files.entries(folder) if name[0] not in "._"}
+        yield pa.record_batch(
+            {"file_id": pa.array(sizes.keys(), pa.string()), "n_bytes": pa.array(sizes.values(), pa.int64())}
+        )
+
+
+def _stream_md5(paths: pa.Array) -> pa.Array:
+    digests = [hashlib.md5(usedforsecurity=False) for _ in paths]
+    for path, digest in zip(paths.to_pylist(), digests):
+        with task_files.open_ranges(path) as file:
+            while data := file.read(_READ_BYTES):
+                digest.update(data)
+    return pa.array([digest.hexdigest() for digest in digests], pa.string())
+
+
 def _with_copies(digests: DataFrame) -> DataFrame:
     digests = materialize(digests)
     repeated = (
