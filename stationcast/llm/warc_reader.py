@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.llm import task_files
 from stationcast.llm.documents import chunked
 from stationcast.llm.zip_directory import DEFLATED, STORED, data_position, read_directory
 from stationcast.operators.joins import attach
+from stationcast.sources import task_files
 from stationcast.sources.workspace import materialize
 from stationcast.tasks import task_count
 
