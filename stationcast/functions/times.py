@@ -60,6 +60,11 @@ def to_local_time(instant: Column | str, zone: Column) -> Column:
     return _wall_clock(F.unix_seconds(F.from_utc_timestamp(instant, zone)))
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which clocks in UTC show a timestamp without a zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _wall_clock(F.lit(0)), wall_clock))
+
+
 def local_time_text(instant: Column | str, zone: Column) -> Column:
     """An instant as local text with its offset, such as ``2024-01-01 00:00:00-06:00``."""
     offset = (seconds_between(instant, F.from_utc_timestamp(instant, zone)) / 60).cast("int")
@@ -94,6 +99,12 @@ def decision_time(target_day: Column | str, days_before: int = 1) -> Column:
     return F.timestamp_seconds(date_start + DECISION_HOUR * SECONDS_PER_HOUR)
 
 
+def first_decision_day(instant: Column | str) -> Column:
+    """The first date at whose decision time something that arrived at this instant is known."""
+    day = utc_day(instant)
+    return F.date_add(day, (F.unix_micros(instant) > F.unix_micros(decision_time(day, 0))).cast("int"))
+
+
 def _wall_clock(epoch_seconds: Column) -> Column:
     return F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 

@@ -39,8 +39,12 @@ def mark_complete(rows: DataFrame) -> DataFrame:
 
 
 def latest_versions(observations: DataFrame) -> DataFrame:
-    """The last loaded version of each reading, once. A revision replaces the whole row."""
-    return latest(observations, ["ts", "station_id"], ["loaded_at"])
+    """The last loaded version of each reading, once. A revision replaces the whole row.
+
+    Without ``loaded_at``, a complete version wins, and then the one with the greatest values.
+    """
+    order = present(observations, ["loaded_at"]) or present(observations, ["complete", *VARIABLES, "ts"])
+    return latest(observations, ["ts", "station_id"], order)
 
 
 def clean_readings(observations: DataFrame) -> DataFrame:
@@ -48,15 +52,15 @@ def clean_readings(observations: DataFrame) -> DataFrame:
     return latest_versions(mark_complete(observations)).where("complete").drop("complete")
 
 
-def with_zone(rows: DataFrame, stations: DataFrame | None) -> DataFrame:
-    """Add each station's time zone as ``tz``, with the default zone for unlisted stations."""
+def with_zone(rows: DataFrame, stations: DataFrame | None, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Add each station's time zone as ``tz``, which is ``zone`` for unlisted stations."""
     if stations is None:
-        return rows.withColumn("tz", F.lit(DEFAULT_ZONE))
+        return rows.withColumn("tz", F.lit(zone))
     zoned = attach(rows, stations.select("station_id", "tz"), ["station_id"], "ts", "left")
-    return zoned.fillna({"tz": DEFAULT_ZONE})
+    return zoned.fillna({"tz": zone})
 
 
-def with_local_day(rows: DataFrame, stations: DataFrame | None) -> DataFrame:
+def with_local_day(rows: DataFrame, stations: DataFrame | None, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add ``local_day``, the date of ``ts`` on the station's own clock."""
-    zoned = with_zone(rows, stations)
+    zoned = with_zone(rows, stations, zone)
     return zoned.withColumn("local_day", local_day("ts", F.col("tz"))).drop("tz")

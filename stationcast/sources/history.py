@@ -4,28 +4,33 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.numbers import coerce_numeric, narrow_code
-from stationcast.functions.times import parse_timestamp
+from stationcast.functions.times import parse_timestamp, utc_instant
 from stationcast.operators.cleaning import clean_readings, present, with_local_day
 from stationcast.operators.daily import summarize_days
-from stationcast.operators.joins import prefilter
+from stationcast.operators.joins import attach, prefilter
 from stationcast.sources.formats import detect_format
-from stationcast.sources.tables import SCHEMAS, read_stations, table_path
-from stationcast.variables import MEASURES, TIME_COLUMN_NAMES, VARIABLES
+from stationcast.sources.tables import read_stations, table_path
+from stationcast.sources.workspace import materialize
+from stationcast.variables import DEFAULT_ZONE, TIME_COLUMN_NAMES, VARIABLES
 
 # The station of a history that has only one and does not name it.
 UNNAMED_STATION = 0
 
+_OPTIONAL_COLUMNS = ("station_id", *VARIABLES, "loaded_at")
+
 
 @dataclass(frozen=True)
 class History:
     """Where the readings lie, and the station list that gives their time zones.
 
-    ``path`` is a file or a folder. Parquet has the declared ``observations`` schema, and CSV is
-    brought to it by :func:`conform_text`. Both may omit ``station_id`` and ``loaded_at``.
+    ``path`` is a file or a folder, of Parquet or CSV. Each file's columns are matched by name and
+    brought to the types of ``observations``. The time is ``time_column``, else ``ts``, ``date``,
+    ``time`` or the first column. All else is optional: a variable that no file has stays absent and
+    drops no reading. Stations that the list lacks, or all if there is no list, are in ``zone``.
 
     Readings before ``since`` are skipped at the scan. Scoring needs only a station's last 30 readings
     or 8 days, so a recent bound spares it nearly all of a long history.
@@ -36,6 +41,7 @@ class History:
     stations_path: str | None = None
     time_column: str | None = None
     since: datetime | None = None
+    zone: str = DEFAULT_ZONE
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "History":
@@ -47,15 +53,24 @@ class History:
         return read_stations(self.spark, self.stations_path)
 
     def observations(self) -> DataFrame:
-        """Every delivered version of every reading. A reading without a time fails the job."""
+        """Every delivered version of every reading. Junk is null, and a bad time fails the job."""
+        time_names = [self.time_column] if self.time_column else ["ts", *TIME_COLUMN_NAMES]
         if detect_format(self.spark, self.path) == "csv":
-            text = self.spark.read.csv(self.path, header=True, enforceSchema=False)
-            return self._recent(conform_text(text, self.time_column))
-        return self._recent(self.spark.read.schema(SCHEMAS["observations"]).parquet(self.path)).selectExpr(
-            f"coalesce(station_id, {UNNAMED_STATION}) AS station_id",
-            "coalesce(ts, raise_error('The history has a reading without ts')) AS ts",
-            *VARIABLES,
-            "loaded_at",
+            stored = _csv_columns(self.spark, self.path, time_names, else_first=not self.time_column)
+        else:
+            stored = self.spark.read.parquet(self.path, mergeSchema=True)
+        times = present(stored, time_names) or [self.time_column or stored.columns[0]]
+        ts = F.coalesce(*(_instant(stored, name) for name in times))
+        if self.since is not None:
+            stored = stored.where(ts >= self.since)
+            if "year" in stored.columns:
+                stored = stored.where(F.col("year") >= self.since.astimezone(UTC).year)
+        station = F.col("station_id") if "station_id" in stored.columns else F.lit(None)
+        return stored.select(
+            F.coalesce(station.cast("long"), F.lit(UNNAMED_STATION)).alias("station_id"),
+            F.coalesce(ts, F.raise_error("The history has a reading without a time")).alias("ts"),
+            *(_variable(stored, name) for name in present(stored)),
+            *(_instant(stored, name).alias(name) for name in present(stored, ["loaded_at"])),
         )
 
     def readings(self, needed_by: DataFrame | None = None) -> DataFrame:
@@ -63,40 +78,60 @@ class History:
         observations = self.observations()
         if needed_by is not None:
             observations = prefilter(observations, needed_by, ["station_id"])
-        return with_local_day(clean_readings(observations), self.stations())
+        return with_local_day(clean_readings(observations), self.stations(), self.zone)
 
     def days(self, needed_by: DataFrame | None = None) -> DataFrame:
         """The summary of each local day that has readings."""
         return summarize_days(self.readings(needed_by))
 
-    def _recent(self, rows: DataFrame) -> DataFrame:
-        if self.since is None:
-            return rows
-        if "year" in rows.columns:
-            rows = rows.where(F.col("year") >= self.since.astimezone(UTC).year)
-        return rows.where(F.col("ts") >= self.since)
-
-
-def resolve_time_column(columns: Sequence[str]) -> str:
-    """The column named date, else the one named time, else the first."""
-    return next((name for name in TIME_COLUMN_NAMES if name in columns), columns[0])
 
-
-def conform_text(text: DataFrame, time_column: str | None = None) -> DataFrame:
-    """Give a table of text columns the types of ``observations``; no type is ever inferred.
-
-    Junk numbers become null, an unreadable time fails the job, and absent variables stay absent.
-    """
-    columns = {name: F.trim(text[f"`{name}`"]) for name in text.columns}
-    time = columns[time_column or resolve_time_column(text.columns)]
-    loaded_at = parse_timestamp(columns["loaded_at"]) if "loaded_at" in columns else F.lit(None)
-    return text.select(
-        columns.get("station_id", F.lit(UNNAMED_STATION)).cast("long").alias("station_id"),
-        parse_timestamp(time).alias("ts"),
-        *(coerce_numeric(columns[name]).alias(name) for name in present(text, MEASURES)),
-        *(
-            narrow_code(coerce_numeric(columns[name])).alias(name)
-            for name in present(text, ["weather_code"])
-        ),
-        loaded_at.cast("timestamp").alias("loaded_at"),
-    )
+def _csv_columns(spark: SparkSession, path: str, time_names: Sequence[str], else_first: bool) -> DataFrame:
+    """The text of the time and of the optional columns that any file has, each found by its own header."""
+    lines = spark.read.text(path).withColumn("file", F.col("_metadata.file_path")).where("trim(value) != ''")
+    first_splits = lines.where("_metadata.file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
+    headers = materialize(first_splits.groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+    def with_fields(rows: DataFrame, line: str) -> DataFrame:
+        record = F.from_csv(line, ", ".join(f"_{place} string" for place in range(width)), {"escape": '"'})
+        # Filters cannot move below a generator, where each would parse the line again.
+        parsed = rows.select("*", F.inline(F.array(record)))
+        return parsed.withColumn("fields", F.array(*(F.trim(f"_{place}") for place in range(width))))
+
+    def place(name: str) -> Column:
+        return F.nullif(F.array_position("fields", name), F.lit(0)).cast("int")
+
+    places = {name: place(name) for name in _OPTIONAL_COLUMNS}
+    places[time_names[0]] = F.coalesce(*map(place, time_names), F.lit(1 if else_first else None))
+    layouts = with_fields(headers, "header").select("file", "header", F.array(*places.values()).alias("places"))
+    counts = layouts.agg(*(F.count(F.col("places")[at]) for at in range(len(places)))).first()
+    columns = {
+        name: F.try_element_at("fields", F.col("places")[at])
+        for at, name in enumerate(places)
+        if counts[at] or name == time_names[0]
+    }
+    data = attach(lines, layouts, ["file"], "value").where("value != header")
+    from_folders = [name for name in present(lines, ["station_id", "year"]) if name not in columns]
+    return with_fields(data, "value").select(*from_folders, *(text.alias(name) for name, text in columns.items()))
+
+
+def _instant(stored: DataFrame, name: str) -> Column:
+    value = stored[f"`{name}`"]
+    match dict(stored.dtypes)[name]:
+        case "timestamp":
+            return value
+        case "timestamp_ntz" | "date":
+            return utc_instant(value.cast("timestamp_ntz"))
+        case "bigint" if name not in _OPTIONAL_COLUMNS:
+            # This is how Spark presents the nanosecond timestamps that pandas writes.
+            return F.timestamp_micros(F.call_function("div", value, F.lit(1000)))
+    return F.when(value.isNotNull(), parse_timestamp(F.trim(value.cast("string"))))
+
+
+def _variable(stored: DataFrame, name: str) -> Column:
+    kind, value = dict(stored.dtypes)[name], F.col(name)
+    if kind == ("smallint" if name == "weather_code" else "double"):
+        # Even an idle alias can keep two branches of a plan from sharing one scan.
+        return value
+    number = coerce_numeric(F.trim(value)) if kind == "string" else value.cast("double")
+    return (narrow_code(number) if name == "weather_code" else number).alias(name)
