@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.times import utc_day
 from stationcast.operators.cleaning import clean_readings
 from stationcast.sources import archive
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.keyed_table import DEFAULT_PERIOD, KeyedTable
 from stationcast.sources.tables import VARIABLE_COLUMNS
 from stationcast.sources.workspace import materialize
 from stationcast.variables import READING_KEY
@@ -23,8 +23,8 @@ class MergedHistory:
     ledger, so after a stop in between, the next run sees the same responses and finds nothing newer.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.readings = KeyedTable(spark, f"{folder}/readings", _SCHEMA, READING_KEY, day="utc_day")
+    def __init__(self, spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD) -> None:
+        self.readings = KeyedTable(spark, f"{folder}/readings", _SCHEMA, READING_KEY, (), "utc_day", period)
         self.ledger = KeyedTable(spark, f"{folder}/ledger", archive.VERDICT_SCHEMA, ["response_id"])
 
     def start_from(self, observations: DataFrame) -> None:
@@ -41,7 +41,7 @@ class MergedHistory:
     def merge(self, responses: DataFrame) -> None:
         """Merge the responses that the ledger lacks. A row yields to one that landed no earlier."""
         fresh = responses.join(self.ledger.read().select("response_id"), "response_id", "left_anti")
-        parsed = archive.parse_responses(fresh)
+        parsed = archive.parse_once(fresh)
         incoming = materialize(
             archive.archive_readings(parsed)
             .withColumnRenamed("landed_at", "version_at")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.sources import filesystem
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.keyed_table import DEFAULT_PERIOD, KeyedTable
 from stationcast.sources.tables import SCHEMAS
 from stationcast.sources.workspace import scratch_block
 
+PERIOD_SETTING = "spark.stationcast.partitionPeriod"
+
 
 def arriving_files(
     spark: SparkSession, table: str, path: str, files_per_batch: int = 10_000
@@ -34,7 +36,10 @@ def combine(*streams: DataFrame) -> DataFrame:
 
 
 class StoredStream(ABC):
-    """A stream whose checkpoint, inputs and results all lie in one ``folder``."""
+    """A stream whose checkpoint, inputs and results all lie in one ``folder``.
+
+    Its tables are partitioned by the period that the session's ``PERIOD_SETTING`` names, or by month.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -67,7 +72,8 @@ class StoredStream(ABC):
         self, name: str, schema: str, keys: Sequence[str], order: Sequence[str] = (), day: str | None = None
     ) -> KeyedTable:
         """A table in this stream's folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, order, day)
+        period = self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, order, day, period)
 
     def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with scratch_block(self.spark):

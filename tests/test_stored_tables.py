@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +8,7 @@ from stationcast.jobs.archive_merge import MergedHistory
 from stationcast.plans import ingest_sql
 from stationcast.plans.catalog import Catalog
 from stationcast.sources import workspace
-from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.keyed_table import MOST_LAYERS, KeyedTable
 from stationcast.sources.tables import small_table
 from tests.support import Stopped, assert_same_rows, run_sql, stopping_before
 
@@ -28,7 +28,7 @@ def test_the_highest_version_wins_whenever_it_was_written(spark, tmp_path):
     assert values(table) == [(1, "new"), (2, "new")]
 
 
-def test_sync_writes_only_differences_and_compaction_keeps_the_rows(spark, tmp_path):
+def test_sync_writes_only_differences(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], day="day")
     table.upsert(
         small_table(spark, [(key, MONDAY, 0, "a") for key in (1, 2, 3)] + [(9, TUESDAY, 0, "a")], SCHEMA)
@@ -38,14 +38,30 @@ def test_sync_writes_only_differences_and_compaction_keeps_the_rows(spark, tmp_p
     expected = [(1, "a"), (2, None), (4, "b"), (9, "a")]
     assert values(table) == expected
 
-    _, changes = written = sorted((tmp_path / "data").iterdir())
+    _, changes = sorted((tmp_path / "data").iterdir())
     assert sorted(row.key for row in spark.read.parquet(str(changes)).collect()) == [2, 3, 4]
-    needless = {str(path) for path in (*written, *(tmp_path / "commits").glob("0*"))}
 
-    assert table.superseded() == []
-    table.compact()
-    assert values(table) == expected and set(table.superseded()) == needless
-    assert not any(path in file for path in needless for file in table.read().inputFiles())
+
+def test_after_fifty_batches_a_day_opens_a_few_files_of_its_month(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], day="day")
+    expected = dict.fromkeys(range(200), "old")
+    table.upsert(small_table(spark, [(key, TUESDAY - timedelta(key), 0, "old") for key in expected], SCHEMA))
+    monday, tuesday = (small_table(spark, [(day,)], "day date") for day in (MONDAY, TUESDAY))
+    table.sync(monday, small_table(spark, [], SCHEMA))
+    del expected[1]
+    untouched = {file for file in table.read().inputFiles() if "2024-01-01" not in file}
+    for batch in range(50):
+        changes = dict.fromkeys([0, 1000 + batch], f"batch {batch}")
+        table.upsert(small_table(spark, [(key, TUESDAY, 0, value) for key, value in changes.items()], SCHEMA))
+        expected |= changes
+    opened = table.read(tuesday).inputFiles()
+    assert 0 < len(opened) <= MOST_LAYERS and all("in_period=2024-01-01" in file for file in opened)
+    assert set(table.read().inputFiles()) == untouched | set(opened)
+    assert values(table) == sorted(expected.items())
+    needless = table.superseded()
+    assert len(needless) > 40 and not any(path in file for path in needless for file in untouched | set(opened))
+    with pytest.raises(ValueError, match="partitioned by month"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], day="day", period="day").read()
 
 
 def test_an_unfinished_write_is_invisible(spark, tmp_path):
@@ -90,8 +106,8 @@ def test_blocks_release_their_own_files_and_no_others(spark):
         return {path for path in folder.rglob("part-*") if path.is_file()}
 
     kept, before = workspace.materialize(spark.range(3)), files()
-    with workspace.scratch_block(spark), workspace.checkpointed(spark.range(4)) as held:
-        assert workspace.materialize(held).count() == 4
+    with workspace.scratch_block(spark):
+        assert workspace.materialize(spark.range(4)).count() == 4
         made = files() - before
     assert made and not made & files() and kept.count() == 3
 
