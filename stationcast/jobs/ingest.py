@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.operators.cleaning import clean_readings
+from stationcast.operators.cleaning import clean_readings, with_zone
+from stationcast.operators.joins import attach
 from stationcast.operators.monitoring import missing_counts
 from stationcast.operators.sequences import preview
 from stationcast.sources import archive, csv_files, exports
 from stationcast.sources.history import History
 from stationcast.sources.reports import records, write_report
 from stationcast.sources.tables import read_stations
+from stationcast.sources.workspace import materialize
 from stationcast.tasks import side_by_side
 from stationcast.variables import READING_KEY, VARIABLES
 
@@ -29,7 +31,7 @@ def ingest_archive(
     reason as ``quarantine``, and ``report.json``. In ``strict`` mode, an array that does not fit
     its time axis fails the job before anything is written.
     """
-    parsed = archive.parse_responses(archive.read_responses(spark, responses_path))
+    parsed = archive.parse_once(archive.read_responses(spark, responses_path))
     if strict:
         archive.check_lengths(parsed, strict=True)
     stations = read_stations(spark, stations_path)
@@ -50,10 +52,16 @@ def ingest_archive(
     return stored
 
 
+def accepted_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Parse the lines of CSV exports. Files with a bad time go to ``quarantine`` under ``output``."""
+    parsed = materialize(csv_files.parsed_lines(lines))
+    bad_files = exports.write_parquet(csv_files.files_with_bad_times(parsed), f"{output}/quarantine")
+    return attach(parsed, bad_files.select("file_id"), ["file_id"], "line_no", "left_anti")
+
+
 def ingest_csv_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Type the lines of CSV exports. Files with a bad time go to ``quarantine`` under ``output``."""
-    bad_files = exports.write_parquet(csv_files.files_with_bad_times(lines), f"{output}/quarantine")
-    return csv_files.typed_rows(lines.join(bad_files.select("file_id"), "file_id", "left_anti"))
+    """``ts`` and the seven variables of all :func:`accepted_lines`."""
+    return accepted_lines(lines, output).drop("layout", "bad_time")
 
 
 def ingest_csv_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -72,6 +80,6 @@ def clean_history(history: History, output: str, by_year: bool = False) -> DataF
 
 def export_history(history: History, output: str, lines_per_file: int = exports.LINES_PER_FILE) -> DataFrame:
     """Write each station's clean readings in time order under ``output/csv``, and read them back."""
-    readings = clean_readings(history.observations())
-    exports.write_station_csv(readings, history.stations(), f"{output}/csv", lines_per_file)
+    readings = with_zone(clean_readings(history.observations()), history.stations(), history.zone)
+    exports.write_station_csv(readings, f"{output}/csv", lines_per_file)
     return exports.read_station_csv(history.spark, f"{output}/csv")

@@ -21,10 +21,11 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class Lookback:
-    """Which earlier values to add: rows back, and sizes of frames that end at the current row."""
+    """Which earlier values to add: rows back, and sizes and statistics of frames that end at the row."""
 
     lags: tuple[int, ...] = (1, 2, 3, 7)
     frames: tuple[int, ...] = (7, 14, 30)
+    statistics: tuple[str, ...] = ("roll", "std")
 
     def __post_init__(self) -> None:
         if min(self.lags, default=1) < 1 or min(self.frames, default=2) < 2:
@@ -38,7 +39,7 @@ class Lookback:
     def names(self, measure: str) -> list[str]:
         """The columns made for a measure, in order."""
         lagged = [f"{measure}_lag{lag}" for lag in self.lags]
-        rolled = [f"{measure}_{kind}{size}" for size in self.frames for kind in ("roll", "std")]
+        rolled = [f"{measure}_{kind}{size}" for size in self.frames for kind in self.statistics]
         return lagged + rolled
 
 
@@ -88,8 +89,8 @@ def _window_columns(measure: str, window: WindowSpec, lookback: Lookback) -> Ite
     for size in lookback.frames:
         frame = window.rowsBetween(1 - size, 0)
         full = F.count(measure).over(frame) == size
-        yield F.when(full, F.avg(measure).over(frame))
-        yield F.when(full, F.stddev_samp(measure).over(frame))
+        for kind in lookback.statistics:
+            yield F.when(full, (F.avg if kind == "roll" else F.stddev_samp)(measure).over(frame))
 
 
 def _add_in_batches(ordered: DataFrame, measures: Sequence[str], lookback: Lookback) -> DataFrame:
@@ -122,6 +123,9 @@ def _array_columns(
         # Measured from the current value, a stuck sensor has a deviation of exactly 0.
         offsets = [shifted(lag) - shifted(0) for lag in range(size)]
         centre = sum(offsets) / size
-        squares = sum(np.square(offset - centre) for offset in offsets)
-        yield from_row(size, shifted(0) + centre)
-        yield from_row(size, np.sqrt(squares / (size - 1)))
+        for kind in lookback.statistics:
+            if kind == "roll":
+                yield from_row(size, shifted(0) + centre)
+            else:
+                squares = sum(np.square(offset - centre) for offset in offsets)
+                yield from_row(size, np.sqrt(squares / (size - 1)))

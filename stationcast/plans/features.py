@@ -11,7 +11,7 @@ from stationcast.operators import cleaning, daily
 from stationcast.operators import row_features as rows
 from stationcast.operators.rolling import STANDARD_LOOKBACK, Lookback
 from stationcast.plans.catalog import Catalog
-from stationcast.sources.workspace import scratch_path
+from stationcast.sources.workspace import materialize, scratch_path
 from stationcast.variables import DEFAULT_TARGET, READING_KEY
 
 LEVELS_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
@@ -47,15 +47,14 @@ def lags_rolls_with_nulls(
 
 def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-reading training table: 68 numeric features, weather-code indicators and the label."""
-    data = Catalog(spark, data_dir)
-    return rows.row_features(data.history().readings(), rows.learn_feature_names(data.readings()))
+    readings = _stored_readings(spark, data_dir)
+    return rows.row_features(readings, rows.learn_feature_names(readings))
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature row of each station's newest reading, ready for scoring."""
-    data = Catalog(spark, data_dir)
-    names = rows.learn_feature_names(data.readings())
-    return rows.latest_features(data.history().readings(), names).drop("label")
+    readings = _stored_readings(spark, data_dir)
+    return rows.latest_features(readings, rows.learn_feature_names(readings)).drop("label")
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +68,8 @@ def align_features(spark: SparkSession, data_dir: str, cutoff: datetime = LEVELS
     readings, path = Catalog(spark, data_dir).readings(), scratch_path(spark, "levels")
     feature_lists.store_code_levels(readings, cutoff, path)
     return feature_lists.encode_new_readings(readings, cutoff, path)
+
+
+def _stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that are cleaned once, for both the list of codes and the features."""
+    return materialize(Catalog(spark, data_dir).history().readings().drop("loaded_at"))

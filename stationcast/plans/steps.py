@@ -16,9 +16,8 @@ _NO_LOOKBACK = Lookback(lags=(), frames=())
 
 
 def resolve_time_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place, from 1, of the column that is read as the time in each CSV export with data."""
-    first_lines = _csv_lines(spark, data_dir).where("line_no = 1")
-    return first_lines.selectExpr("file_id", "layout.time AS time_column")
+    """The place, from 1, and the name of the column that is read as the time in each CSV export."""
+    return csv_files.headers_of_texts(Catalog(spark, data_dir).table("csv_files"))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +76,8 @@ def distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_for_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings taken on holidays, as an instance of selecting rows by a set of local days."""
     data = Catalog(spark, data_dir)
-    holidays = data.table("holidays").selectExpr("holiday_date AS local_day").distinct()
-    readings = data.history().readings()
-    return splits.rows_for_days(readings, holidays).select(*readings.columns)
+    holidays = data.table("holidays").selectExpr("holiday_date AS local_day")
+    return splits.rows_for_days(data.history().readings(), holidays)
 
 
 def time_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +171,4 @@ def _history(spark: SparkSession, data_dir: str, lookback: Lookback) -> DataFram
 
 def _rolling(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     names = [f"{measure}_{kind}{size}" for measure in MEASURES for size in STANDARD_LOOKBACK.frames]
-    return _history(spark, data_dir, Lookback(lags=())).select(*READING_KEY, *names)
+    return _history(spark, data_dir, Lookback(lags=(), statistics=(kind,))).select(*READING_KEY, *names)

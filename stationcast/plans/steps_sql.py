@@ -26,7 +26,14 @@ def _per_measure(template: str, sizes: tuple[int, ...]) -> str:
     return _per_reading(", ".join(template.format(m=measure, n=n) for measure in MEASURES for n in sizes))
 
 
-RESOLVE_TIME_COLUMN = f"SELECT DISTINCT file_id, time_column FROM ({CSV_LINES})"
+RESOLVE_TIME_COLUMN = r"""
+    WITH headers AS (
+        SELECT file_id, split(list_filter(regexp_split_to_array(file_text, '\r?\n'), lambda l: l != '')[1], ',')
+        FROM csv_files)
+    SELECT file_id,
+           coalesce(list_position(names, 'date'), list_position(names, 'time'), sign(len(names))) AS time_column,
+           names[time_column] AS time_name
+    FROM headers AS headers(file_id, names)"""
 PARSE_TIMESTAMP = f"SELECT file_id, line_no, ts FROM ({CSV_LINES})"
 COERCE_NUMERIC = f"SELECT file_id, line_no, {each('{}', MEASURES)} FROM ({CSV_LINES})"
 NARROW_CODE = f"SELECT file_id, line_no, weather_code FROM ({CSV_LINES})"

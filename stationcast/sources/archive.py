@@ -11,6 +11,8 @@ from stationcast.operators.cleaning import drop_incomplete, fill_missing
 from stationcast.operators.sequences import latest
 from stationcast.sources.formats import detect_format
 from stationcast.sources.tables import SCHEMAS, typed_columns
+from stationcast.sources.workspace import materialize
+from stationcast.tasks import task_count
 from stationcast.variables import VARIABLES
 
 PAYLOAD_SCHEMA = f"""
@@ -24,6 +26,7 @@ VERDICT_SCHEMA = """
 # Of two responses that cover the same instant, the later one by these columns holds.
 RESPONSE_ORDER = ("landed_at", "response_id")
 
+_INSTANTS_PER_CHUNK = 2**20
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -68,6 +71,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(responses: DataFrame) -> DataFrame:
+    """Parsed responses, stored for several readers. Only rejected ones keep their payload."""
+    return materialize(parse_responses(responses).withColumn("payload", _evidence()))
+
+
 def catalogue(parsed: DataFrame) -> DataFrame:
     """One row per response, with its verdict, location and time axis."""
     return parsed.select(
@@ -82,8 +90,7 @@ def catalogue(parsed: DataFrame) -> DataFrame:
 
 def verdicts(parsed: DataFrame) -> DataFrame:
     """One row per response with its ``status``. Rejected ones keep their payload for inspection."""
-    evidence = F.expr("if(status = 'ok', NULL, payload) AS payload")
-    judged = parsed.select("response_id", "station_id", "landed_at", "http_status", "status", evidence)
+    judged = parsed.select("response_id", "station_id", "landed_at", "http_status", "status", _evidence())
     return judged.distinct()
 
 
@@ -114,14 +121,19 @@ def check_lengths(parsed: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def time_axis(parsed: DataFrame) -> DataFrame:
-    """One row per instant ``ts`` that a response's axis announces, whatever its arrays hold."""
-    instants = F.explode(F.expr("sequence(start_s, end_s - 1, step_s)")).alias("epoch_s")
+    """One row per instant ``ts`` that a response's axis announces, whatever its arrays hold.
+
+    An axis of any length is cut into chunks first, which are dealt out and unfolded separately.
+    """
+    last_in_chunk = f"least(first + {_INSTANTS_PER_CHUNK}, n_instants) - 1"
     return (
         parsed.where("n_instants > 0")
-        .select("response_id", "station_id", "start_s", "end_s", "step_s")
+        .select("response_id", "station_id", "start_s", "step_s", "n_instants")
         .distinct()
-        .select("response_id", "station_id", instants)
-        .selectExpr("response_id", "station_id", "timestamp_seconds(epoch_s) AS ts")
+        .selectExpr("*", f"explode(sequence(0, n_instants - 1, {_INSTANTS_PER_CHUNK})) AS first")
+        .repartition(task_count(parsed.sparkSession), "response_id", "first")
+        .selectExpr("*", f"explode(sequence(first, {last_in_chunk})) AS position")
+        .selectExpr("response_id", "station_id", "timestamp_seconds(start_s + position * step_s) AS ts")
     )
 
 
@@ -148,6 +160,10 @@ def archive_readings(parsed: DataFrame) -> DataFrame:
     return latest(complete, ["ts", "station_id"], RESPONSE_ORDER)
 
 
+def _evidence() -> Column:
+    return F.expr("if(status = 'ok', NULL, payload) AS payload")
+
+
 def _axis_length() -> Column:
     steps = "if(end_s <= start_s, 0, (end_s - start_s - 1) div step_s + 1)"
     return F.expr(f"if(step_s > 0, {steps}, NULL)")

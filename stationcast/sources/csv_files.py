@@ -31,6 +31,15 @@ def lines_of_texts(files: DataFrame) -> DataFrame:
     )
 
 
+def headers_of_texts(files: DataFrame) -> DataFrame:
+    """The place, from 1, and the name of each file's time column; both null for a file without header."""
+    header = F.nullif(F.regexp_extract("file_text", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1), F.lit(""))
+    place = F.when(F.isnotnull("header"), _layout(F.col("header"))["time"])
+    return files.withColumn("header", header).select(
+        "file_id", place.alias("time_column"), F.element_at(F.split("header", ","), place).alias("time_name")
+    )
+
+
 def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of all files below a folder, however large they are.
 
@@ -50,36 +59,38 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     return attach(data, materialize(headers), ["file_id"], "line_no")
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Each line's trimmed text for ``time`` and for the seven variables; null where it has none."""
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each line's ``ts``, seven variables and ``layout``. Junk is null; so is a time, kept as ``bad_time``."""
     fields = [f"trim(try_element_at(fields, layout.{name})) AS {name}" for name in ("time", *VARIABLES)]
-    return lines.withColumn("fields", F.split("line", ",")).selectExpr(*LINE_COLUMNS, *fields)
+    split = lines.withColumn("fields", F.split("line", ",")).selectExpr(*LINE_COLUMNS, "layout", *fields)
+    return split.withColumn("ts", try_parse_timestamp(F.col("time"))).select(
+        *LINE_COLUMNS,
+        "ts",
+        *(coerce_numeric(F.col(name)).alias(name) for name in MEASURES),
+        narrow_code(coerce_numeric(F.col("weather_code"))).alias("weather_code"),
+        "layout",
+        F.when(F.isnull("ts"), F.col("time")).alias("bad_time"),
+    )
+
 
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """``ts`` and the seven variables of each line. Junk becomes null."""
+    return parsed_lines(lines).drop("layout", "bad_time")
 
-def files_with_bad_times(lines: DataFrame) -> DataFrame:
-    """The files in which a time is absent or unreadable, with the first such line and value."""
+
+def files_with_bad_times(parsed: DataFrame) -> DataFrame:
+    """The files whose parsed lines have an absent or unreadable time, with the first line and value."""
     return (
-        split_fields(lines)
-        .where(try_parse_timestamp(F.col("time")).isNull())
+        parsed.where("ts IS NULL")
         .groupBy("file_id", "station_id")
         .agg(
             F.min("line_no").alias("line_no"),
-            F.min_by("time", "line_no").alias("bad_time"),
+            F.min_by("bad_time", "line_no").alias("bad_time"),
             F.count("*").alias("n_bad_lines"),
         )
     )
 
 
-def typed_rows(lines: DataFrame) -> DataFrame:
-    """``ts`` and the seven variables of each line. Junk becomes null."""
-    return split_fields(lines).select(
-        *LINE_COLUMNS,
-        try_parse_timestamp(F.col("time")).alias("ts"),
-        *(coerce_numeric(F.col(name)).alias(name) for name in MEASURES),
-        narrow_code(coerce_numeric(F.col("weather_code"))).alias("weather_code"),
-    )
-
-
 def _layout(header: Column) -> Column:
     names = F.split(header, ",")
 

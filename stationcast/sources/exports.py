@@ -39,15 +39,13 @@ def write_csv(readings: DataFrame, path: str) -> None:
     lines.write.csv(path, mode="overwrite", header=True)
 
 
-def write_station_csv(
-    readings: DataFrame, stations: DataFrame | None, path: str, lines_per_file: int = LINES_PER_FILE
-) -> None:
-    """Store readings as CSV in one folder per station, in time order by file name and line.
+def write_station_csv(readings: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Store readings that have ``tz`` as CSV in one folder per station, in time order by file name and line.
 
     Tasks take ranges of station and time, so a large station is written as several parts.
     """
     ordered = (
-        with_zone(readings.select(*READING_KEY, *VARIABLES), stations)
+        readings.select(*READING_KEY, *VARIABLES, "tz")
         .repartitionByRange(*READING_KEY)
         .sortWithinPartitions(*READING_KEY)
     )

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from stationcast.jobs import ingest
 from stationcast.plans import ingest_sql
-from stationcast.sources import lineage
-from stationcast.sources.history import History, resolve_time_column
+from stationcast.sources import archive, csv_files, lineage
+from stationcast.sources.history import History
 from stationcast.sources.reports import read_names
-from stationcast.sources.tables import small_table
+from stationcast.sources.tables import SCHEMAS, small_table
 from stationcast.variables import VARIABLES
 from tests.awkward_tables import CSV_TEXTS, payload
 from tests.support import assert_same_rows, observation, run_sql, utc, write_tables
@@ -121,11 +121,32 @@ def test_a_large_station_is_exported_in_ordered_parts(spark, tmp_path, set_optio
     assert list(pd.to_datetime(lines["date"], utc=True)) == [row["ts"] for row in rows]
 
 
-@pytest.mark.parametrize(
-    ("columns", "chosen"), [("time date", "date"), ("x time", "time"), ("stamp x", "stamp")]
-)
-def test_choice_of_the_time_column(columns, chosen):
-    assert resolve_time_column(columns.split()) == chosen
+def test_every_export_has_a_time_column_even_without_data(spark):
+    texts = ["time,date", "\r\n\nx,time\r\n1,2", "stamp,x\n", "\n"]
+    found = csv_files.headers_of_texts(small_table(spark, enumerate(texts), "file_id int, file_text string"))
+    assert sorted(found.collect()) == [(0, 2, "date"), (1, 2, "time"), (2, 1, "stamp"), (3, None, None)]
+
+
+def test_an_axis_of_any_length_unfolds(spark):
+    def axis(end_s):
+        text = json.dumps({"start_s": 600, "end_s": end_s, "step_s": 600})
+        response = small_table(spark, [(1, 1, 1, utc("2025-01-01"), 200, text)], SCHEMAS["archive_responses"])
+        return archive.time_axis(archive.parse_responses(response)).selectExpr("unix_seconds(ts) div 600 AS n")
+
+    count = 2_500_000
+    assert axis(600 * count + 1).selectExpr("count(*)", "sum(n)").first() == (count, count * (count + 1) // 2)
+    # An end in milliseconds announces billions of instants, more than an array can hold.
+    assert len(axis(1_750_000_000_000).take(3)) == 3
+
+
+def test_a_large_file_and_a_folder_have_a_digest(spark, tmp_path):
+    contents = {"large": b"0123456789" * 7_000_000, "inner/small": b"x", "_SUCCESS": b"ignored"}
+    (tmp_path / "inner").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    large, small, _ = (hashlib.md5(content).hexdigest() for content in contents.values())
+    assert lineage.path_md5(spark, str(tmp_path / "large")) == large
+    assert int(lineage.path_md5(spark, str(tmp_path)), 16) == (int(large, 16) + int(small, 16)) % 2**128
 
 
 def test_a_single_station_csv_needs_no_station_or_arrival(spark, tmp_path):
