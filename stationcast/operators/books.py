@@ -6,11 +6,12 @@ holds one row per calendar day however much the book trades.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import SEASONS, season_number
 from stationcast.functions.numbers import ceil_share
+from stationcast.operators.joins import attach
 
 PAYOUT_CENTS = 100
 STARTING_EQUITY_CENTS = 10_000_000
@@ -19,14 +20,19 @@ STARTING_EQUITY_CENTS = 10_000_000
 _SETTLEMENT_DAYS_PER_YEAR = 365
 
 
+def plain_side() -> Column:
+    """A fill's ``side`` without surrounding spaces, and in lower case if it is yes or no."""
+    return F.translate(F.trim("side"), "YESNO", "yesno")
+
+
+def is_sound_fill() -> Column:
+    """Whether a fill has a known side, a positive quantity and a possible price."""
+    return plain_side().isin("yes", "no") & (F.col("quantity") > 0) & F.col("price_cents").between(0, PAYOUT_CENTS)
+
+
 def sound_fills(fills: DataFrame) -> DataFrame:
     """The well-formed fills, each once, with ``side`` as plain yes or no."""
-    return (
-        fills.withColumn("side", F.translate(F.trim("side"), "YESNO", "yesno"))
-        .where("side IN ('yes', 'no') AND quantity > 0")
-        .where(F.col("price_cents").between(0, PAYOUT_CENTS))
-        .distinct()
-    )
+    return fills.where(is_sound_fill()).withColumn("side", plain_side()).distinct()
 
 
 def net_positions(fills: DataFrame) -> DataFrame:
@@ -43,9 +49,9 @@ def net_positions(fills: DataFrame) -> DataFrame:
 def settled_pnl(fills: DataFrame, settled: DataFrame) -> DataFrame:
     """Each position's profit after fees; null while its market is open or if it is unlisted."""
     winners = F.expr("CASE outcome WHEN 'yes' THEN yes_quantity WHEN 'no' THEN no_quantity END")
+    outcomes = settled.select("market_id", "target_day", "outcome")
     return (
-        net_positions(fills)
-        .join(settled.select("market_id", "target_day", "outcome"), "market_id", "left")
+        attach(net_positions(fills), outcomes, ["market_id"], "book_id", "left", fills.groupBy("market_id").count())
         .fillna({"outcome": "unlisted"})
         .select(
             *("book_id", "market_id", "target_day", "outcome"),

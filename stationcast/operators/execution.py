@@ -1,12 +1,13 @@
-"""Checks on how books trade: the prices that they get, and how large their positions grow."""
+"""Checks on how books trade: the prices that they get, the signals they follow and their positions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.times import SECONDS_PER_HOUR, period_number
-from stationcast.operators.books import PAYOUT_CENTS, sound_fills
+from stationcast.operators.books import PAYOUT_CENTS, is_sound_fill, plain_side, sound_fills
+from stationcast.operators.joins import attach
 from stationcast.operators.quotes import QUOTE_ORDER, valid_quotes
-from stationcast.operators.sequences import as_of, with_running_totals
+from stationcast.operators.sequences import as_of, in_sections, with_running_totals
+from stationcast.variables import FORECAST_KEY
 
 
 def fill_slippage(fills: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -21,13 +22,51 @@ def fill_slippage(fills: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     probes = sound_fills(fills).withColumn("at", F.col("filled_at"))
     side_mid = f"if(side = 'yes', event.mid, {PAYOUT_CENTS} - event.mid)"
-    return as_of(probes, mids, ["market_id"], SECONDS_PER_HOUR).selectExpr(
+    return as_of(probes, mids, ["market_id"]).selectExpr(
         *("fill_id", "book_id", "market_id", "filled_at", "event.quoted_at"),
         f"{side_mid} AS mid_cents",
         f"price_cents + coalesce(fee_cents, 0) / quantity - {side_mid} AS slippage_cents",
     )
 
 
+def audit_trail(
+    fills: DataFrame, signals: DataFrame, priced: DataFrame, runs: DataFrame, markets: DataFrame
+) -> DataFrame:
+    """Every fill with the signal that stood at its time, the forecasts behind that, and a ``verdict``.
+
+    The verdict is the first that applies of invalid, unlisted, no_signal, no_edge, followed and opposed.
+    """
+    used = attach(priced.select("market_id", *FORECAST_KEY), runs, FORECAST_KEY, "market_id")
+    sources = used.groupBy("market_id").agg(
+        F.sort_array(F.collect_list(F.struct("provider", "tmax_f", "available_at"))).alias("sources")
+    )
+    listed = markets.selectExpr("market_id", "true AS listed").join(sources, "market_id", "left")
+    events = signals.selectExpr("market_id", "slot_end AS at", "struct(slot_end, fair, side) AS event")
+    standing = as_of(fills.distinct().withColumn("at", F.col("filled_at")), events, ["market_id"])
+    verdict = (
+        F.when(~is_sound_fill(), "invalid")
+        .when(F.isnull("listed"), "unlisted")
+        .when(F.isnull("event"), "no_signal")
+        .when(F.col("event.side") == "none", "no_edge")
+        .when(F.col("event.side") == plain_side(), "followed")
+        .otherwise("opposed")
+    )
+    return (
+        attach(standing, listed, ["market_id"], "fill_id", "left", fills.groupBy("market_id").count())
+        .withColumns({"sources": F.when(F.isnotnull("event"), F.col("sources")), "verdict": verdict})
+        .selectExpr(
+            *("fill_id", "book_id", "market_id", "filled_at", "side", "quantity", "price_cents"),
+            "event.slot_end AS signal_at",
+            "event.fair",
+            "event.side AS signal_side",
+            "sources.provider AS providers",
+            "sources.tmax_f AS forecasts",
+            "array_max(sources.available_at) AS newest_run_at",
+            "verdict",
+        )
+    )
+
+
 def position_limits(fills: DataFrame, limit: int = 100) -> DataFrame:
     """Each book's largest net position per market, and when it first exceeded the limit.
 
@@ -36,13 +75,12 @@ def position_limits(fills: DataFrame, limit: int = 100) -> DataFrame:
     keys = ["book_id", "market_id"]
     ordered = sound_fills(fills).select(
         *keys,
-        period_number("filled_at", SECONDS_PER_HOUR).alias("hour"),
         F.struct("filled_at", "fill_id").alias("fill"),
         F.expr("if(side = 'yes', quantity, -quantity) AS change"),
     )
-    size = F.abs("position")
+    sections, size = in_sections(ordered, [*keys, "fill"]), F.abs("position")
     return (
-        with_running_totals(ordered, keys, "hour", "fill", {"position": F.col("change")})
+        with_running_totals(sections, keys, "section", "fill", {"position": F.col("change")})
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_fills"),

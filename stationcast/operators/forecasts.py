@@ -1,16 +1,16 @@
 """Outside forecasts, lined up by what was really available at decision time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.calendar import calendar_fields
 from stationcast.functions.numbers import finite
 from stationcast.functions.statistics import weighted_mean
 from stationcast.functions.temperature import degree_days
-from stationcast.functions.times import SECONDS_PER_DAY, decision_time
+from stationcast.functions.times import add_hours, decision_time
 from stationcast.operators.climate import hub_members, with_prior_normals
 from stationcast.operators.reshape import named
-from stationcast.operators.sequences import latest
+from stationcast.operators.sequences import as_of, latest
 from stationcast.variables import FORECAST_KEY, FORECAST_VALUES, TARGET_KEY
 
 TEMPERATURES = ("tmax", "tmin", "tavg")
@@ -43,24 +43,14 @@ def decision_runs(forecasts: DataFrame, days_before: int = 1) -> DataFrame:
 
 
 def run_to_run_deltas(forecasts: DataFrame) -> DataFrame:
-    """How each run's temperatures differ from the provider's newest run at least a day older.
-
-    A window holds the distinct runs for one station and day, all issued in the few days before it.
-    """
-    day_older = (
-        Window.partitionBy(*FORECAST_KEY)
-        .orderBy(F.unix_micros("issued_at"))
-        .rangeBetween(Window.unboundedPreceding, -SECONDS_PER_DAY * 1_000_000)
-    )
-    run = F.struct("issued_at", *(f"{name}_f" for name in TEMPERATURES))
-    return (
-        final_runs(forecasts)
-        .withColumn("earlier", F.last(run).over(day_older))
-        .selectExpr(
-            *RUN_KEY,
-            "earlier.issued_at AS prev_issued_at",
-            *(f"{name}_f - earlier.{name}_f AS {name}_delta" for name in TEMPERATURES),
-        )
+    """How each run's temperatures differ from the provider's newest run at least a day older."""
+    values = [f"{name}_f" for name in TEMPERATURES]
+    runs = final_runs(forecasts).select(*RUN_KEY, *values)
+    earlier = runs.select(*FORECAST_KEY, F.col("issued_at").alias("at"), F.struct("issued_at", *values).alias("event"))
+    return as_of(runs.withColumn("at", add_hours("issued_at", -24)), earlier, FORECAST_KEY).selectExpr(
+        *RUN_KEY,
+        "event.issued_at AS prev_issued_at",
+        *(f"{name}_f - event.{name}_f AS {name}_delta" for name in TEMPERATURES),
     )
 
 

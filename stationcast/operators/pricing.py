@@ -29,7 +29,7 @@ def normal_probabilities(markets: DataFrame, moments: DataFrame) -> DataFrame:
     """Each market once per provider, with its ``probability`` under that provider's normal curve."""
     curves = moments.where("mu IS NOT NULL").select(*TARGET_KEY, "provider", "mu", "sigma")
     probability = whole_degree_probability(*map(F.col, ("low_f", "high_f", "mu", "sigma")))
-    return markets.join(curves, list(TARGET_KEY)).withColumn("probability", probability)
+    return attach(markets, curves, TARGET_KEY, "market_id").withColumn("probability", probability)
 
 
 def empirical_probabilities(markets: DataFrame, highs: DataFrame, days: int = 365) -> DataFrame:
@@ -50,7 +50,7 @@ def empirical_probabilities(markets: DataFrame, highs: DataFrame, days: int = 36
     )
     inside = F.filter("highs", lambda high: in_range(high, F.col("low_f"), F.col("high_f")))
     return (
-        markets.join(scenarios, list(TARGET_KEY))
+        attach(markets, scenarios, TARGET_KEY, "market_id")
         .select(
             "market_id",
             "provider",

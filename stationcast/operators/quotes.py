@@ -71,7 +71,7 @@ def implied_probabilities(quotes: DataFrame, markets: DataFrame) -> DataFrame:
             F.sum("change").over(in_ladder).alias("total"),
         )
     )
-    return slots.join(ladders, ["ladder_id", "slot_end"]).select(
+    return attach(slots, ladders, ["ladder_id", "slot_end"], "market_id").select(
         *slots.columns,
         (price / 200).alias("implied"),
         "n_priced",
@@ -114,7 +114,8 @@ def slot_signals(
         .where(F.expr("quoted_at < closes_at") & (F.col("slot_end") >= decision_time("target_day")))
     )
     last_quotes = latest(slotted, ["market_id", "slot_end"], QUOTE_ORDER)
-    priced = last_quotes.join(fair.select("market_id", "fair", "sigma"), "market_id")
+    values, counts = fair.select("market_id", "fair", "sigma"), quotes.groupBy("market_id").count()
+    priced = attach(last_quotes, values, ["market_id"], "slot_end", key_counts=counts)
     return with_signal(priced, rule).select("market_id", "slot_end", *SIGNAL_COLUMNS)
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationcast.functions.times import SECONDS_PER_DAY, period_number, utc_day
+from stationcast.sources.workspace import materialize
+
+SECTION_ROWS = 2**14
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1) -> DataFrame:
@@ -60,6 +63,17 @@ def with_neighbours(
     return middles.unionByName(ends).drop("_slice", "_settled", "_near_end")
 
 
+def in_sections(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``section``, which ascends with ``order`` and is shared by at most ``SECTION_ROWS`` rows.
+
+    Sections are cut by count and not by time, so even a burst within one instant is spread over many.
+    """
+    stored = materialize(rows)
+    ranking = [*order, F.xxhash64(*stored.columns)]
+    ordered = stored.repartitionByRange(*ranking).sortWithinPartitions(*ranking)
+    return materialize(ordered.withColumn("section", F.expr(f"monotonically_increasing_id() div {SECTION_ROWS}")))
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], section: str, order: str, amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -84,19 +98,17 @@ def with_running_totals(
     return rows.join(offsets, sections).withColumns(totals).drop("_carried")
 
 
-def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], section_seconds: int) -> DataFrame:
+def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each probe the last ``event`` of its key at or before the probe's time ``at``.
 
     ``events`` has the keys, ``at`` and a struct ``event`` that sorts in time order. Both tables are
-    stacked and swept within sections of time, and each section inherits the last event before it.
+    stacked and swept within sections, and each section inherits the last event before it.
     """
-    sections = [*keys, "_section"]
-    stacked = (
-        probes.withColumn("_is_probe", F.lit(True))
-        .unionByName(events, allowMissingColumns=True)
-        .withColumn("_section", period_number("at", section_seconds))
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
+    sections = [*keys, "section"]
+    standing = events.groupBy(*keys, "at").agg(F.max("event").alias("event"))
+    both = probes.withColumn("_is_probe", F.lit(True)).unionByName(standing, allowMissingColumns=True)
+    stacked = in_sections(both, [*keys, "at", "_is_probe"])
+    earlier = Window.partitionBy(*keys).orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         stacked.groupBy(*sections)
         .agg(F.max("event").alias("event"))

@@ -2,7 +2,7 @@
 
 Splits are decided on the table of distinct days, which all stations share, so neighbouring
 stations never have the same weather on opposite sides. That table has one row per calendar date
-whatever the size of the data, which makes it safe to rank in one task and to broadcast.
+whatever the size of the data, which makes it safe to rank in one task.
 
 Random splits mix past and future, and rolling frames overlap their borders. Assess a forecast by
 the chronological ones.
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.numbers import ceil_share, floor_share
+from stationcast.operators.joins import attach
 
 DEFAULT_SEED = 42
 DEFAULT_FOLDS = 5
@@ -24,9 +25,15 @@ def distinct_days(rows: DataFrame, day: str = "local_day") -> DataFrame:
     return rows.groupBy(day).agg(F.count("*").alias("n_rows"))
 
 
-def rows_for_days(rows: DataFrame, days: DataFrame, day: str = "local_day") -> DataFrame:
-    """Keep the rows whose day is in a table of distinct days, and add what it says of the day."""
-    return rows.join(F.broadcast(days.drop("n_rows")), day)
+def rows_for_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Keep the readings whose ``local_day`` occurs in ``days``, however often."""
+    wanted = days.select("local_day").distinct()
+    return attach(rows, wanted, ["local_day"], "ts", "left_semi").select(*rows.columns)
+
+
+def with_day_labels(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Add to each reading what a table of distinct days says of its day, such as the ``split``."""
+    return attach(rows, days.drop("n_rows"), ["local_day"], "ts", key_counts=days.withColumnRenamed("n_rows", "count"))
 
 
 def grouped_split(

@@ -136,7 +136,7 @@ def recalibrate_intervals(runs: DataFrame, daily: DataFrame, percent: int = 80)
         )
     )
     return (
-        scored.join(_monthly_margins(scored, percent), ["provider", "month"], "left")
+        attach(scored, materialize(_monthly_margins(scored, percent)), ["provider", "month"], "station_id", "left")
         .fillna({"n_history": 0, "margin": 0.0})
         .selectExpr(
             *FORECAST_KEY,

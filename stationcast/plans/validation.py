@@ -13,7 +13,7 @@ def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, assigned at random to train, val and test by whole days."""
     rows = _training_rows(spark, data_dir).select(*READING_KEY, "local_day")
     days = splits.grouped_split(splits.distinct_days(rows))
-    return splits.rows_for_days(rows, days).select(*rows.columns, "split")
+    return splits.with_day_labels(rows, days).select(*rows.columns, "split")
 
 
 def grouped_kfold(spark: SparkSession, data_dir: str) -> DataFrame:

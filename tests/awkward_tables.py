@@ -186,13 +186,12 @@ def _quotes(random, markets):
 
 def _fills(random, markets):
     sides = ["yes", "no", "yes", "no", " YES ", "No", "\tyes", "maybe", ""]
-    when = utc("2024-11-01")
     fills = [
         (
             key,
             random.choice([1] * 8 + [2, 3]),
             random.randrange(-3, len(markets)),
-            when,
+            utc("2024-10-01") + timedelta(hours=key * 37 % 3000),
             random.choice(sides),
             random.choice([-5, 0, 1, 20, 300]),
             random.choice([-1, 0, 35, 60, 100, 101]),
@@ -200,6 +199,7 @@ def _fills(random, markets):
         )
         for key in range(1_500)
     ]
+    when = utc("2024-11-01")
     ruin = [(-1, 4, 0, when, "yes", 2**31 - 1, 100, 2**31 - 1), (-2, 4, 0, when, "no", 2**31 - 1, 100, 5)]
     # Holding both sides earns book 5 the same amount on each of three days.
     steady = [

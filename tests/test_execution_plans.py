@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationcast.jobs.ingest import clean_history
+from stationcast.operators import sequences
+from stationcast.operators.execution import fill_slippage
 from stationcast.operators.joins import attach
+from stationcast.operators.pricing import normal_probabilities
 from stationcast.plans import climate, features, forecasts, ingest, markets, quality, validation
 from stationcast.sources.history import History
 from tests.support import observation, utc, write_tables
@@ -78,5 +81,43 @@ def test_a_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, set_optio
     assert "Broadcast" in final_plan(attach(rows, lookup, ["key"], "id"))
     set_option("spark.sql.autoBroadcastJoinThreshold", "1000")
     salted = attach(rows, lookup, ["key"], "id")
-    assert re.search(r"(SortMerge|ShuffledHash)Join \[key#\w+, _salt", final_plan(salted))
+    assert re.search(r"(SortMerge|ShuffledHash)Join \[[^]]*_salt", final_plan(salted))
     assert salted.count() == 50_000 and largest_share(salted) < 0.4
+
+
+def test_only_hot_keys_of_a_lookup_are_copied(spark, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    joined = attach(rows, spark.range(30_000).toDF("key"), ["key"], "id")
+    assert joined.toArrow().num_rows == 30_000
+    step = joined._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().last()
+    assert 30_000 < step.metrics().apply("shuffleRecordsWritten").value() < 30_100
+
+
+def test_the_markets_of_one_day_are_priced_by_many_tasks(spark, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    day = "DATE '2024-07-01' AS target_day"
+    listed = spark.range(20_000).selectExpr(
+        "id AS market_id", "id div 19000 AS station_id", day, "70 AS low_f", "75 AS high_f"
+    )
+    moments = spark.range(2).selectExpr("id AS station_id", day, "'a' AS provider", "72D AS mu", "2D AS sigma")
+    priced = normal_probabilities(listed, moments)
+    assert priced.count() == 20_000 and largest_share(priced) < 0.5
+
+
+def test_a_burst_of_fills_and_quotes_is_swept_by_many_tasks(spark, set_option, monkeypatch):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(sequences, "SECTION_ROWS", 256)
+    burst = spark.range(20_000).selectExpr("id", "1L AS market_id", "timestamp_seconds(id % 2) AS at")
+    fills = burst.selectExpr(
+        *("id AS fill_id", "1L AS book_id", "market_id", "at AS filled_at", "'yes' AS side"),
+        *("1 AS quantity", "50 AS price_cents", "0 AS fee_cents"),
+    )
+    quotes = burst.selectExpr("id AS quote_id", "market_id", "at AS quoted_at", "id % 40 AS yes_bid", "41 AS yes_ask")
+    slippage = fill_slippage(fills, quotes)
+    assert sorted(slippage.groupBy("slippage_cents").count().collect()) == [(10, 10_000), (10.5, 10_000)]
+    assert largest_share(slippage) < 0.5

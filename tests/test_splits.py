@@ -63,3 +63,8 @@ def test_walk_forward_folds(spark, n, train, val):
 def test_the_holdout_is_the_latest_fifth(spark, n, n_train):
     held = splits.chronological_holdout(day_table(spark, [1] * n), series=())
     assert assignment(held, "split") == ["train"] * n_train + ["val"] * (n - n_train)
+
+
+def test_a_repeated_day_doubles_no_row(spark):
+    rows = spark.range(6).selectExpr("timestamp_seconds(id) AS ts", "date_from_unix_date(id % 3) AS local_day")
+    assert splits.rows_for_days(rows, rows.where("unix_date(local_day) > 0")).count() == 4
