@@ -1,7 +1,10 @@
 """Gradient-boosted regression trees with squared loss, fitted over the whole cluster by MLlib."""
 
+import json
+import math
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -9,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.splits import DEFAULT_SEED
+from stationcast.sources import filesystem
+from stationcast.sources.lineage import content_digest
 from stationcast.sources.reports import read_names, write_names
 from stationcast.sources.workspace import shared_folder
 
+# Every level of every tree is a job. Below this many values a task costs more to start than to run.
+_VALUES_PER_TASK = 2**20
+
+_recent_fits: deque[tuple[tuple, GBTRegressionModel]] = deque(maxlen=16)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -36,16 +46,29 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, together with the ordered names of their inputs."""
+    """Fitted trees, the ordered names of their inputs, and the ``target`` that they see ``horizon`` ahead."""
 
     trees: GBTRegressionModel
     features: tuple[str, ...]
+    target: str
+    horizon: int
+    settings: BoostingSettings
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        settings: BoostingSettings,
+        target: str | None = None,
+        horizon: int = 1,
     ) -> "BoostedModel":
-        """Fit on all of ``rows``. Training never stops early."""
+        """Fit on all of ``rows``, never stopping early. ``target`` names what ``label`` is a value of.
+
+        Scoring and diagnostics often start from the same model. If this application has just fitted
+        the same values with the same settings, as their digest shows, those trees are used again.
+        """
         # With a checkpoint folder, MLlib cuts its growing lineage every ten trees.
         shared_folder(rows.sparkSession)
         learner = GBTRegressor(
@@ -59,21 +82,40 @@ class BoostedModel:
             seed=settings.seed,
             maxBins=settings.max_bins,
         )
-        return cls(learner.fit(labelled_vectors(rows, features, label)), tuple(features))
+        vectors = labelled_vectors(rows, features, label)
+        identity = (rows.sparkSession.sparkContext.applicationId, content_digest(vectors), settings)
+        trees = dict(_recent_fits.copy()).get(identity)
+        if trees is None:
+            tasks = max(math.ceil(rows.count() * len(features) / _VALUES_PER_TASK), 1)
+            trees = learner.fit(vectors.coalesce(tasks))
+            _recent_fits.append((identity, trees))
+        return cls(trees, tuple(features), target or label, horizon, settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features_path: str | None = None) -> "BoostedModel":
         """Load a saved model. Its feature list may be kept somewhere else."""
         features = read_names(spark, features_path or f"{folder}/features.txt")
+        about = json.loads(filesystem.read_text(spark, f"{folder}/model.json"))
         trees = GBTRegressionModel.read().session(spark).load(f"{folder}/trees")
         if trees.numFeatures != len(features):
             raise ValueError(f"The model takes {trees.numFeatures} features, not {len(features)}")
-        return cls(trees, tuple(features))
+        return cls(trees, tuple(features), about["target"], about["horizon"], BoostingSettings(**about["settings"]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as ``trees`` and ``features.txt`` in a folder, replacing an earlier one."""
+        """Store ``trees``, ``features.txt`` and ``model.json`` in a folder, replacing an earlier model."""
         self.trees.write().session(spark).overwrite().save(f"{folder}/trees")
         write_names(spark, f"{folder}/features.txt", self.features)
+        about = {"target": self.target, "horizon": self.horizon, "settings": asdict(self.settings)}
+        filesystem.write_text(spark, f"{folder}/model.json", json.dumps(about, indent=2))
+
+    def expecting(self, target: str | None = None, horizon: int | None = None) -> "BoostedModel":
+        """This model, unless it forecasts another target or horizon than those given."""
+        if target not in (None, self.target) or horizon not in (None, self.horizon):
+            raise ValueError(
+                f"The model forecasts {self.target} at horizon {self.horizon},"
+                f" not {target or self.target} at horizon {horizon or self.horizon}"
+            )
+        return self
 
     @property
     def n_trees(self) -> int:

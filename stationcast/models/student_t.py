@@ -66,9 +66,9 @@ def fit_location_scale(values: np.ndarray, counts: np.ndarray, dof: int) -> tupl
         squares = np.square(values - location)
         scale = math.sqrt(np.average(squares, weights=weights))
         if math.dist(before, (location, scale)) <= _TOLERANCE * (scale + abs(location)):
-            break
+            return float(location), scale
         weights = counts / (dof + squares / scale**2)
-    return float(location), scale
+    raise ArithmeticError(f"The fit with {dof} degrees of freedom did not converge in {_MAX_SWEEPS} sweeps")
 
 
 def _sound_groups(errors: DataFrame) -> DataFrame:

@@ -49,28 +49,29 @@ def prior_rain_sums(frame_days: Sequence[int] = _FRAME_DAYS) -> dict[str, Column
 
 
 def daily_features(
-    daily: DataFrame, years: int = TRAINING_YEARS, targets: Sequence[str] = ("tmax_f", "tmin_f")
+    daily: DataFrame,
+    years: int = TRAINING_YEARS,
+    targets: Sequence[str] = ("tmax_f", "tmin_f"),
+    horizon: int = 1,
 ) -> DataFrame:
-    """The training table: ``DAILY_FEATURES``, and tomorrow's ``targets`` as ``{target}_d1``.
+    """The training table: ``DAILY_FEATURES``, and ``targets`` ``horizon`` days on as ``{target}_d{horizon}``.
 
-    A day is kept if it and both neighbouring days lie in the window and have readings.
+    A day is kept if all days from the one before it to its labels' lie in the window and have readings.
     """
     by_day = _by_day()
-    labels = {f"{target}_d1": F.lead(target).over(by_day) for target in targets}
+    labels = {f"{target}_d{horizon}": F.lead(target, horizon).over(by_day) for target in targets}
+    reach = F.datediff(F.lead("local_day", horizon).over(by_day), "local_day")
     return (
-        _days_with_features(daily, years, labels)
-        .where("_days_to_next = 1")
+        _days_with_features(daily, years, labels | {"_reach": reach})
+        .where(F.col("_reach") == horizon)
         .select(*DAY_KEY, *DAILY_FEATURES, *labels)
     )
 
 
-def latest_daily_features(daily: DataFrame, years: int = TRAINING_YEARS) -> DataFrame:
-    """The features of each station's last day, provided that the day before it has readings."""
-    return (
-        _days_with_features(daily, years, {})
-        .where("_days_to_next IS NULL")
-        .select(*DAY_KEY, *DAILY_FEATURES)
-    )
+def unlabelled_daily_features(daily: DataFrame, years: int = TRAINING_YEARS) -> DataFrame:
+    """The features of every day whose day before has readings, and whether it ``is_last`` of its station."""
+    is_last = F.lead("local_day").over(_by_day()).isNull()
+    return _days_with_features(daily, years, {"is_last": is_last}).select(*DAY_KEY, *DAILY_FEATURES, "is_last")
 
 
 def _days_with_features(daily: DataFrame, years: int, labels: dict[str, Column]) -> DataFrame:
@@ -82,7 +83,6 @@ def _days_with_features(daily: DataFrame, years: int, labels: dict[str, Column])
         **calendar_fields("local_day"),
         **labels,
         "_days_from_previous": F.datediff("local_day", F.lag("local_day").over(by_day)),
-        "_days_to_next": F.datediff(F.lead("local_day").over(by_day), "local_day"),
     }
     return (
         with_day_number(trailing_years(daily.where("n_readings > 0"), years))

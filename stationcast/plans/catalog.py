@@ -43,6 +43,10 @@ class Catalog:
         """The summary of each local day that has readings."""
         return self.history().days()
 
+    def known_days(self) -> DataFrame:
+        """Each day's temperatures as known at the next decision time, beside the final ones."""
+        return daily.days_as_known(self.table("observations"), self.table("stations"))
+
     def runs(self) -> DataFrame:
         """Each provider's forecasts as they stood at decision time."""
         return forecasts.decision_runs(self.table("nwp_forecasts"))
@@ -57,7 +61,7 @@ class Catalog:
 
     def decision_features(self) -> DataFrame:
         """The inputs known at decision time, with the outcomes as labels."""
-        known_days = materialize(daily.days_as_known(self.table("observations"), self.table("stations")))
+        known_days = materialize(self.known_days())
         return forecasts.decision_features(self.table("nwp_forecasts"), known_days, self.table("holidays"))
 
     def surprises(self) -> DataFrame:
@@ -89,3 +93,10 @@ class MarketCatalog(Catalog):
     def priced(self) -> DataFrame:
         """The markets with each provider's probability."""
         return pricing.normal_probabilities(self.markets(), uncertainty.rolling_error_moments(self.highs()))
+
+    def fair_and_settled(self) -> tuple[DataFrame, DataFrame]:
+        """The markets' fair values and their outcomes, from one pass over the observations."""
+        days = materialize(self.days().drop("rh_mean", "dew_mean", "wind_mean", "precip_sum"))
+        moments = uncertainty.rolling_error_moments(verification.high_errors(self.runs(), days))
+        fair = materialize(pricing.fair_values(pricing.normal_probabilities(self.markets(), moments)))
+        return fair, pricing.settle_markets(self.markets(), days)

@@ -1,93 +1,126 @@
-"""Queries that train, score and inspect the weather models.
+"""Queries that train, score and inspect the weather models, by default at their production settings."""
 
-They use all rows and features. To answer interactively they take a few large boosting steps, where
-the jobs default to 800 small ones. Each reports its tree count.
-"""
-
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationcast.jobs import cycle, next_day, next_reading
+from stationcast.functions.times import utc_day
+from stationcast.jobs import cycle, next_day, next_reading, release
 from stationcast.models import diagnostics, probabilistic
+from stationcast.models.boosting import BoostingSettings
 from stationcast.models.next_day import NEXT_DAY_SETTINGS, Holdout, NextDayModels
-from stationcast.models.next_reading import NEXT_READING_SETTINGS, WALK_FORWARD_SETTINGS
+from stationcast.models.next_reading import (
+    FITS_AT_ONCE,
+    NEXT_READING_SETTINGS,
+    SEARCH_GRID,
+    WALK_FORWARD_SETTINGS,
+)
+from stationcast.models.outlook import OFFICIAL_PROVIDER
 from stationcast.operators.daily_features import DAILY_FEATURES
 from stationcast.plans.catalog import Catalog
 from stationcast.sources.history import History
 from stationcast.sources.workspace import scratch_path
 from stationcast.tasks import side_by_side
 
-SHORT_NEXT_READING = replace(NEXT_READING_SETTINGS, n_estimators=5, learning_rate=0.8)
-SHORT_WALK_FORWARD = replace(WALK_FORWARD_SETTINGS, n_estimators=5, learning_rate=0.8)
-SHORT_NEXT_DAY = replace(NEXT_DAY_SETTINGS, n_estimators=8, learning_rate=0.3)
-SHORT_GRID = {"n_estimators": (2, 4), "max_depth": (3, 4)}
-
-# Station models may have only a few dozen rows, which large steps would overfit.
-SHORT_STATION = NEXT_DAY_SETTINGS.with_trees(8)
-
 
-def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_evaluate(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_READING_SETTINGS
+) -> DataFrame:
     """The next-reading model's prediction for every row of its train, val and test days."""
-    return train_next_reading(spark, data_dir).predictions
+    return train_next_reading(spark, data_dir, settings).predictions
 
 
-def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_latest(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_READING_SETTINGS
+) -> DataFrame:
     """Every station's next temperature, from a model that is trained, stored and loaded again."""
-    model_path = train_next_reading(spark, data_dir).model_path
+    model_path = train_next_reading(spark, data_dir, settings).model_path
     return next_reading.predict_latest(History.in_folder(spark, data_dir), model_path)
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosting settings ranked by five-fold cross-validation over whole days."""
-    history = History.in_folder(spark, data_dir)
-    return next_reading.grid_search(history, scratch_path(spark, "search"), grid=SHORT_GRID)
-
-
-def rolling_origin_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    grid: Mapping[str, Sequence] = SEARCH_GRID,
+    fits_at_once: int = FITS_AT_ONCE,
+) -> DataFrame:
+    """Boosting settings ranked by five-fold cross-validation over whole days. The full grid takes hours."""
+    history, output = History.in_folder(spark, data_dir), scratch_path(spark, "search")
+    return next_reading.grid_search(history, output, grid=grid, fits_at_once=fits_at_once)
+
+
+def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first search that tells which pace suits the data: the grid's rates, for its shallowest trees."""
+    grid = {
+        "n_estimators": SEARCH_GRID["n_estimators"][:2],
+        "max_depth": SEARCH_GRID["max_depth"][:1],
+        "learning_rate": SEARCH_GRID["learning_rate"],
+    }
+    return grid_search(spark, data_dir, grid)
+
+
+def rolling_origin_cv(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = WALK_FORWARD_SETTINGS,
+    fits_at_once: int = FITS_AT_ONCE,
+) -> DataFrame:
     """The next-reading model's error on each block of days, trained on the blocks before it."""
     history = History.in_folder(spark, data_dir)
-    return next_reading.rolling_origin_cv(history, settings=SHORT_WALK_FORWARD)
+    return next_reading.rolling_origin_cv(history, settings=settings, fits_at_once=fits_at_once)
 
 
-def next_day_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_extremes(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_DAY_SETTINGS
+) -> DataFrame:
     """Held-out forecasts of tomorrow's high and low, beside persistence."""
-    return _train_next_day(spark, data_dir).predictions
+    return _train_next_day(spark, data_dir, settings).predictions
 
 
-def predict_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_next_day(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_DAY_SETTINGS
+) -> DataFrame:
     """Every station's next high and low, from models that are trained, stored and loaded again."""
-    models_path = _train_next_day(spark, data_dir).models_path
+    models_path = _train_next_day(spark, data_dir, settings).models_path
     return next_day.predict_next_day(History.in_folder(spark, data_dir), models_path)
 
 
-def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and held-out error of the next-day high model after every tree."""
+def validation_curve(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_DAY_SETTINGS, extreme: str = "tmax"
+) -> DataFrame:
+    """Training and held-out error of the model of tomorrow's high, or low, after every tree."""
     holdout = Holdout.of(Catalog(spark, data_dir).days())
-    return diagnostics.validation_curve(holdout.fit("tmax", SHORT_NEXT_DAY), holdout, "tmax_f_d1")
+    return diagnostics.validation_curve(holdout.fit(extreme, settings), holdout, f"{extreme}_f_d1")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_DAY_SETTINGS
+) -> DataFrame:
     """The 28 daily features ranked by their part in the next-day high and low models."""
     holdout = Holdout.of(Catalog(spark, data_dir).days())
-    models = NextDayModels.fit(holdout, SHORT_NEXT_DAY)
-    return diagnostics.feature_importance(spark, models, holdout.train.count())
+    return diagnostics.feature_importance(spark, NextDayModels.fit(holdout, settings), holdout.train.count())
 
 
-def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_dependence(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_DAY_SETTINGS
+) -> DataFrame:
     """How the next-day high forecast responds to each feature, at five of its percentiles."""
     holdout = Holdout.of(Catalog(spark, data_dir).days())
     model, points = side_by_side(
-        lambda: holdout.fit("tmax", SHORT_NEXT_DAY),
+        lambda: holdout.fit("tmax", settings),
         lambda: diagnostics.feature_percentiles(holdout.train, DAILY_FEATURES),
     )
     return diagnostics.partial_dependence(model, holdout.train, points)
 
 
-def seasonal_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_models(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_DAY_SETTINGS
+) -> DataFrame:
     """Held-out highs as forecast by one model and by separate summer and winter models."""
     history = History.in_folder(spark, data_dir)
-    return next_day.compare_seasonal_models(history, scratch_path(spark, "seasons"), SHORT_NEXT_DAY)
+    return next_day.compare_seasonal_models(history, scratch_path(spark, "seasons"), settings)
 
 
 def quantile_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,24 +135,57 @@ def rain_wind_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilistic.rain_wind_forecasts(holdout)
 
 
-def walk_forward_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_station_models(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_DAY_SETTINGS
+) -> DataFrame:
     """Outside forecasts corrected by a model per station and target, refitted every quarter."""
     features = Catalog(spark, data_dir).decision_features()
-    return next_day.backtest_station_models(features, scratch_path(spark, "stations"), SHORT_STATION)
-
-
-def forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signal per hub at the end of a first production cycle."""
-    settings = cycle.CycleSettings(weather=SHORT_NEXT_DAY)
-    return cycle.run_cycle(spark, data_dir, scratch_path(spark, "cycle"), "first", settings=settings)
-
-
-def train_next_reading(spark: SparkSession, data_dir: str) -> next_reading.TrainingRun:
+    return next_day.backtest_station_models(features, scratch_path(spark, "stations"), settings)
+
+
+def two_day_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = NEXT_DAY_SETTINGS,
+    provider: str = OFFICIAL_PROVIDER,
+) -> DataFrame:
+    """Held-out high, low and degree days one and two days ahead, with the surprise against ``provider``."""
+    data, output = Catalog(spark, data_dir), scratch_path(spark, "outlook")
+    inputs = data.table("nwp_forecasts"), data.known_days(), data.table("stations")
+    return next_day.forecast_two_days(*inputs, output, provider, settings)
+
+
+def model_release(
+    spark: SparkSession,
+    data_dir: str,
+    reading_settings: BoostingSettings = NEXT_READING_SETTINGS,
+    daily_settings: BoostingSettings = NEXT_DAY_SETTINGS,
+) -> DataFrame:
+    """The three production models, published as a new store's first version, with their validation errors."""
+    history, store = History.in_folder(spark, data_dir), scratch_path(spark, "releases")
+    return release.release_models(history, store, reading_settings, daily_settings)
+
+
+def forecast_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    settings: cycle.CycleSettings = cycle.CycleSettings(),
+    decision_day: date | None = None,
+) -> DataFrame:
+    """The signal per hub from a first production cycle, by default on the day of the newest reading."""
+    if decision_day is None:
+        decision_day = Catalog(spark, data_dir).table("observations").agg(F.max(utc_day("ts"))).first()[0]
+    return cycle.run_cycle(spark, data_dir, scratch_path(spark, "cycle"), decision_day, settings=settings)
+
+
+def train_next_reading(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = NEXT_READING_SETTINGS
+) -> next_reading.TrainingRun:
     """Train and store the next-reading model that several queries start from."""
     history, output = History.in_folder(spark, data_dir), scratch_path(spark, "next-reading")
-    return next_reading.train_evaluate(history, output, settings=SHORT_NEXT_READING)
+    return next_reading.train_evaluate(history, output, settings=settings)
 
 
-def _train_next_day(spark: SparkSession, data_dir: str) -> next_day.NextDayRun:
+def _train_next_day(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> next_day.NextDayRun:
     history, output = History.in_folder(spark, data_dir), scratch_path(spark, "next-day")
-    return next_day.train_extremes(history, output, settings=SHORT_NEXT_DAY)
+    return next_day.train_extremes(history, output, settings=settings)

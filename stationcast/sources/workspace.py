@@ -63,24 +63,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a DataFrame as a reliable checkpoint for the length of a block.
-
-    This suits wide rows that are read whole and often, for which Parquet's encoding does not pay.
-    """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    held = rows.checkpoint()
-    try:
-        yield held
-    finally:
-        # Spark's cleaner releases this one checkpoint, as it could later on garbage collection.
-        cleaner = spark.sparkContext._jsc.sc().cleaner()
-        if cleaner.isDefined():
-            cleaner.get().doCleanCheckpoint(held._jdf.queryExecution().logical().rdd().id())
-
-
 def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     if parent not in _run_folders:

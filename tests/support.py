@@ -10,9 +10,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stationcast.models.boosting import BoostingSettings
 from stationcast.sources import filesystem
 from stationcast.sources.tables import SCHEMAS
 
+# A few large steps, for tests of everything but the production settings' accuracy.
+QUICK = BoostingSettings(n_estimators=6, max_depth=5, learning_rate=0.5)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -33,8 +33,8 @@ def test_train_and_predict_from_one_csv_file(spark, city_csv, tmp_path):
     assert (report["data_file"], report["target"]) == ("city.csv", "wind_speed_10m")
     assert report["params"]["max_depth"] == 3
     assert report["data_md5"] == hashlib.md5(Path(city_csv).read_bytes()).hexdigest()
-    target += ["--since", "2024-03-28"]
-    main(["predict", city_csv, str(tmp_path / "run" / "model"), *target, "--save", str(tmp_path / "next")])
+    recent = ["--since", "2024-03-28"]
+    main(["predict", city_csv, str(tmp_path / "run" / "model"), *recent, "--save", str(tmp_path / "next")])
     (forecast,) = spark.read.parquet(str(tmp_path / "next")).collect()
     assert (forecast.station_id, forecast.wind_speed_10m) == (0, 959 % 9)
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from stationcast.models import mos, per_station, student_t
 from stationcast.models.boosting import BoostingSettings
 from stationcast.models.ensembles import best_blend
+from stationcast.models.next_day import NEXT_DAY_SETTINGS
 from stationcast.models.small_trees import boost_and_predict
 from stationcast.plans import catalog_sql, climate, forecasts, forecasts_sql, models
 from stationcast.sources.tables import small_table
+from stationcast.sources.workspace import materialize
 from tests.support import assert_same_rows, mae, run_sql, to_pandas
 
 on_both_tables = pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)
@@ -185,7 +187,7 @@ def test_station_models_score_the_right_rows_and_improve_on_the_raw_forecast(spa
                              AND past.target_day <= here.refit_day - 2) AS train_rows
             FROM examples AS here""",
     )
-    found = models.walk_forward_station_models(spark, data_dir).toArrow()
+    found = models.walk_forward_station_models(spark, data_dir, NEXT_DAY_SETTINGS.with_trees(8)).toArrow()
     assert_same_rows(found.drop_columns(["prediction", "n_trees"]), run_sql(data_dir, statement))
     rows = found.to_pandas()
     highs = rows[rows["target"] == "tmax"]
@@ -205,3 +207,22 @@ def test_station_models_never_see_outcomes_that_were_not_yet_known(spark, awkwar
 
     assert first_quarter(features).num_rows > 0
     assert_same_rows(first_quarter(altered), first_quarter(features), tolerance=0)
+
+
+def test_a_long_history_is_shuffled_a_fixed_number_of_times(spark, awkward_dir, set_option):
+    template = forecasts.decision_features(spark, awkward_dir).dropna().limit(1)
+    days = F.explode(F.expr("sequence(DATE '2000-01-01', DATE '2024-12-31')"))
+    features = materialize(template.withColumn("target_day", days))
+    set_option("spark.sql.adaptive.enabled", "false")
+    scored = per_station.walk_forward_station_models(features, BoostingSettings(1, 1))
+    assert len(set(scored.toArrow()["refit_day"].to_pylist())) == 99
+    step = scored._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("shuffleRecordsWritten").value() <= 4 * features.count()
+
+
+def test_a_student_t_fit_that_does_not_converge_is_refused(monkeypatch):
+    monkeypatch.setattr(student_t, "_MAX_SWEEPS", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        student_t.fit_location_scale(np.array([0.0, 1, 2, 50]), np.ones(4), 3)
