@@ -1,19 +1,24 @@
-"""One production cycle: ingest, features, weather models, market model, signals and a log."""
+"""One production cycle: ingest, features, weather models, market model, health checks, signals and a log."""
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.functions.times import decision_time
 from stationcast.models.boosting import BoostedModel, BoostingSettings
 from stationcast.models.next_day import NEXT_DAY_SETTINGS, Holdout, NextDayModels
 from stationcast.models.returns import RETURN_SETTINGS, fit_return_model, with_return_features
-from stationcast.operators.forecasts import decision_runs, regional_surprise
+from stationcast.operators.daily_features import unlabelled_daily_features
+from stationcast.operators.forecasts import LAST_WHOLE_DAY_LAG, decision_runs, regional_surprise
+from stationcast.operators.health import PauseLimits, trading_pauses
 from stationcast.operators.hubs import HUB_DAY_KEY, WEATHER_SIGNALS, PositionRule, market_features
 from stationcast.sources import archive, filesystem
 from stationcast.sources.reports import write_report
 from stationcast.sources.tables import read_table, table_path
+from stationcast.sources.workspace import materialize, scratch_block
 from stationcast.streaming.base import arriving_files, combine
 from stationcast.streaming.observations import DailyStream
 
@@ -22,6 +27,7 @@ OWN_PROVIDER = "stationcast"
 
 _STREAMED_TABLES = ("observations", "archive_responses")
 _STATIC_TABLES = ("stations", "nwp_forecasts", "hub_prices", "holidays")
+_STORED_STAGES = ("weather_forecasts", "market_features", "health", "signals")
 
 
 @dataclass(frozen=True)
@@ -31,7 +37,7 @@ class CycleSettings:
     weather: BoostingSettings = NEXT_DAY_SETTINGS
     market: BoostingSettings = RETURN_SETTINGS
     rule: PositionRule = PositionRule()
-    max_price_age_days: int = 5
+    limits: PauseLimits = PauseLimits()
     max_abs_prediction: float = 0.25
 
 
@@ -39,45 +45,54 @@ def run_cycle(
     spark: SparkSession,
     data_dir: str,
     output: str,
-    cycle_id: str,
+    decision_day: date,
     models_id: str | None = None,
     settings: CycleSettings = CycleSettings(),
 ) -> DataFrame:
-    """Run the cycle named ``cycle_id`` over a folder of the declared tables. Returns a signal per hub.
+    """Decide every hub's position at 18:00 UTC on ``decision_day``, from a folder of the declared tables.
+
+    That one time drives all stages. The weather models forecast the next day from the last whole
+    one, prices and outside forecasts count if they were out by then, and ages are measured from it.
+    Readings count as they have arrived, so a cycle for a past day also sees their later revisions.
 
     Ingest reads only the files that earlier cycles have not seen. Every later stage is stored under
-    ``cycles/{cycle_id}``, and a rerun with that id resumes after the last finished one. Cycles with
-    the same ``models_id``, such as a quarter's name, share the models that the first of them fitted.
+    ``cycles/{decision_day}``, and a rerun resumes after the last finished one. Cycles with the same
+    ``models_id``, such as a quarter's name, share the models that the first of them fitted.
     """
-    folder, models = f"{output}/cycles/{cycle_id}", f"{output}/models/{models_id or cycle_id}"
-    tables = {name: read_table(spark, data_dir, name) for name in _STATIC_TABLES}
+    folder, models = f"{output}/cycles/{decision_day}", f"{output}/models/{models_id or decision_day}"
+    stations, outside, prices, holidays = (read_table(spark, data_dir, name) for name in _STATIC_TABLES)
+    runs = decision_runs(outside)
 
-    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        path = f"{folder}/{name}"
+    def stage(path: str, build: Callable[[], DataFrame]) -> DataFrame:
         _once(spark, path, lambda: build().write.parquet(path, mode="overwrite"))
         return spark.read.parquet(path)
 
-    ingest = _Ingest(spark, f"{output}/history", tables["stations"])
+    ingest = _Ingest(spark, f"{output}/history", stations)
     arrivals = [arriving_files(spark, name, table_path(data_dir, name)) for name in _STREAMED_TABLES]
     _once(spark, f"{folder}/ingest", lambda: ingest.catch_up(combine(*arrivals)))
-    daily = ingest.result()
-
-    weather = _weather_models(daily, f"{models}/weather", settings.weather)
-    forecasts = stage("weather_forecasts", lambda: weather.forecast_tomorrow(daily))
-    features = stage("market_features", lambda: _market_features(tables, daily, forecasts))
-    market = _market_model(features, f"{models}/market", settings.market)
-    signals = stage("signals", lambda: _signals(features, market, tables["holidays"], settings))
+    with scratch_block(spark):
+        daily = materialize(ingest.result().where(F.col("local_day") < decision_day))
+        weather, seen = _weather_models(daily, f"{models}/weather", settings.weather)
+        forecasts = stage(f"{folder}/weather_forecasts", lambda: _own_forecasts(weather, seen, daily))
+        features = stage(
+            f"{folder}/market_features",
+            lambda: _market_features(prices, _surprises(runs, forecasts, daily, stations), decision_day),
+        )
+        market = _market_model(features, f"{models}/market", settings.market)
+        today = features.where(F.col("trade_day") == decision_day)
+        known = daily.withColumnRenamed("tmax_f", "tmax_known")
+        health = stage(
+            f"{folder}/health", lambda: trading_pauses(today, prices, runs, known, stations, settings.limits)
+        )
+        signals = stage(f"{folder}/signals", lambda: _signals(market.predict(today), health, holidays, settings))
 
     log = {
-        "cycle_id": cycle_id,
+        "decision_day": decision_day,
         "inputs": {
             name: filesystem.describe(spark, table_path(data_dir, name))
             for name in (*_STREAMED_TABLES, *_STATIC_TABLES)
         },
-        "outputs": {
-            name: filesystem.describe(spark, f"{folder}/{name}")
-            for name in ("weather_forecasts", "market_features", "signals")
-        },
+        "outputs": {name: filesystem.describe(spark, f"{folder}/{name}") for name in _STORED_STAGES},
         "model_versions": {
             "tmax": weather.tmax.version,
             "tmin": weather.tmin.version,
@@ -96,7 +111,7 @@ class _Ingest(DailyStream):
         responses = batch.where("response_id IS NOT NULL").select(
             "response_id", "station_id", "landed_at", "http_status", "payload"
         )
-        parsed = archive.parse_responses(responses)
+        parsed = archive.parse_once(responses)
         quarantine = self.table("quarantine", archive.VERDICT_SCHEMA, ["response_id"])
         quarantine.upsert(archive.verdicts(parsed.where("status != 'ok'")))
         # One microsecond lets an archive row win over an observation loaded at the same time.
@@ -112,10 +127,24 @@ def _once(spark: SparkSession, path: str, action: Callable[[], object]) -> None:
         filesystem.write_text(spark, marker, "")
 
 
-def _weather_models(daily: DataFrame, path: str, settings: BoostingSettings) -> NextDayModels:
+def _weather_models(daily: DataFrame, path: str, settings: BoostingSettings) -> tuple[NextDayModels, DataFrame]:
+    """The stored models, and each station's last day that they were trained on, as ``seen_until``."""
     spark = daily.sparkSession
-    _once(spark, path, lambda: NextDayModels.fit(Holdout.of(daily), settings).save(spark, path))
-    return NextDayModels.load(spark, path)
+
+    def fit() -> None:
+        holdout = Holdout.of(daily, horizon=LAST_WHOLE_DAY_LAG)
+        NextDayModels.fit(holdout, settings).save(spark, path)
+        seen = holdout.train.groupBy("station_id").agg(F.max("local_day").alias("seen_until"))
+        seen.write.parquet(f"{path}/seen", mode="overwrite")
+
+    _once(spark, path, fit)
+    return NextDayModels.load(spark, path), spark.read.parquet(f"{path}/seen")
+
+
+def _own_forecasts(models: NextDayModels, seen: DataFrame, daily: DataFrame) -> DataFrame:
+    """Forecasts from all days that the models never saw, so the market model learns their true worth."""
+    days = unlabelled_daily_features(daily).join(seen, "station_id", "left")
+    return models.forecast(days.where("seen_until IS NULL OR local_day > seen_until"))
 
 
 def _market_model(features: DataFrame, path: str, settings: BoostingSettings) -> BoostedModel:
@@ -124,36 +153,45 @@ def _market_model(features: DataFrame, path: str, settings: BoostingSettings) ->
     return BoostedModel.load(spark, path)
 
 
-def _market_features(tables: dict[str, DataFrame], daily: DataFrame, forecasts: DataFrame) -> DataFrame:
+def _surprises(runs: DataFrame, forecasts: DataFrame, daily: DataFrame, stations: DataFrame) -> DataFrame:
     own = forecasts.selectExpr(
         "station_id",
         f"'{OWN_PROVIDER}' AS provider",
         "forecast_day AS target_day",
         "(tmax_pred + tmin_pred) / 2 AS tavg_f",
     )
-    runs = decision_runs(tables["nwp_forecasts"]).unionByName(own, allowMissingColumns=True)
-    surprises = regional_surprise(runs, daily, tables["stations"])
-    return with_return_features(market_features(tables["hub_prices"], surprises))
+    return regional_surprise(runs.unionByName(own, allowMissingColumns=True), daily, stations)
+
+
+def _market_features(prices: DataFrame, surprises: DataFrame, decision_day: date) -> DataFrame:
+    """The past trading days as they were known, and a row without label per hub for the decision."""
+    today = F.lit(decision_day)
+    known = prices.where((F.col("trade_day") < today) & (F.col("published_at") <= decision_time(today, 0)))
+    # The close is still to come and is no input, so any price holds its place. Reports are scheduled.
+    pending = prices.groupBy("hub_id").agg(
+        today.alias("trade_day"),
+        F.lit(1.0).alias("close_price"),
+        F.bool_or(F.col("storage_report") & (F.col("trade_day") == today)).alias("storage_report"),
+    )
+    features = market_features(known.unionByName(pending, allowMissingColumns=True), surprises)
+    return with_return_features(features.withColumn("label", F.when(F.col("label_day") < today, F.col("label"))))
 
 
-def _signals(
-    features: DataFrame, model: BoostedModel, holidays: DataFrame, settings: CycleSettings
-) -> DataFrame:
-    """Score each hub's newest trading day. ``paused`` names the reason for holding no position.
+def _signals(scored: DataFrame, health: DataFrame, holidays: DataFrame, settings: CycleSettings) -> DataFrame:
+    """Each hub's position. ``pause_reasons`` lists why it holds none, if so.
 
     That includes the eve of a holiday, when a position could not be closed the next day.
     """
-    newest_day = features.agg(F.max("trade_day")).scalar()
     eves = holidays.selectExpr("date_sub(holiday_date, 1) AS trade_day", "true AS holiday_eve").distinct()
-    paused = (
-        F.when(F.datediff(newest_day, "trade_day") > settings.max_price_age_days, "stale_price")
-        .when(~F.col("has_weather"), "no_weather")
-        .when(F.abs("prediction") > settings.max_abs_prediction, "prediction_out_of_bounds")
-        .when(F.col("holiday_eve"), "holiday")
+    more_reasons = F.array(
+        F.when(~F.col("has_weather"), "no_weather"),
+        F.when(F.abs("prediction") > settings.max_abs_prediction, "prediction_out_of_bounds"),
+        F.when(F.col("holiday_eve"), "holiday"),
     )
+    reasons = F.concat("pause_reasons", F.array_compact(more_reasons))
     return (
-        model.predict(features.where("label IS NULL"))
+        scored.join(health, list(HUB_DAY_KEY))
         .join(eves, "trade_day", "left")
-        .select(*HUB_DAY_KEY, *WEATHER_SIGNALS, "prediction", paused.alias("paused"))
-        .withColumn("position", F.when(F.isnull("paused"), settings.rule.position()).otherwise(0.0))
+        .select(*HUB_DAY_KEY, *WEATHER_SIGNALS, "prediction", reasons.alias("pause_reasons"))
+        .withColumn("position", F.when(F.size("pause_reasons") == 0, settings.rule.position()).otherwise(0.0))
     )

@@ -1,61 +1,76 @@
 import json
 import shutil
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from stationcast.jobs.cycle import CycleSettings, run_cycle
 from stationcast.models.boosting import BoostingSettings
-from stationcast.plans import markets_sql
 from stationcast.sources.tables import SCHEMAS
-from tests.support import Stopped, arrow_table, observation, run_sql, stopping_before, to_pandas, utc
+from tests.support import Stopped, arrow_table, observation, stopping_before, to_pandas, utc
 
 SETTINGS = CycleSettings(weather=BoostingSettings(2, 3))
+FRIDAY, MONDAY = date(2025, 11, 7), date(2025, 11, 10)
 
 
-@pytest.fixture
-def growing_dir(tiny_dir, tmp_path):
-    """The tables as folders, in which more files can arrive."""
+@pytest.fixture(scope="module")
+def folder(tiny_dir, tmp_path_factory):
+    """Holds the output, and the tables as folders in which more files can arrive."""
+    folder = tmp_path_factory.mktemp("cycle")
     for name in SCHEMAS:
-        folder = tmp_path / "data" / f"{name}.parquet"
-        folder.mkdir(parents=True)
-        shutil.copyfile(Path(tiny_dir) / folder.name, folder / "first.parquet")
-    return tmp_path / "data"
+        table = folder / "data" / f"{name}.parquet"
+        table.mkdir(parents=True)
+        shutil.copyfile(Path(tiny_dir) / table.name, table / "first.parquet")
+    return folder
 
 
-def test_a_stopped_cycle_resumes_and_the_next_one_adds_new_data(spark, tiny_dir, growing_dir, tmp_path):
-    output = tmp_path / "out"
+@pytest.fixture(scope="module")
+def cycle(spark, folder):
+    def run(day, output="out", settings=SETTINGS):
+        signals = run_cycle(spark, str(folder / "data"), str(folder / output), day, "autumn", settings)
+        return to_pandas(signals).set_index("hub_id").sort_index()
 
-    def cycle(name):
-        return to_pandas(run_cycle(spark, str(growing_dir), str(output), name, "autumn", SETTINGS))
+    return run
 
-    def stored(name, stage):
-        return output / "cycles" / name / stage
 
-    with stopping_before("market_features.done"), pytest.raises(Stopped):
-        cycle("one")
-    finished = sorted(stored("one", "weather_forecasts").iterdir())
-    signals = cycle("one").sort_values("hub_id")
-    assert sorted(stored("one", "weather_forecasts").iterdir()) == finished
+def stored(folder, day, stage):
+    return folder / "out" / "cycles" / str(day) / stage
+
 
-    newest = f"SELECT hub_id, max(trade_day) FROM ({markets_sql.MARKET_FEATURES}) GROUP BY ALL ORDER BY ALL"
-    expected = run_sql(tiny_dir, newest).to_pandas()
-    assert signals[["hub_id", "trade_day"]].values.tolist() == expected.values.tolist()
-    assert signals["position"].abs().max() <= 1 and not signals[signals["paused"].notna()]["position"].any()
+def test_a_stopped_cycle_resumes_and_the_next_one_adds_new_data(cycle, folder):
+    day = FRIDAY - timedelta(1)
+    with stopping_before("market_features.done"), pytest.raises(Stopped):
+        cycle(day)
+    finished = sorted(stored(folder, day, "weather_forecasts").iterdir())
+    signals = cycle(day)
+    assert sorted(stored(folder, day, "weather_forecasts").iterdir()) == finished
+    assert set(signals.index) == set(pd.read_parquet(folder / "data" / "hub_prices.parquet")["hub_id"])
+    assert set(signals["trade_day"]) == {day} and signals["position"].abs().max() <= 1
+    assert not signals[signals["pause_reasons"].map(len) > 0]["position"].any()
 
     new_station = [observation(500, utc("2025-11-08") + timedelta(hours=step)) for step in range(48)]
-    pq.write_table(
-        arrow_table("observations", new_station), growing_dir / "observations.parquet" / "second.parquet"
-    )
-    cycle("two")
-    first, second = (
-        set(pq.read_table(stored(name, "weather_forecasts"))["station_id"].to_pylist())
-        for name in ("one", "two")
-    )
-    assert second == first | {500}
-
-    logs = [json.loads(stored(name, "log.json").read_text()) for name in ("one", "two")]
+    pq.write_table(arrow_table("observations", new_station), folder / "data/observations.parquet/second.parquet")
+    cycle(MONDAY)
+    first, second = (pd.read_parquet(stored(folder, one, "weather_forecasts")) for one in (day, MONDAY))
+    assert 500 in set(second["station_id"]) - set(first["station_id"])
+    assert [table["forecast_day"].max() for table in (first, second)] == [FRIDAY, MONDAY + timedelta(1)]
+
+    logs = [json.loads(stored(folder, one, "log.json").read_text()) for one in (day, MONDAY)]
     assert logs[0]["model_versions"] == logs[1]["model_versions"]
     assert [log["inputs"]["observations"]["n_files"] for log in logs] == [1, 2]
+
+
+def test_another_weather_model_moves_the_inputs_of_the_signal(cycle):
+    usual, other = cycle(FRIDAY), cycle(FRIDAY, "other", CycleSettings(weather=BoostingSettings(1, 1)))
+    surprises = ["hdd_surprise", "cdd_surprise"]
+    assert (usual[surprises] - other[surprises]).abs().max(axis=None) > 0.01
+
+
+def test_every_hub_pauses_when_all_prices_stall(cycle):
+    def stale(day):
+        return cycle(day)["pause_reasons"].map(lambda reasons: "stale_prices" in reasons)
+
+    assert not stale(FRIDAY).all() and stale(FRIDAY + timedelta(6)).all()
