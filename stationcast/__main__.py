@@ -8,17 +8,22 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.jobs import cycle, ingest, next_day, next_reading
+from stationcast.jobs import cycle, history_import, ingest, next_day, next_reading, release
 from stationcast.models.boosting import BoostingSettings
 from stationcast.models.next_day import NEXT_DAY_SETTINGS
-from stationcast.models.next_reading import NEXT_READING_SETTINGS, SEARCH_GRID, WALK_FORWARD_SETTINGS
+from stationcast.models.next_reading import (
+    FITS_AT_ONCE,
+    NEXT_READING_SETTINGS,
+    SEARCH_GRID,
+    WALK_FORWARD_SETTINGS,
+)
 from stationcast.operators.daily import TRAINING_YEARS
 from stationcast.operators.splits import DEFAULT_FOLDS, DEFAULT_SEED
 from stationcast.plans.registry import all_queries
 from stationcast.session import build_session
 from stationcast.sources import lineage
 from stationcast.sources.history import History
-from stationcast.variables import DEFAULT_TARGET
+from stationcast.variables import DEFAULT_TARGET, DEFAULT_ZONE
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -43,15 +48,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             )
         case "scan-csv":
             return ingest.ingest_csv_folder(spark, options.folder, options.output)
+        case "import":
+            return history_import.import_files(
+                spark, options.csv, [options.parquet], options.output, options.stations, options.zone
+            )
         case "fingerprint":
             return lineage.fingerprint_folder(spark, options.folder)
         case "cycle":
             settings = cycle.CycleSettings(weather=_settings(options))
-            return cycle.run_cycle(
-                spark, options.data_dir, options.output, options.cycle_id, options.models_id, settings
-            )
+            day = date.fromisoformat(options.day)
+            return cycle.run_cycle(spark, options.data_dir, options.output, day, options.models_id, settings)
     since = options.since and datetime.combine(date.fromisoformat(options.since), time(), UTC)
-    history = History(spark, options.history, options.stations, options.time_column, since)
+    history = History(spark, options.history, options.stations, options.time_column, since, options.zone)
     return _run_on_history(history, options)
 
 
@@ -66,10 +74,12 @@ def _run_on_history(history: History, options: argparse.Namespace) -> DataFrame:
         case "tune":
             grid = {axis: getattr(options, axis) for axis in SEARCH_GRID}
             return next_reading.grid_search(
-                history, options.output, options.target, options.seed, options.folds, grid
+                history, options.output, options.target, options.seed, options.folds, grid, options.fits
             )
         case "validate":
-            return next_reading.rolling_origin_cv(history, options.target, options.blocks, _settings(options))
+            return next_reading.rolling_origin_cv(
+                history, options.target, options.blocks, _settings(options), options.fits
+            )
         case "predict":
             return next_reading.predict_latest(history, options.model, options.features, options.target)
         case "train-daily":
@@ -77,6 +87,8 @@ def _run_on_history(history: History, options: argparse.Namespace) -> DataFrame:
             return run.predictions
         case "predict-daily":
             return next_day.predict_next_day(history, options.models)
+        case "release":
+            return release.release_models(history, options.store).drop("val_curve")
     raise ValueError(f"Unknown command {options.command}")
 
 
@@ -93,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, summary: str, *paths: str, **defaults: object) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         if "history" in paths:
-            defaults |= {"stations": None, "time_column": None, "since": None}
+            defaults |= {"stations": None, "time_column": None, "since": None, "zone": DEFAULT_ZONE}
         for path in paths:
             added.add_argument(
                 path, **({"choices": all_queries(), "metavar": path} if path == "name" else {})
@@ -115,18 +127,21 @@ def _parser() -> argparse.ArgumentParser:
         by_year=False,
     )
     command("scan-csv", "read a folder of CSV exports", "folder", "output")
+    places = {"stations": None, "zone": DEFAULT_ZONE}
+    command("import", "combine CSV exports and a Parquet history", "csv", "parquet", "output", **places)
     command("fingerprint", "list the digests of a folder's files", "folder")
     training = {"test_share": 0.2, "val_share": 0.2, **asdict(NEXT_READING_SETTINGS)}
     command("train", "train the next-reading model", "history", "output", **target, **training)
-    search = {"seed": DEFAULT_SEED, "folds": DEFAULT_FOLDS, **SEARCH_GRID}
+    search = {"seed": DEFAULT_SEED, "folds": DEFAULT_FOLDS, "fits": FITS_AT_ONCE, **SEARCH_GRID}
     command("tune", "rank settings by cross-validation", "history", "output", **target, **search)
-    walk = {"blocks": DEFAULT_FOLDS, **asdict(WALK_FORWARD_SETTINGS)}
+    walk = {"blocks": DEFAULT_FOLDS, "fits": FITS_AT_ONCE, **asdict(WALK_FORWARD_SETTINGS)}
     command("validate", "score the next-reading model walking forward", "history", **target, **walk)
-    command("predict", "forecast every station's next reading", "history", "model", features=None, **target)
+    command("predict", "forecast the next readings", "history", "model", features=None, target=None)
     daily = asdict(NEXT_DAY_SETTINGS)
     command("train-daily", "train the next-day models", "history", "output", years=TRAINING_YEARS, **daily)
     command("predict-daily", "forecast every station's next high and low", "history", "models")
-    command("cycle", "run one production cycle", "data_dir", "output", "cycle_id", models_id=None, **daily)
+    command("release", "train and publish the three production models", "history", "store")
+    command("cycle", "run one production cycle", "data_dir", "output", "day", models_id=None, **daily)
     return parser
 
 

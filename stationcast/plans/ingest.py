@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.jobs import ingest
+from stationcast.jobs import history_import, ingest
 from stationcast.jobs.archive_merge import MergedHistory
 from stationcast.operators import requests
 from stationcast.plans.catalog import Catalog
@@ -10,6 +10,7 @@ from stationcast.sources import archive, csv_files, exports, lineage
 from stationcast.sources.history import History
 from stationcast.sources.tables import read_table
 from stationcast.sources.workspace import scratch_path
+from stationcast.variables import DEFAULT_ZONE
 
 
 def archive_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +80,24 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_csv_lines(lines, scratch_path(spark, "scan"))
 
 
+def import_history(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The observations and all CSV exports as one stored series per station, showing where they disagree."""
+    data, output = Catalog(spark, data_dir), scratch_path(spark, "import")
+    lines = csv_files.lines_of_texts(data.table("csv_files"))
+    return history_import.import_history(lines, [data.history()], output, data.table("stations"), zone)
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports that the scan sets aside, each with its first unreadable time."""
-    return csv_files.files_with_bad_times(csv_files.lines_of_texts(read_table(spark, data_dir, "csv_files")))
+    lines = csv_files.lines_of_texts(read_table(spark, data_dir, "csv_files"))
+    return csv_files.files_with_bad_times(csv_files.parsed_lines(lines))
 
 
 def flat_csv_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean history, written as CSV for all stations together and read as the model jobs read it."""
     data, path = Catalog(spark, data_dir), scratch_path(spark, "history") + ".csv"
     exports.write_csv(exports.with_local_time(data.readings(), data.table("stations")), path)
-    return History(spark, path).observations().drop("loaded_at")
+    return History(spark, path).observations()
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on archive calls, landed responses and CSV exports."""
 
-from stationcast.plans.catalog_sql import LOCAL_TIME_TEXT, READINGS, VARIABLE_LIST, each, using
+from stationcast.plans.catalog_sql import LOCAL_TIME, LOCAL_TIME_TEXT, READINGS, VARIABLE_LIST, each, using
 from stationcast.variables import MEASURES, VARIABLES
 
 ARCHIVE_PENDING = """
@@ -111,7 +111,7 @@ _CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"\d\d\d\d-\d\d-\d\d[ T]{_CLOCK}:[0-5]\d(Z|[+-]{_CLOCK})?"
 
 CSV_LINES = using(
-    f"""SELECT file_id, line_no, station_id, time_column, time_text,
+    f"""SELECT file_id, line_no, station_id, header, time_text,
                if(regexp_full_match(time_text, '{_TIME}'),
                   try_cast(time_text || if(len(time_text) = 19, 'Z', '') AS TIMESTAMPTZ), NULL) AS ts,
                {each("if(isfinite({}), {}, NULL) AS {}", MEASURES)},
@@ -126,7 +126,7 @@ CSV_LINES = using(
                unnest(range(1, len(lines))) AS line_no, split(unnest(lines[2:]), ',') AS fields
         FROM files""",
     texts=f"""
-        SELECT file_id, line_no, station_id,
+        SELECT file_id, line_no, station_id, header,
                coalesce(list_position(header, 'date'), list_position(header, 'time'), 1) AS time_column,
                trim(fields[time_column], ' ') AS time_text,
                {each("trim(fields[list_position(header, '{}')], ' ') AS {}", VARIABLES)}
@@ -142,6 +142,22 @@ CSV_SCAN = f"""
     SELECT file_id, line_no, station_id, ts, {VARIABLE_LIST} FROM ({CSV_LINES})
     QUALIFY bool_and(ts IS NOT NULL) OVER (PARTITION BY file_id)"""
 
+IMPORT_HISTORY = using(
+    f"""SELECT station_id, ts, ({LOCAL_TIME})::DATE AS local_day, {VARIABLE_LIST}, file_id,
+               count(*) OVER instant AS n_candidates,
+               max(temperature_2m) OVER instant - min(temperature_2m) OVER instant AS temperature_spread
+        FROM candidates LEFT JOIN stations USING (station_id)
+        WINDOW instant AS (PARTITION BY station_id, ts)
+        QUALIFY row_number() OVER (instant ORDER BY n_named DESC NULLS FIRST, file_id DESC, line_no DESC) = 1""",
+    sound_lines=f"""
+        SELECT * REPLACE (if('precipitation' IN header, coalesce(precipitation, 0), NULL) AS precipitation),
+               len(list_intersect(header, {list(VARIABLES)})) AS n_named
+        FROM ({CSV_LINES}) QUALIFY bool_and(ts IS NOT NULL) OVER (PARTITION BY file_id)""",
+    candidates=f"""
+        FROM sound_lines WHERE n_named > 0 AND n_named = list_count([{VARIABLE_LIST}])
+        UNION ALL BY NAME SELECT station_id, ts, {VARIABLE_LIST} FROM ({READINGS})""",
+)
+
 CSV_QUARANTINE = f"""
     SELECT file_id, station_id, min(line_no) AS line_no, first(time_text ORDER BY line_no) AS bad_time,
            count(*) AS n_bad_lines

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.jobs import hub_trading
+from stationcast.jobs import hub_trading, range_trading
 from stationcast.models import probabilistic
-from stationcast.operators import books, execution, pricing, quotes, uncertainty, verification
+from stationcast.operators import backtests, books, execution, health, pricing, quotes, uncertainty, verification
 from stationcast.plans.catalog import Catalog, MarketCatalog
 from stationcast.sources.workspace import materialize, scratch_path
 
@@ -48,6 +48,33 @@ def probability_edge(
     return quotes.slot_signals(data.table("market_quotes"), data.markets(), fair, rule)
 
 
+def edge_backtest(spark: SparkSession, data_dir: str, rule: quotes.EdgeRule = quotes.EdgeRule()) -> DataFrame:
+    """What trading that edge every ten minutes would have earned in each market, after spread and costs."""
+    data = MarketCatalog(spark, data_dir)
+    fair, settled = data.fair_and_settled()
+    signals = quotes.slot_signals(data.table("market_quotes"), data.markets(), fair, rule)
+    return range_trading.store_backtest(backtests.edge_backtest(signals, settled, rule), scratch_path(spark, "edge"))
+
+
+def market_making_backtest(
+    spark: SparkSession, data_dir: str, distance_cents: int = 5, fee_cents: float = 1.5
+) -> DataFrame:
+    """What limit orders on both sides of each market's fair value would have earned."""
+    data = MarketCatalog(spark, data_dir)
+    fair, settled = data.fair_and_settled()
+    results = backtests.market_making_backtest(data.table("market_quotes"), fair, settled, distance_cents, fee_cents)
+    return range_trading.store_backtest(results, scratch_path(spark, "making"))
+
+
+def order_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trail from every fill to the signal at its time and the forecasts behind that signal."""
+    data = MarketCatalog(spark, data_dir)
+    priced = materialize(data.priced())
+    signals = quotes.slot_signals(data.table("market_quotes"), data.markets(), pricing.fair_values(priced))
+    trail = execution.audit_trail(data.table("trade_fills"), signals, priced, data.runs(), data.markets())
+    return range_trading.store_audit_trail(trail, scratch_path(spark, "trail"))
+
+
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether model or market probabilities better predict how range markets settle."""
     data = MarketCatalog(spark, data_dir)
@@ -104,3 +131,10 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped positions and daily returns after costs, from a model refitted every quarter."""
     features = Catalog(spark, data_dir).market_features()
     return hub_trading.backtest_strategy(features, scratch_path(spark, "backtest"))
+
+
+def trading_pauses(spark: SparkSession, data_dir: str, limits: health.PauseLimits = health.PauseLimits()) -> DataFrame:
+    """Whether data gaps, stale prices, forecast drift or poor coverage paused each hub's trading day."""
+    data = Catalog(spark, data_dir)
+    prices = data.table("hub_prices")
+    return health.trading_pauses(prices, prices, data.runs(), data.known_days(), data.table("stations"), limits)

@@ -12,6 +12,7 @@ from stationcast.plans.catalog_sql import (
 )
 from stationcast.plans.climate_sql import DEGREE_DAYS
 from stationcast.plans.forecasts_sql import HIGH_FORECASTS, LATEST_RUN_ASOF, ROLLING_ERROR_MOMENTS
+from stationcast.plans.quality_sql import DAILY_AS_KNOWN
 
 _IN_RANGE = "coalesce({0} >= low_f, true) AND coalesce({0} <= high_f, true)"
 
@@ -210,3 +211,62 @@ MARKET_FEATURES = using(
                {each("avg({}) AS {}", ("hdd_surprise", "cdd_surprise", "interval_width"))}
         FROM ({REGIONAL_SURPRISE}) GROUP BY ALL""",
 )
+
+EDGE_BACKTEST = using(
+    f"""SELECT market_id, target_day, n_slots, traded, final_position, outcome,
+               if(outcome != 'open' OR final_position = 0,
+                  cash - 1.5 * traded + if(outcome = 'yes', 100 * final_position, 0), NULL) AS pnl_cents
+        FROM totals JOIN ({MARKET_SETTLEMENT}) USING (market_id)""",
+    positions=f"SELECT *, if(side = 'no', -size, size) AS held FROM ({PROBABILITY_EDGE})",
+    orders="SELECT *, held - lag(held, 1, 0) OVER (PARTITION BY market_id ORDER BY slot_end) AS step FROM positions",
+    totals="""
+        SELECT market_id, count(*) AS n_slots, sum(abs(step)) AS traded, arg_max(held, slot_end) AS final_position,
+               sum(greatest(-step, 0) * yes_bid - greatest(step, 0) * yes_ask) AS cash
+        FROM orders GROUP BY market_id""",
+)
+
+ORDER_AUDIT_TRAIL = using(
+    f"""SELECT fill_id, book_id, fills.market_id, filled_at, fills.side, quantity, price_cents,
+               slot_end AS signal_at, fair, signals.side AS signal_side, providers, forecasts, newest_run_at,
+               CASE WHEN fill_id NOT IN (SELECT fill_id FROM ({_SOUND_FILLS})) THEN 'invalid'
+                    WHEN fills.market_id NOT IN (SELECT market_id FROM range_markets) THEN 'unlisted'
+                    WHEN slot_end IS NULL THEN 'no_signal'
+                    WHEN signals.side = 'none' THEN 'no_edge'
+                    WHEN signals.side = lower(trim(fills.side)) THEN 'followed'
+                    ELSE 'opposed' END AS verdict
+        FROM fills ASOF LEFT JOIN signals ON fills.market_id = signals.market_id AND filled_at >= slot_end""",
+    fills="SELECT DISTINCT * FROM trade_fills",
+    sources=f"""
+        SELECT market_id, list(provider ORDER BY provider) AS providers, list(tmax_f ORDER BY provider) AS forecasts,
+               max(available_at) AS newest_run_at
+        FROM ({RANGE_PROBABILITIES}) JOIN range_markets USING (market_id)
+        JOIN ({LATEST_RUN_ASOF}) USING (station_id, provider, target_day)
+        GROUP BY market_id""",
+    signals=f"FROM ({PROBABILITY_EDGE}) JOIN sources USING (market_id)",
+)
+
+TRADING_PAUSES = using(
+    """SELECT *, list_filter(
+                  [if(2 * n_reporting > n_stations, NULL, 'data_gap'),
+                   if(trade_day - last_price_day <= 5, NULL, 'stale_prices'),
+                   if(round(abs(bias), 6) > 3, 'drift', NULL),
+                   if(coverage < 0.65, 'coverage', NULL)],
+                  lambda reason: reason IS NOT NULL) AS pause_reasons
+       FROM judged""",
+    known=f"FROM ({DAILY_AS_KNOWN}) JOIN stations USING (station_id) WHERE tmax_known IS NOT NULL",
+    pairs=f"""
+        FROM known JOIN ({LATEST_RUN_ASOF}) AS runs
+        ON known.station_id = runs.station_id AND local_day = target_day""",
+    judged="""
+        SELECT hub_id, trade_day,
+               (SELECT count(*) FROM stations WHERE hub_id = here.hub_id) AS n_stations,
+               (SELECT count(*) FROM known WHERE hub_id = here.hub_id AND local_day = trade_day - 1) AS n_reporting,
+               (SELECT max(trade_day) FROM hub_prices
+                WHERE hub_id = here.hub_id AND trade_day < here.trade_day AND isfinite(close_price)
+                      AND close_price > 0 AND published_at <= here.trade_day + INTERVAL 18 HOUR) AS last_price_day,
+               bias, coverage
+        FROM (SELECT DISTINCT hub_id, trade_day FROM hub_prices) AS here,
+             (SELECT avg(tmax_f - tmax_known) AS bias,
+                     avg((tmax_known BETWEEN tmax_p10 AND tmax_p90)::INT) FILTER (tmax_p10 <= tmax_p90) AS coverage
+              FROM pairs WHERE hub_id = here.hub_id AND trade_day - target_day BETWEEN 1 AND 30)""",
+)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.operators import daily, monitoring
+from stationcast.operators import monitoring
 from stationcast.plans.catalog import Catalog
 
 
@@ -35,5 +35,4 @@ def peer_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's temperatures as known at the next decision time, beside the final ones."""
-    data = Catalog(spark, data_dir)
-    return daily.days_as_known(data.table("observations"), data.table("stations"))
+    return Catalog(spark, data_dir).known_days()
