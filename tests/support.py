@@ -32,7 +32,8 @@ _ARROW_TYPES = {
 # Columns that rest on the approximate normal distribution function, and how far they may be off.
 _LOOSE_COLUMNS = {
     **dict.fromkeys(["probability", "fair", "edge", "model_mean", "model_brier"], 3e-7),
-    "size": 3e-3,
+    **dict.fromkeys(["size", "final_position", "traded"], 3e-3),
+    "pnl_cents": 0.3,
 }
 
 
