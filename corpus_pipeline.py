@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ta
 that the stage before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm import decontamination, language_id, mixing, queries, simhash
 from stationcast.llm.documents import boxed, unboxed
+from stationcast.session import build_session
 from stationcast.sources.workspace import materialize, scratch_path
 
 
@@ -70,3 +73,12 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return materialize(write_token_ids(spark, docs, sf_dir, token_folder))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a shuffled store of token ids.")
+    parser.add_argument("data_dir", help="the folder with the tables documents and benchmark")
+    parser.add_argument("token_folder", help="a new folder for the token store")
+    options = parser.parse_args()
+    written = run(build_session(), options.data_dir, options.token_folder)
+    written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
