@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.llm.documents import utf8
+from stationcast.llm.documents import chunked, utf8
 from stationcast.llm.frame_of_reference import PERCENTILE, BlockWriter, read_ids
 from stationcast.llm.offsets import with_offsets
 from stationcast.llm.tokenizing import pack_ids, text_encoder
@@ -28,6 +28,7 @@ from stationcast.tasks import task_count
 FILE_IDS = 2**28
 
 _FILE_DOCUMENTS = 2**18
+_BYTES_AT_ONCE = 20 * 2**20
 _IDS_PER_READ = 2**21
 _ENTRY = pa.schema(
     {
@@ -60,18 +61,22 @@ def write_tokens(
     ids_folder = f"{filesystem.qualified(spark, folder)}/ids"
     tokenizer_json, end = Path(tokenizer_path).read_text(encoding="utf-8"), pack_ids([end_id])
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows = (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns))
-        encode = None
-        for stretch, members in groupby(rows, itemgetter(0)):
-            encode = encode or text_encoder(tokenizer_json)
+        encode = text_encoder(tokenizer_json)
+        for chunk in chunked(rows, _BYTES_AT_ONCE, lambda row: len(row[2]) + 100):
+            stretches, doc_ids, texts = zip(*chunk)
+            yield from zip(stretches, doc_ids, encode(texts))
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch, members in groupby(encoded(batches), itemgetter(0)):
             for number, first in enumerate(members):
                 name, order, entries = task_files.new_file_name(".pfor"), f"{stretch}\0{number:09d}", []
                 with task_files.create(f"{ids_folder}/{name}") as file:
                     writer = BlockWriter(file, percentile)
-                    for _, doc_id, text in chain([first], members):
+                    for _, doc_id, ids in chain([first], members):
                         offset = writer.n_ids
-                        writer.append(encode(text) + end)
+                        writer.append(ids + end)
                         entries.append((doc_id, name, order, offset, writer.n_ids - offset))
                         if writer.n_ids >= file_ids or len(entries) >= _FILE_DOCUMENTS:
                             break

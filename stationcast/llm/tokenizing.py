@@ -3,11 +3,14 @@
 import json
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stationcast.llm.documents import word_slices
+from stationcast.llm.documents import chunked
 
 # Under these steps of a tokenizer file, white space only parts words, and each is encoded alone.
 _WORDWISE_NORMALIZERS = [
@@ -25,25 +28,25 @@ _WORDWISE_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Latin and Cyrillic letters that those steps merely lower-case, and stops that they split off.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]+)([.,;:!?]*)")
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]+)(?P<stops>[.,;:!?]*)$"
 # Byte-level vocabularies write the bytes that are not printable in Latin-1 as the characters from 256.
 _BYTE_CHARS = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
-_CACHED_WORDS, _CACHED_WORD_BYTES = 600_000, 48
+_SPLIT_BYTES = 2**20
+_WORDS_AT_ONCE = 2**13
 
 
-def text_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to all its ids, as little-endian 32-bit integers.
+def text_encoder(tokenizer_json: str) -> Callable[[Sequence[bytes]], Iterator[bytes]]:
+    """A function from UTF-8 texts to all ids of each, as little-endian 32-bit integers.
 
     No special tokens are added, and the file's truncation and padding are ignored. Where the file's
-    steps guarantee the same ids, each distinct word is encoded once and remembered.
+    steps guarantee the same ids, a call encodes each distinct word once, so give it many texts.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _is_wordwise(tokenizer):
-        return lambda text: _encode(tokenizer, text.decode(errors="replace"))
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(b"".join(map(ids_of, words)) for words in word_slices(text))
+    if _is_wordwise(tokenizer):
+        return partial(_encode_by_word, tokenizer)
+    return lambda texts: (_encode(tokenizer, text.decode(errors="replace")) for text in texts)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
@@ -51,28 +54,38 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordIds(dict):
-    """A bounded cache of each word's packed ids. Plain words go straight to the tokenizer's model."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _encode(self.tokenizer, text)
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            spelling = text if text.isascii() else word.decode("latin-1").translate(_BYTE_CHARS)
-            ids = pack_ids([token.id for token in self.merge(spelling)])
-        if len(word) <= _CACHED_WORD_BYTES:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+def _encode_by_word(tokenizer: Tokenizer, texts: Sequence[bytes]) -> Iterator[bytes]:
+    """Plain words go straight to the tokenizer's model, and all others through all its steps."""
+    merge = tokenizer.model.tokenize
+
+    def encode_letters(letters: str) -> bytes:
+        spelling = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return pack_ids([token.id for token in merge(spelling)])
+
+    words, numbered_texts = _numbered_words(texts)
+    letters, stops = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    word_ids = pc.binary_join_element_wise(
+        _once_per_value(pc.utf8_lower(letters).fill_null(""), encode_letters),
+        _once_per_value(pc.coalesce(stops, words), partial(_encode, tokenizer)),
+        b"",
+    )
+    for some in numbered_texts:
+        yield from pc.binary_join(pa.ListArray.from_arrays(some.offsets, word_ids.take(some.values)), b"").to_pylist()
+
+
+def _numbered_words(texts: Sequence[bytes]) -> tuple[pa.Array, list[pa.ListArray]]:
+    """The distinct words of some texts, and each text as a list of their numbers, in small arrays."""
+    strings = (text.decode(errors="replace") for text in texts)
+    splits = [pc.ascii_split_whitespace(pa.array(some)) for some in chunked(strings, _SPLIT_BYTES)]
+    coded = pa.chunked_array([split.values for split in splits]).dictionary_encode().chunks
+    return coded[-1].dictionary, [pa.ListArray.from_arrays(one.offsets, own.indices) for one, own in zip(splits, coded)]
+
+
+def _once_per_value(strings: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    coded = strings.dictionary_encode()
+    starts = range(0, len(coded.dictionary), _WORDS_AT_ONCE)
+    slices = (coded.dictionary.slice(start, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False) for start in starts)
+    return pa.concat_arrays([pa.array(map(encode, some), pa.binary()) for some in slices]).take(coded.indices)
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:

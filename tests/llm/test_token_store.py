@@ -30,7 +30,8 @@ def library_ids():
 
 @pytest.fixture(scope="module")
 def encode():
-    return text_encoder(Path(tokenizer_path()).read_text())
+    encode_all = text_encoder(Path(tokenizer_path()).read_text())
+    return lambda text: list(encode_all([b"The first.", text, b""]))[1]
 
 
 def test_a_block_by_hand():
@@ -73,7 +74,7 @@ def test_every_alphabetic_character_equals_the_library(encode, library_ids):
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     path, text = tokenizer_path("byte_bpe_50k.json"), "Two  words,\nand more."
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert text_encoder(Path(path).read_text())(text.encode()) == pack_ids(expected)
+    assert list(text_encoder(Path(path).read_text())([text.encode()])) == [pack_ids(expected)]
 
 
 def test_the_query_equals_the_library(spark, tiny_dir, library_ids):
