@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.documents import boxed, chunked, unboxed, utf8
+from stationcast.llm.documents import bound_batches, boxed, chunked, unboxed, utf8
 from stationcast.llm.offsets import with_offsets
 from stationcast.sources.workspace import materialize
 
@@ -60,6 +60,7 @@ def with_matches(docs: DataFrame, items: DataFrame, settings: MatchSettings = Ma
     rows and null ids need no care. A null or empty text or item matches nothing, a repeated item
     counts once, and without items all lists are empty. Other columns stay, but for a ``matches``.
     """
+    bound_batches(docs)
     rows = boxed(docs, matches=F.array().cast(_MATCHES))
     for number, block in enumerate(_item_blocks(items, settings.block_chars)):
         if number:

@@ -6,10 +6,20 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 _SLICE_BYTES = 2**20
 _SPACE = re.compile(rb"\s")
 
 
+def bound_batches(rows: DataFrame) -> None:
+    """Have the session pass texts to Python in small batches, unless it has chosen a size itself.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def document_key() -> Column:
     """A join key that repeated rows share and that tells apart texts with the same or no ``doc_id``."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

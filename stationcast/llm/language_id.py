@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.documents import boxed, chunked, unboxed, utf8
+from stationcast.llm.documents import bound_batches, boxed, chunked, unboxed, utf8
 from stationcast.sources.tables import small_table
 from stationcast.sources.workspace import materialize
 from stationcast.tasks import for_each
@@ -20,7 +20,7 @@ from stationcast.tasks import for_each
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 1024
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**20
 # UTF-8 never uses this byte, so it can stand for what precedes a text.
 _START = b"\xff"
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
@@ -94,6 +94,7 @@ def fit_languages(
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6 bytes")
+    bound_batches(labelled)
     spark = labelled.sparkSession
     rows = labelled.select(F.col("lang").cast("string"), utf8("text").alias("text"))
     rows = rows.where("lang IS NOT NULL AND length(text) > 0").withColumn(
@@ -147,6 +148,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         }
         return pa.StructArray.from_arrays(list(verdict.values()), list(verdict))
 
+    bound_batches(docs)
     lettered = F.when(F.col("text").rlike(r"\p{L}"), utf8("text")).otherwise(F.lit(b""))
     judged = boxed(docs, verdict=identify(lettered)).select("row", "verdict.*")
     return unboxed(judged, "lang_pred", "score", "bits_per_byte")

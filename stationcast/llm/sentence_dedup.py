@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.llm.documents import boxed, chunked, document_key, unboxed, utf8
+from stationcast.llm.documents import bound_batches, boxed, chunked, document_key, unboxed, utf8
 
 # A line break, a full-width stop, or a stop before white space, with the white space that follows.
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]”’»]*+\s+))""")
@@ -68,6 +68,7 @@ def repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()) ->
         for chunk in chunked(rows, _BYTES_AT_ONCE, lambda row: len(row[2]) + 100):
             yield _occurrences(chunk, settings)
 
+    bound_batches(docs)
     keyed = docs.select(document_key().alias("key"), utf8("text").alias("text")).select("key.*", "text")
     spans = keyed.mapInArrow(occurrences, from_arrow_schema(_OCCURRENCE))
     # Known repeats need no comparing and are dealt by document instead.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.components import LINK_COLUMNS, connected_components, spanning_links
-from stationcast.llm.documents import boxed, document_key, unboxed, utf8, word_slices
+from stationcast.llm.documents import bound_batches, boxed, document_key, unboxed, utf8, word_slices
 from stationcast.operators.joins import attach
 from stationcast.sources.workspace import materialize
 
@@ -133,6 +133,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per row: its ``key``, its ``fingerprint`` and the fingerprint at the ``root`` of its group."""
+    bound_batches(docs)
     prints = materialize(
         docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
     )

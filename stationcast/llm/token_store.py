@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.llm.documents import chunked, utf8
+from stationcast.llm.documents import bound_batches, chunked, utf8
 from stationcast.llm.frame_of_reference import PERCENTILE, BlockWriter, read_ids
 from stationcast.llm.offsets import with_offsets
 from stationcast.llm.tokenizing import pack_ids, text_encoder
@@ -57,6 +57,7 @@ def write_tokens(
     once it holds ``file_ids`` ids. A null or empty text is just the end id, repeated rows are each
     written, other columns are ignored, and an empty table gives an empty store.
     """
+    bound_batches(docs)
     spark = docs.sparkSession
     ids_folder = f"{filesystem.qualified(spark, folder)}/ids"
     tokenizer_json, end = Path(tokenizer_path).read_text(encoding="utf-8"), pack_ids([end_id])

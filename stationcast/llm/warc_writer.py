@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.documents import utf8
+from stationcast.llm.documents import bound_batches, utf8
 from stationcast.operators.joins import attach
 from stationcast.sources import filesystem, task_files
 from stationcast.sources.workspace import materialize
@@ -48,6 +48,7 @@ def write_packages(
     record. Other columns are ignored, and an empty table gives no package. The list, of ``path`` and
     ``n_records``, is stored as the table ``packages``; files that it does not name are to be ignored.
     """
+    bound_batches(pages)
     spark = pages.sparkSession
     target, captured_at = filesystem.qualified(spark, folder), captured_at.astimezone(UTC)
     rows = pages.select(
