@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.joins import attach
-from stationcast.sources import filesystem, task_files
+from stationcast.sources import filesystem
 from stationcast.sources.tables import small_table
+from stationcast.sources.task_files import folder_entries, open_ranges
 from stationcast.sources.workspace import materialize
 from stationcast.tasks import ship_with_tasks, task_count
 
@@ -66,7 +67,7 @@ def _file_digests(spark: SparkSession, path: str) -> DataFrame:
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder in (folder for batch in batches for folder in batch["file_id"].to_pylist()):
-        sizes = {f"{folder}/{name}": size for name, size in task_files.entries(folder) if name[0] not in "._"}
+        sizes = {f"{folder}/{name}": size for name, size in folder_entries(folder) if name[0] not in "._"}
         yield pa.record_batch(
             {"file_id": pa.array(sizes.keys(), pa.string()), "n_bytes": pa.array(sizes.values(), pa.int64())}
         )
@@ -75,7 +76,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _stream_md5(paths: pa.Array) -> pa.Array:
     digests = [hashlib.md5(usedforsecurity=False) for _ in paths]
     for path, digest in zip(paths.to_pylist(), digests):
-        with task_files.open_ranges(path) as file:
+        with open_ranges(path) as file:
             while data := file.read(_READ_BYTES):
                 digest.update(data)
     return pa.array([digest.hexdigest() for digest in digests], pa.string())

@@ -2,6 +2,7 @@
 
 A task gives every file a new name and reports it in its output. Only files that a successful task
 reported are ever listed, so a lost or speculative attempt can leave unused files but no wrong ones.
+Import these functions by name: they then travel with a task, without this module's own imports.
 """
 
 import uuid
@@ -25,7 +26,7 @@ def new_file_name(suffix: str) -> str:
     return f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
 
 
-def create(path: str) -> pa.NativeFile:
+def create_file(path: str) -> pa.NativeFile:
     """Open a new file for writing from start to end, making its folder as needed."""
     system, location = _resolve(path)
     system.create_dir(location.rpartition("/")[0])
@@ -38,7 +39,7 @@ def open_ranges(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
-def entries(folder: str) -> Iterator[tuple[str, int | None]]:
+def folder_entries(folder: str) -> Iterator[tuple[str, int | None]]:
     """The name and size of everything directly in a folder. A folder has no size."""
     system, location = _resolve(folder)
     return ((entry.base_name, entry.size) for entry in system.get_file_info(FileSelector(location)))

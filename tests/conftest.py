@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.codegen.cache.maxEntries": "5000",
@@ -17,7 +18,9 @@ def spark():
         # Far from UTC and with daylight saving, so that any reliance on the session zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # Started from elsewhere, Python workers cannot import the library, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
