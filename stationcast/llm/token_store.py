@@ -22,7 +22,8 @@ from stationcast.llm.frame_of_reference import PERCENTILE, BlockWriter, read_ids
 from stationcast.llm.offsets import with_offsets
 from stationcast.llm.tokenizing import pack_ids, text_encoder
 from stationcast.operators.joins import attach
-from stationcast.sources import filesystem, task_files
+from stationcast.sources import filesystem
+from stationcast.sources.task_files import create_file, new_file_name, open_ranges
 from stationcast.tasks import task_count
 
 FILE_IDS = 2**28
@@ -72,8 +73,8 @@ def write_tokens(
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch, members in groupby(encoded(batches), itemgetter(0)):
             for number, first in enumerate(members):
-                name, order, entries = task_files.new_file_name(".pfor"), f"{stretch}\0{number:09d}", []
-                with task_files.create(f"{ids_folder}/{name}") as file:
+                name, order, entries = new_file_name(".pfor"), f"{stretch}\0{number:09d}", []
+                with create_file(f"{ids_folder}/{name}") as file:
                     writer = BlockWriter(file, percentile)
                     for _, doc_id, ids in chain([first], members):
                         offset = writer.n_ids
@@ -116,7 +117,7 @@ def read_tokens(index: DataFrame, packed: bool = False) -> DataFrame:
             for (path, _), rows in reads:
                 rows = list(rows)
                 low = int(starts[rows[0]])
-                with task_files.open_ranges(path) as file:
+                with open_ranges(path) as file:
                     ids = read_ids(file, low, int(stops[rows[-1]]))
                 parts = [ids[starts[row] - low : stops[row] - low] for row in rows]
                 values = [part.tobytes() if packed else part.astype(np.int64) for part in parts]

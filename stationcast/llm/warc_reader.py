@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stationcast.llm.documents import chunked
 from stationcast.llm.zip_directory import DEFLATED, STORED, data_position, read_directory
 from stationcast.operators.joins import attach
-from stationcast.sources import task_files
+from stationcast.sources.task_files import open_ranges
 from stationcast.sources.workspace import materialize
 from stationcast.tasks import task_count
 
@@ -113,7 +113,7 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _index_splits(path: str, split_bytes: int) -> Iterator[tuple]:
-    with task_files.open_ranges(path) as file:
+    with open_ranges(path) as file:
         try:
             members = list(read_directory(file))
             archives = [member for member in members if member.name.endswith((".warc", ".warc.gz"))]
@@ -137,7 +137,7 @@ def _index_entries(split: dict) -> Iterator[tuple]:
     """The entries whose line begins within a split, which is sought from the byte before it."""
     archives = {name.removeprefix("archive/"): (name, *extent) for name, extent in split["archives"]}
     at, size = max(split["low"] - 1, 0), split["index_size"]
-    with task_files.open_ranges(split["path"]) as file:
+    with open_ranges(split["path"]) as file:
         chunks = (
             file.read_at(min(_INDEX_READ_BYTES, size - low), split["index_at"] + low)
             for low in range(at, size, _INDEX_READ_BYTES)
@@ -185,7 +185,7 @@ def _fetch(ranges: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
     for (path, _), near in groupby(ranges, lambda place: (place[0], place[1] // _RECORD_READ_BYTES)):
         spans = [(position, position + length) for _, position, length in near]
         low, high = spans[0][0], max(stop for _, stop in spans)
-        with task_files.open_ranges(path) as file:
+        with open_ranges(path) as file:
             data = file.read_at(high - low, low)
         yield from (data[start - low : stop - low] for start, stop in spans)
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.documents import bound_batches, utf8
 from stationcast.operators.joins import attach
-from stationcast.sources import filesystem, task_files
+from stationcast.sources import filesystem
+from stationcast.sources.task_files import create_file, new_file_name
 from stationcast.sources.workspace import materialize
 
 PACKAGE_BYTES = 2**30
@@ -70,7 +71,7 @@ def write_packages(
             for row in zip(*batch.columns)
         )
         for record in records:
-            path = f"{target}/{task_files.new_file_name('.wacz')}"
+            path = f"{target}/{new_file_name('.wacz')}"
             n_records = _write_package(path, chain([record], records), package_bytes)
             yield pa.record_batch({"path": [path], "n_records": [n_records]})
 
@@ -82,7 +83,7 @@ def write_packages(
 def _write_package(path: str, records: Iterator[tuple[str, dict, bytes]], package_bytes: int) -> int:
     """Take records into one package until it is full, and return their number."""
     lines, size, digest = [], 0, hashlib.sha256()
-    with task_files.create(path) as file, zipfile.ZipFile(file, "w") as package:
+    with create_file(path) as file, zipfile.ZipFile(file, "w") as package:
         with package.open(f"archive/{_RECORDS_NAME}", "w", force_zip64=True) as member:
             for key, fields, data in records:
                 place = {"filename": _RECORDS_NAME, "offset": size, "length": len(data)}
