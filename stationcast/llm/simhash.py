@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.components import LINK_COLUMNS, connected_components, spanning_links
+from stationcast.llm.deletions import drop_listed, stored_block
 from stationcast.llm.documents import bound_batches, boxed, document_key, unboxed, utf8, word_slices
 from stationcast.operators.joins import attach
 from stationcast.sources.workspace import materialize
@@ -74,7 +75,8 @@ def drop_near_duplicates(
     A null id ranks last, and a hash of the text breaks ties. Of rows equal in id and text, any one
     stays. Null and empty texts are one group. An empty table stays empty.
     """
-    members = materialize(_members(docs, shingle_words, max_distance).groupBy("root", "key").count())
+    rows = _members(docs, shingle_words, max_distance, stored_block(docs))
+    members = materialize(rows.groupBy("root", "key").count())
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     groups = members.groupBy("root").agg(first.alias("first"), F.sum("count").alias("count"))
     groups = materialize(groups.where("count > 1"))
@@ -83,11 +85,11 @@ def drop_near_duplicates(
         .where("key != first OR count > 1")
         .selectExpr("key", "key = first AS keep_one")
     )
-    keyed = boxed(docs, key=document_key())
-    kept = keyed.join(surplus, "key", "left_anti")
+    kept = drop_listed(docs, rows.select("key", "block").distinct().join(surplus, "key", "left_semi"))
     repeated = surplus.where("keep_one")
     if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        copies = boxed(docs, key=document_key()).join(repeated, "key", "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
     return unboxed(kept)
 
 
@@ -131,12 +133,11 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingle_count).tobytes(), signed=True)
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Per row: its ``key``, its ``fingerprint`` and the fingerprint at the ``root`` of its group."""
+def _members(docs: DataFrame, shingle_words: int, max_distance: int, block: Column | None = None) -> DataFrame:
+    """Per row: its ``key``, ``block`` and ``fingerprint``, and the fingerprint at the ``root`` of its group."""
     bound_batches(docs)
-    prints = materialize(
-        docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
-    )
+    columns = docs.select(document_key(), F.lit(block).cast("bigint"), fingerprint("text", shingle_words))
+    prints = materialize(columns.toDF("key", "block", "fingerprint"))
     rooted = attach(prints, hamming_components(prints, max_distance), ["fingerprint"], "key", "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 

@@ -10,6 +10,7 @@ from stationcast.llm import queries
 from stationcast.llm.components import connected_components, spanning_links
 from stationcast.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups
 from stationcast.sources.tables import small_table
+from stationcast.sources.workspace import materialize
 from tests.llm.support import assert_keeps_columns, documents, in_order, prose, smallest_reachable, tuples
 
 
@@ -84,9 +85,17 @@ def test_odd_rows(spark, spread_out):
     expected = [(doc_id, plain_fingerprint(text), first) for (doc_id, text), first in zip(rows, first_ids)]
     found = [(doc_id, value % 2**64, first) for doc_id, value, first in near_duplicate_groups(docs).collect()]
     assert in_order(found) == in_order(expected)
-    kept = drop_near_duplicates(docs)
-    assert tuples(kept, "doc_id") == in_order(zip(set(first_ids)))
-    assert_keeps_columns(kept, docs)
+    for kept in map(drop_near_duplicates, (docs, materialize(docs))):
+        assert tuples(kept, "doc_id") == in_order(zip(set(first_ids)))
+        assert_keeps_columns(kept, docs)
+
+
+def test_stored_texts_are_not_shuffled(spark, spread_out, capsys):
+    stored = materialize(documents(spark, [(doc_id, prose(doc_id % 5, 20)) for doc_id in range(60)]))
+    kept = drop_near_duplicates(stored.where("doc_id > 0").select("doc_id", "text"))
+    assert tuples(kept, "doc_id") == list(zip(range(1, 6)))
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_an_empty_table(spark):
