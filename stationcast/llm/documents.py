@@ -1,8 +1,13 @@
 """What the text operators share: a document's identity, and bounded pieces of long inputs."""
 
+import ctypes
+import gc
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,24 @@ def bound_batches(rows: DataFrame) -> None:
         rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand a worker's free pages back to the system before and after a task with a large working set.
+
+    Workers outlive their tasks, and each of their allocators would otherwise keep its own peak.
+    """
+
+    def release() -> None:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if os.name == "posix" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+            c_library.malloc_trim(0)
+
+    release()
+    yield
+    release()
+
+
 def document_key() -> Column:
     """A join key that repeated rows share and that tells apart texts with the same or no ``doc_id``."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

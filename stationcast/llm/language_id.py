@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.documents import bound_batches, boxed, chunked, unboxed, utf8
+from stationcast.llm.documents import bound_batches, boxed, chunked, returning_memory, unboxed, utf8
 from stationcast.sources.tables import small_table
 from stationcast.sources.workspace import materialize
 from stationcast.tasks import for_each
@@ -20,7 +20,7 @@ from stationcast.tasks import for_each
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 1024
-_BYTES_AT_ONCE = 2**20
+_BYTES_AT_ONCE = 2**19
 # UTF-8 never uses this byte, so it can stand for what precedes a text.
 _START = b"\xff"
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
@@ -108,13 +108,8 @@ def fit_languages(
     sample = sample.where("draw <= share").select("lang", "text").distinct()
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch["lang"].dictionary_encode()
-            for code, language in enumerate(labels.dictionary):
-                texts = batch["text"].filter(labels.indices.to_numpy() == code)
-                for _, _, grams in _gram_chunks(texts, order):
-                    grams, counts = np.unique(grams, return_counts=True)
-                    yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
+        with returning_memory():
+            yield from (counts for batch in batches for counts in _gram_counts(batch, order))
 
     partial_counts = sample.mapInArrow(count_grams, "lang string, gram bigint, n bigint")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -168,6 +163,14 @@ def drop_unidentified(
     return unboxed(judged.where((F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)))
 
 
+def _gram_counts(labelled: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
+    labels = labelled["lang"].dictionary_encode()
+    for code, language in enumerate(labels.dictionary):
+        for _, _, grams in _gram_chunks(labelled["text"].filter(labels.indices.to_numpy() == code), order):
+            grams, counts = np.unique(grams, return_counts=True)
+            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
+
+
 def _gram_chunks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The gram that ends at every byte, in bounded chunks, with each stretch's text and first gram."""
     stretches = (

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stationcast.llm.documents import bound_batches, chunked, utf8
+from stationcast.llm.documents import bound_batches, chunked, returning_memory, utf8
 from stationcast.llm.frame_of_reference import PERCENTILE, BlockWriter, read_ids
 from stationcast.llm.offsets import with_offsets
 from stationcast.llm.tokenizing import pack_ids, text_encoder
@@ -29,7 +29,7 @@ from stationcast.tasks import task_count
 FILE_IDS = 2**28
 
 _FILE_DOCUMENTS = 2**18
-_BYTES_AT_ONCE = 20 * 2**20
+_BYTES_AT_ONCE = 12 * 2**20
 _IDS_PER_READ = 2**21
 _ENTRY = pa.schema(
     {
@@ -85,8 +85,12 @@ def write_tokens(
                     writer.finish()
                 yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
 
+    def write_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with returning_memory():
+            yield from write_files(batches)
+
     entry_columns = from_arrow_schema(_ENTRY)
-    _in_stretches(docs, order_by).mapInArrow(write_files, entry_columns).write.parquet(f"{folder}/documents")
+    _in_stretches(docs, order_by).mapInArrow(write_task, entry_columns).write.parquet(f"{folder}/documents")
     entries = spark.read.schema(entry_columns).parquet(f"{folder}/documents")
     files = entries.groupBy("file", "file_order").agg(F.sum("n_tokens").alias("n_ids"))
     with_offsets(files, ["file_order"], {"first_id": "n_ids"}).write.parquet(f"{folder}/files")
