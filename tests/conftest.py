@@ -7,6 +7,9 @@ from stationcast.session import build_session
 from tests.awkward_tables import awkward_rows
 from tests.support import write_tables
 
+# A failed task is run again, as it is on a cluster that loses an executor.
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
     }
     # Started from elsewhere, Python workers cannot import the library, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("workers")):
-        session = build_session("local[*]", settings)
+        session = build_session(f"local[*, {TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
