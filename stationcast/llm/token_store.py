@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,9 +72,11 @@ def write_tokens(
             yield from zip(stretches, doc_ids, encode(texts))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # As a column, the partition would be folded to 0 for a table that is part of the plan.
+        partition = TaskContext.get().partitionId()
         for stretch, members in groupby(encoded(batches), itemgetter(0)):
             for number, first in enumerate(members):
-                name, order, entries = new_file_name(".pfor"), f"{stretch}\0{number:09d}", []
+                name, order, entries = new_file_name(".pfor"), f"{stretch}\0{partition:09d}\0{number:09d}", []
                 with create_file(f"{ids_folder}/{name}") as file:
                     writer = BlockWriter(file, percentile)
                     for _, doc_id, ids in chain([first], members):
@@ -136,10 +139,10 @@ def read_tokens(index: DataFrame, packed: bool = False) -> DataFrame:
 
 
 def _in_stretches(docs: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Ids and texts in stretches of consecutive rows, whose names sort in the order of the whole."""
+    """Ids and texts in stretches of consecutive rows, which are in order by name and then partition."""
 
     def named(rows: DataFrame, *leading: Column) -> DataFrame:
-        stretch = F.concat_ws("\0", *leading, F.format_string("%09d", F.spark_partition_id()))
+        stretch = F.concat_ws("\0", *leading)
         return rows.select(stretch.alias("stretch"), F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
 
     if order_by:
