@@ -4,17 +4,22 @@ Every span of consecutive sentences is hashed, equal spans meet in one shuffle,
 under a span that is not the first of its kind are removed. A task settles the repeats within each
 batch itself and sends only one occurrence to the span's partition, so that a passage found in a
 third of all documents is no hot key.
+
+Text that runs on without stops, such as a transcript, is cut into sentences by winnowing (Schleimer,
+Wilkerson and Aiken, 2003). Those cuts depend only on nearby words, so all copies of a passage share them.
 """
 
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import add
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,6 +28,9 @@ from stationcast.llm.documents import bound_batches, boxed, chunked, document_ke
 
 # A line break, a full-width stop, or a stop before white space, with the white space that follows.
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]”’»]*+\s+))""")
+_WORD = re.compile(r"\S+\s*")
+# With a cut in every 8 words, any passage of over 50 holds a whole span of the default size.
+_RUN_ON_WORDS, _WINNOWED_WORDS = 50, 8
 _BYTES_AT_ONCE = 2**23
 _OCCURRENCE = pa.schema(
     {
@@ -54,14 +62,24 @@ class SpanSettings:
 
 
 def split_sentences(text: str) -> list[str]:
-    """A text's sentences, each with the white space after it. Leading white space belongs to none."""
-    parts = _SENTENCE_END.split(text.lstrip())
-    sentences = list(map(add, parts[::2], parts[1::2]))
-    return [*sentences, parts[-1]] if parts[-1] else sentences
+    """A text's sentences, each with the white space after it. Leading white space belongs to none.
+
+    A stretch of over 50 words without a stop or a line break is cut into sentences of at most 8.
+    """
+    parts, sentences = _SENTENCE_END.split(text.lstrip()), []
+    for sentence in map(add, parts[::2], [*parts[1::2], ""]):
+        if len(sentence) > 2 * _RUN_ON_WORDS and len(sentence.split(maxsplit=_RUN_ON_WORDS)) > _RUN_ON_WORDS:
+            sentences += _winnowed(sentence)
+        elif sentence:
+            sentences.append(sentence)
+    return sentences
 
 
 def repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()) -> DataFrame:
-    """Every span that occurred before: its document's ``key``, and sentences ``start`` up to ``stop``."""
+    """The sentences under spans that occurred before: a document's ``key``, and ``start`` up to ``stop``.
+
+    A row may stand for several adjoining spans, and rows may overlap.
+    """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns))
@@ -108,15 +126,31 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
 
 
 def _occurrences(docs: Sequence[tuple], settings: SpanSettings) -> pa.RecordBatch:
-    """The spans of some ``(doc_id, text_hash, text)``, marked where an earlier one of them has it too."""
+    """Each span's first occurrence in some ``(doc_id, text_hash, text)``, and the others joined in runs."""
     seen, rows = set(), []
     for doc_id, text_hash, text in sorted(set(docs), key=lambda doc: (doc[0] is None, doc[0] or 0, doc[1])):
+        runs = []
         for start, stop, digest in _spans(text.decode(errors="replace"), settings):
-            rows.append((doc_id, text_hash, start, stop, digest, digest in seen))
-            seen.add(digest)
+            if digest not in seen:
+                seen.add(digest)
+                rows.append((doc_id, text_hash, start, stop, digest, False))
+            elif runs and start <= runs[-1][1]:
+                runs[-1][1] = max(runs[-1][1], stop)
+            else:
+                runs.append([start, stop])
+        rows += [(doc_id, text_hash, start, stop, None, True) for start, stop in runs]
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_OCCURRENCE)))
 
 
+def _winnowed(run_on: str) -> list[str]:
+    """Cut after every word that has the smallest hash in some window of words."""
+    words = _WORD.findall(run_on)
+    hashes = np.array([xxhash.xxh32_intdigest(word.rstrip().lower().encode()) for word in words])
+    smallest = sliding_window_view(hashes, _WINNOWED_WORDS).argmin(axis=1)
+    cuts = np.union1d(np.arange(len(smallest)) + smallest + 1, [0, len(words)])
+    return ["".join(words[start:stop]) for start, stop in pairwise(cuts.tolist())]
+
+
 def _spans(text: str, settings: SpanSettings) -> Iterator[tuple[int, int, bytes]]:
     sentences = [" ".join(sentence.split()).encode() for sentence in split_sentences(text.lower())]
     words_before = list(accumulate((sentence.count(b" ") + 1 for sentence in sentences), initial=0))

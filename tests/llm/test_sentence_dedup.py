@@ -47,10 +47,25 @@ def test_sentences_add_up_to_the_text(text):
     assert "".join(sentences) == text.lstrip() and all(sentence.strip() for sentence in sentences)
 
 
+@given(st.lists(st.sampled_from(["a", "bb", "Ö", "c,"]), min_size=51, max_size=90))
+def test_a_run_on_is_cut_alike_whatever_its_case_and_spacing(words):
+    plain, loud = " ".join(words), " \t".join(words).upper()
+    lengths = [len(sentence.split()) for sentence in split_sentences(plain)]
+    assert lengths == [len(sentence.split()) for sentence in split_sentences(loud)]
+    assert "".join(split_sentences(loud)) == loud and 1 <= min(lengths) <= max(lengths) <= 8
+
+
+def test_a_passage_is_found_within_text_without_stops(spark):
+    rows = [(n, f"{prose(100 + n, n % 30)} {prose(n % 40, 51)} {prose(200 + n, n % 17)}") for n in range(80)]
+    cleaned = remove_repeated_spans(documents(spark, rows)).collect()
+    lost = {row.doc_id: len(rows[row.doc_id][1].split()) - len(row.text.split()) for row in cleaned}
+    assert all(lost[n] == 0 and 15 <= lost[n + 40] <= 51 for n in range(40))
+
+
 @pytest.mark.parametrize("settings", [SpanSettings(), SpanSettings(2, 0, 1000)])
 def test_removal_equals_one_pass_in_order(spark, settings):
     rng = random.Random(3)
-    pool = [prose(seed, words) + "." for seed, words in enumerate([1, 2, 4, 6, 9, 25, 45])]
+    pool = [prose(seed, words) + "." for seed, words in enumerate([1, 2, 4, 6, 9, 25, 45, 70])]
     rows = [(doc_id, " ".join(rng.choices(pool, k=rng.randrange(9)))) for doc_id in range(150)]
     cleaned = remove_repeated_spans(documents(spark, rows), settings).collect()
     assert {row.doc_id: row.text.split() for row in cleaned} == surviving_words(rows, settings)
