@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.times import decision_time
+from stationcast.functions.times import decision_time, first_decision_day
 from stationcast.models.boosting import BoostedModel, BoostingSettings
 from stationcast.models.next_day import NEXT_DAY_SETTINGS, Holdout, NextDayModels
 from stationcast.models.returns import RETURN_SETTINGS, fit_return_model, with_return_features
@@ -17,10 +17,11 @@ from stationcast.operators.health import PauseLimits, trading_pauses
 from stationcast.operators.hubs import HUB_DAY_KEY, WEATHER_SIGNALS, PositionRule, market_features
 from stationcast.sources import archive, filesystem
 from stationcast.sources.reports import write_report
-from stationcast.sources.tables import read_table, table_path
+from stationcast.sources.tables import SCHEMAS, read_table, table_path
 from stationcast.sources.workspace import materialize, scratch_block
 from stationcast.streaming.base import arriving_files, combine
 from stationcast.streaming.observations import DailyStream
+from stationcast.variables import READING_KEY
 
 # The provider name under which the cycle's own forecasts join the outside ones.
 OWN_PROVIDER = "stationcast"
@@ -52,8 +53,8 @@ def run_cycle(
     """Decide every hub's position at 18:00 UTC on ``decision_day``, from a folder of the declared tables.
 
     That one time drives all stages. The weather models forecast the next day from the last whole
-    one, prices and outside forecasts count if they were out by then, and ages are measured from it.
-    Readings count as they have arrived, so a cycle for a past day also sees their later revisions.
+    one. Readings, prices and outside forecasts count if they were out by then, and ages are measured
+    from it. To replay past days, run them in order: what one cycle has ingested stays known to all.
 
     Ingest reads only the files that earlier cycles have not seen. Every later stage is stored under
     ``cycles/{decision_day}``, and a rerun resumes after the last finished one. Cycles with the same
@@ -67,7 +68,7 @@ def run_cycle(
         _once(spark, path, lambda: build().write.parquet(path, mode="overwrite"))
         return spark.read.parquet(path)
 
-    ingest = _Ingest(spark, f"{output}/history", stations)
+    ingest = KnownDaysStream(spark, f"{output}/history", stations, decision_day)
     arrivals = [arriving_files(spark, name, table_path(data_dir, name)) for name in _STREAMED_TABLES]
     _once(spark, f"{folder}/ingest", lambda: ingest.catch_up(combine(*arrivals)))
     with scratch_block(spark):
@@ -104,10 +105,35 @@ def run_cycle(
     return signals
 
 
-class _Ingest(DailyStream):
-    """Daily summaries from observations and from archive rows, which count as loaded on landing."""
+class KnownDaysStream(DailyStream):
+    """Daily summaries of the observations and archive responses that were there at a day's decision.
+
+    Archive rows count as loaded on landing. What arrived too late waits in a table for a later day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, stations: DataFrame | None, decision_day: date) -> None:
+        super().__init__(spark, folder, stations)
+        self.is_due = F.col("due_day") <= decision_day
+        schema = f"""
+            {SCHEMAS["observations"]}, response_id bigint, landed_at timestamp, http_status int, payload string,
+            due_day date"""
+        self.waiting = self.table("waiting", schema, [*READING_KEY, "loaded_at", "response_id"], day="due_day")
+
+    def catch_up(self, arrivals: DataFrame) -> DataFrame:
+        due = self.waiting.read().where(self.is_due)
+        if not due.isEmpty():
+            with scratch_block(self.spark):
+                self._ingest(due)
+            self.waiting.delete(due)
+        return super().catch_up(arrivals)
 
     def apply(self, batch: DataFrame) -> None:
+        dated = batch.withColumn("arrived_at", F.coalesce("loaded_at", "landed_at"))
+        dated = dated.withColumn("due_day", first_decision_day("arrived_at"))
+        self.waiting.upsert(dated.where(~self.is_due).dropDuplicates(self.waiting.keys))
+        self._ingest(dated.where(self.is_due | F.isnull("due_day")))
+
+    def _ingest(self, batch: DataFrame) -> None:
         responses = batch.where("response_id IS NOT NULL").select(
             "response_id", "station_id", "landed_at", "http_status", "payload"
         )

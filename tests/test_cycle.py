@@ -7,10 +7,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from stationcast.jobs.cycle import CycleSettings, run_cycle
+from stationcast.jobs.cycle import CycleSettings, KnownDaysStream, run_cycle
 from stationcast.models.boosting import BoostingSettings
+from stationcast.plans.catalog import Catalog
 from stationcast.sources.tables import SCHEMAS
-from tests.support import Stopped, arrow_table, observation, stopping_before, to_pandas, utc
+from stationcast.streaming.base import combine
+from tests.support import Stopped, arrow_table, observation, stopping_before, to_pandas, utc, write_tables
 
 SETTINGS = CycleSettings(weather=BoostingSettings(2, 3))
 FRIDAY, MONDAY = date(2025, 11, 7), date(2025, 11, 10)
@@ -63,6 +65,21 @@ def test_a_stopped_cycle_resumes_and_the_next_one_adds_new_data(cycle, folder):
     assert [log["inputs"]["observations"]["n_files"] for log in logs] == [1, 2]
 
 
+def test_a_revision_after_the_decision_waits_for_the_next_one(spark, tmp_path):
+    noon, decision = utc("2025-11-06T18:00"), utc("2025-11-07T18:00")
+    in_time = observation(1, noon, 60.0, loaded_at=decision)
+    too_late = observation(1, noon, 90.0, loaded_at=decision + timedelta(seconds=1))
+    data = Catalog(spark, write_tables(tmp_path, observations=[observation(1, noon), in_time, too_late, too_late]))
+
+    def high_and_waiting(day):
+        stream = KnownDaysStream(spark, str(tmp_path / "history"), None, day)
+        days = stream.catch_up(combine(data.stream("observations"), data.stream("archive_responses")))
+        return [row.tmax_f for row in days.collect()], stream.waiting.read().count()
+
+    assert high_and_waiting(FRIDAY) == ([60], 1)
+    assert high_and_waiting(MONDAY) == ([90], 0)
+
+
 def test_another_weather_model_moves_the_inputs_of_the_signal(cycle):
     usual, other = cycle(FRIDAY), cycle(FRIDAY, "other", CycleSettings(weather=BoostingSettings(1, 1)))
     surprises = ["hdd_surprise", "cdd_surprise"]
