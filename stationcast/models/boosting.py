@@ -15,7 +15,7 @@ from stationcast.operators.splits import DEFAULT_SEED
 from stationcast.sources import filesystem
 from stationcast.sources.lineage import content_digest
 from stationcast.sources.reports import read_names, write_names
-from stationcast.sources.workspace import shared_folder
+from stationcast.sources.workspace import scratch_path, shared_folder
 
 # Every level of every tree is a job. Below this many values a task costs more to start than to run.
 _VALUES_PER_TASK = 2**20
@@ -136,6 +136,21 @@ class BoostedModel:
         """Mean ``absolute`` or ``squared`` error of the model cut after each of its trees."""
         return list(self.trees.evaluateEachIteration(labelled_vectors(rows, self.features, label), loss))
 
+    def error_reductions(self, spark: SparkSession) -> dict[str, float]:
+        """The squared training error that the splits on each feature removed.
+
+        MLlib's own importances count every tree as if it took a full step. A residual that many
+        small steps fit again and again, as noise is, would then outweigh what the model learned.
+        """
+        path = scratch_path(spark, "trees")
+        self.trees.write().session(spark).save(path)
+        splits = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+        # The first tree fits the label whole. The others fit twice the residual and add a step of that.
+        step = self.settings.learning_rate / 2
+        removed = F.expr("gain * impurityStats[0]") * F.when(F.col("treeID") == 0, 1.0).otherwise(step - step**2)
+        totals = dict(splits.groupBy("split.featureIndex").agg(F.sum(removed)).collect())
+        return {name: totals.get(place, 0.0) for place, name in enumerate(self.features)}
+
 
 def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add MLlib's ``features`` vector, unless the table has it already."""

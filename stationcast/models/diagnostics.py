@@ -37,9 +37,9 @@ def feature_importance(spark: SparkSession, models: NextDayModels, train_rows: i
     """Each feature's share of the squared error that a model's splits removed, and its rank."""
     shares = []
     for target in EXTREMES:
-        model = getattr(models, target)
-        pairs = zip(model.features, model.trees.featureImportances.toArray().tolist())
-        shares += [(target, name, place, share) for place, (name, share) in enumerate(pairs, start=1)]
+        removed = getattr(models, target).error_reductions(spark)
+        total = sum(removed.values()) or 1.0
+        shares += [(target, name, place, removed[name] / total) for place, name in enumerate(removed, start=1)]
     by_importance = Window.partitionBy("target").orderBy(F.desc("importance"), "position")
     schema = "target string, feature string, position int, importance double"
     return small_table(spark, shares, schema).withColumns(
