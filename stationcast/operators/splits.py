@@ -33,6 +33,8 @@ def rows_for_days(rows: DataFrame, days: DataFrame) -> DataFrame:
 
 def with_day_labels(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Add to each reading what a table of distinct days says of its day, such as the ``split``."""
+    # If the labels need the counts too, both come from one aggregation of the readings.
+    days = days.where("n_rows > 0")
     return attach(rows, days.drop("n_rows"), ["local_day"], "ts", key_counts=days.withColumnRenamed("n_rows", "count"))
 
 

@@ -54,6 +54,11 @@ def test_versions_are_reduced_and_narrowed_before_the_first_shuffle(spark, tiny_
     assert "precipitation" not in before_shuffle
 
 
+def test_the_days_of_a_split_are_counted_once(spark, tiny_dir):
+    plan = final_plan(validation.grouped_split(spark, tiny_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(local_day#\d+, \d+\).*\n.*HashAggregate", plan)) == 1
+
+
 def test_a_payload_is_parsed_once(spark, tiny_dir):
     assert final_plan(ingest.arrays_to_rows(spark, tiny_dir)).count("from_json(") == 1
 
