@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from stationcast.sources.workspace import scratch_block
 
 PERIOD_SETTING = "spark.stationcast.partitionPeriod"
 
+_LONGER_PERIOD = {"day": "month", "week": "quarter", "month": "year", "quarter": "year", "year": "year"}
+
 
 def arriving_files(
     spark: SparkSession, table: str, path: str, files_per_batch: int = 10_000
@@ -75,6 +78,11 @@ class StoredStream(ABC):
         period = self.spark.conf.get(PERIOD_SETTING, DEFAULT_PERIOD)
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, order, day, period)
 
+    def summary_table(self, name: str, schema: str, keys: Sequence[str], day: str) -> KeyedTable:
+        """A table with one row for dozens of readings. Its periods are longer, or its files would be tiny."""
+        table = self.table(name, schema, keys, day=day)
+        return replace(table, period=_LONGER_PERIOD[table.period])
+
     def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with scratch_block(self.spark):
             self.apply(batch)

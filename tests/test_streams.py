@@ -134,6 +134,19 @@ def test_a_revision_lowers_a_high_and_can_remove_the_day(spark, tmp_path):
         assert [row.tmax_f for row in stream.catch_up(inbox.arrivals()).collect()] == highs
 
 
+def test_summaries_are_stored_in_longer_periods_than_readings(spark, tmp_path):
+    stream, inbox = DailyStream(spark, str(tmp_path / "state"), None), Inbox(spark, tmp_path, "observations")
+    noons = [utc(f"{day} 18:00") for day in ("2023-12-15", "2024-01-15", "2024-06-15")]
+    inbox.deliver(observations=[observation(1, noon) for noon in noons])
+    assert stream.catch_up(inbox.arrivals()).count() == 3
+
+    def periods(table):
+        return {file.split("in_period=")[1][:7] for file in table.read().inputFiles()}
+
+    assert periods(stream.readings) == {"2023-12", "2024-01", "2024-06"}
+    assert periods(stream.days) == {"2023-01", "2024-01"}
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     stream, inbox = DailyStream(spark, str(tmp_path / "state"), None), Inbox(spark, tmp_path, "observations")
     running = stream.start(inbox.arrivals(), every="1 second")
