@@ -1,4 +1,4 @@
-"""Removing passages that occur more than once, by sliding spans of sentences.
+"""Removing passages that occur more than once, by sliding spans of sentences and windows of words.
 
 Every span of consecutive sentences is hashed, equal spans meet in one shuffle, and all sentences
 under a span that is not the first of its kind are removed. A task settles the repeats within each
@@ -7,13 +7,19 @@ third of all documents is no hot key.
 
 Text that runs on without stops, such as a transcript, is cut into sentences by winnowing (Schleimer,
 Wilkerson and Aiken, 2003). Those cuts depend only on nearby words, so all copies of a passage share them.
+
+A passage may also start and end within sentences, so the words under every repeated window of 51 go
+too. Each window picks one of its phrases as its anchor, again by winnowing, and neighbouring windows
+with the same anchor travel as one span. If that span occurred before, so did all its windows. Only
+where different spans share an anchor, as at the ends of a passage, are windows compared one by one.
 """
 
 import re
+import struct
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 from operator import add
 
 import numpy as np
@@ -25,24 +31,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.llm.documents import bound_batches, boxed, chunked, document_key, unboxed, utf8
+from stationcast.operators.joins import prefilter
+from stationcast.sources.workspace import materialize
 
 # A line break, a full-width stop, or a stop before white space, with the white space that follows.
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]”’»]*+\s+))""")
 _WORD = re.compile(r"\S+\s*")
-# With a cut in every 8 words, any passage of over 50 holds a whole span of the default size.
 _RUN_ON_WORDS, _WINNOWED_WORDS = 50, 8
-_BYTES_AT_ONCE = 2**23
+_WINDOW_WORDS, _ANCHOR_WORDS = 51, 16
+_PHRASE_WEIGHTS = np.cumprod(np.full(_ANCHOR_WORDS, 0x9E3779B97F4A7C15, np.uint64))
+_BYTES_AT_ONCE, _BYTES_PER_WINDOW = 2**23, 64
 _OCCURRENCE = pa.schema(
     {
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
+        "in_words": pa.bool_(),
         "start": pa.int32(),
         "stop": pa.int32(),
-        "digest": pa.binary(),
+        "anchor": pa.int64(),
+        "digest": pa.int64(),
         "is_repeat": pa.bool_(),
     }
 )
 
+# in_words, start, stop, anchor and digest. Spans are equal if they agree in the last two.
+_Span = tuple[bool, int, int, int, int]
+
 
 @dataclass(frozen=True)
 class SpanSettings:
@@ -76,24 +90,25 @@ def split_sentences(text: str) -> list[str]:
 
 
 def repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()) -> DataFrame:
-    """The sentences under spans that occurred before: a document's ``key``, and ``start`` up to ``stop``.
+    """What occurred before: a document's ``key``, and its sentences from ``start`` up to ``stop``.
 
-    A row may stand for several adjoining spans, and rows may overlap.
+    Where ``in_words`` is true, those two count words instead. A row may stand for several adjoining
+    spans, and rows may overlap.
     """
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns))
-        for chunk in chunked(rows, _BYTES_AT_ONCE, lambda row: len(row[2]) + 100):
-            yield _occurrences(chunk, settings)
+    def spans(text: str) -> Iterator[_Span]:
+        return chain(_sentence_spans(text, settings), _anchored_spans(text))
+
+    def window_bytes(ranges: Sequence[dict]) -> int:
+        return _BYTES_PER_WINDOW * sum(len(_window_starts(words)) for words in ranges)
 
     bound_batches(docs)
-    keyed = docs.select(document_key().alias("key"), utf8("text").alias("text")).select("key.*", "text")
-    spans = keyed.mapInArrow(occurrences, from_arrow_schema(_OCCURRENCE))
-    # Known repeats need no comparing and are dealt by document instead.
-    same_span = Window.partitionBy("digest", F.when(F.col("is_repeat"), F.hash("doc_id", "text_hash")))
-    rank = F.rank().over(same_span.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start"))
-    repeats = spans.withColumn("rank", rank).where("is_repeat OR rank > 1")
-    return repeats.select(F.struct("doc_id", "text_hash").alias("key"), "start", "stop")
+    texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
+    matches = materialize(_matches(texts, spans))
+    partial = matches.where("in_words AND NOT is_repeat")
+    partial = materialize(partial.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")))
+    windows = _matches(prefilter(texts, partial, ["key"]).join(partial, "key"), _windows, window_bytes)
+    return matches.unionByName(windows).where("is_repeat").drop("is_repeat")
 
 
 def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()) -> DataFrame:
@@ -102,7 +117,8 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
     The first occurrence is that with the smallest ``doc_id``, then position; repeats within a text
     count too. A null id ranks last, and a hash of the text breaks ties. Rows equal in id and text are
     one document and get the same result. Texts without repeats stay as they are, also null and empty
-    ones, and a text may become empty. Other columns stay, but for those two names.
+    ones, and a text may become empty. A sentence that loses only some words counts as removed too.
+    Other columns stay, but for those two names.
     """
 
     @F.arrow_udf("text string, sentences int, chars int")
@@ -114,7 +130,7 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
         return pa.array(results, pa.struct({"text": pa.string(), "sentences": pa.int32(), "chars": pa.int32()}))
 
     repeats = repeated_spans(docs, settings)
-    by_document = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    by_document = repeats.groupBy("key").agg(F.collect_set(F.struct("in_words", "start", "stop")).alias("spans"))
     marked = boxed(docs, key=document_key()).join(by_document, "key", "left")
     cut = marked.withColumn("cut", cut_spans(F.when(F.col("spans").isNotNull(), utf8("row.text")), "spans"))
     cleaned = cut.select(
@@ -125,20 +141,51 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
     return unboxed(cleaned, "removed_sentences", "removed_chars")
 
 
-def _occurrences(docs: Sequence[tuple], settings: SpanSettings) -> pa.RecordBatch:
-    """Each span's first occurrence in some ``(doc_id, text_hash, text)``, and the others joined in runs."""
-    seen, rows = set(), []
-    for doc_id, text_hash, text in sorted(set(docs), key=lambda doc: (doc[0] is None, doc[0] or 0, doc[1])):
+def _matches(
+    texts: DataFrame, spans_of: Callable[..., Iterable[_Span]], extra_bytes: Callable[..., int] = lambda: 0
+) -> DataFrame:
+    """The spans that occurred before (``is_repeat``), and those that share an anchor with a different one.
+
+    Any columns after ``key`` and ``text`` are passed on to both functions.
+    """
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns))
+        for chunk in chunked(rows, _BYTES_AT_ONCE, lambda row: len(row[2]) + 100 + extra_bytes(*row[3:])):
+            yield _occurrences(chunk, spans_of)
+
+    spans = texts.select("key.*", *texts.columns[1:]).mapInArrow(occurrences, from_arrow_schema(_OCCURRENCE))
+    # Spans that their batch has settled have no anchor, need no comparing and are dealt by document instead.
+    spans = spans.withColumn("document", F.when(F.isnull("anchor"), F.hash("doc_id", "text_hash")))
+    same_anchor = Window.partitionBy("anchor", "document")
+    same_span = Window.partitionBy("anchor", "document", "digest")
+    varies = F.min("digest").over(same_anchor) != F.max("digest").over(same_anchor)
+    rank = F.rank().over(same_span.orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start"))
+    return (
+        spans.withColumn("varies", varies)
+        .withColumn("is_repeat", F.col("is_repeat") | (F.isnotnull("anchor") & (rank > 1)))
+        .where("is_repeat OR varies OR anchor IS NULL")
+        .select(F.struct("doc_id", "text_hash").alias("key"), "in_words", "start", "stop", "is_repeat")
+    )
+
+
+def _occurrences(docs: Sequence[tuple], spans_of: Callable[..., Iterable[_Span]]) -> pa.RecordBatch:
+    """Each span's first occurrence in some ``(doc_id, text_hash, text, ...)``, and the others joined in runs."""
+    seen, variants, rows = set(), {}, []
+    distinct = {(doc[0] is None, doc[0] or 0, doc[1]): doc for doc in docs}
+    for _, (doc_id, text_hash, text, *more) in sorted(distinct.items()):
         runs = []
-        for start, stop, digest in _spans(text.decode(errors="replace"), settings):
-            if digest not in seen:
-                seen.add(digest)
-                rows.append((doc_id, text_hash, start, stop, digest, False))
-            elif runs and start <= runs[-1][1]:
-                runs[-1][1] = max(runs[-1][1], stop)
+        for in_words, start, stop, anchor, digest in spans_of(text.decode(errors="replace"), *more):
+            if (name := (anchor << 64) + digest) not in seen:
+                seen.add(name)
+                # Two variants prove that an anchor's spans differ, so a common phrase is no hot key.
+                variants[anchor] = count = variants.get(anchor, 0) + 1
+                rows.append((doc_id, text_hash, in_words, start, stop, anchor if count <= 2 else None, digest, False))
+            elif runs and in_words == runs[-1][0] and start <= runs[-1][2]:
+                runs[-1][2] = max(runs[-1][2], stop)
             else:
-                runs.append([start, stop])
-        rows += [(doc_id, text_hash, start, stop, None, True) for start, stop in runs]
+                runs.append([in_words, start, stop])
+        rows += [(doc_id, text_hash, *run, None, None, True) for run in runs]
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_OCCURRENCE)))
 
 
@@ -151,27 +198,80 @@ def _winnowed(run_on: str) -> list[str]:
     return ["".join(words[start:stop]) for start, stop in pairwise(cuts.tolist())]
 
 
-def _spans(text: str, settings: SpanSettings) -> Iterator[tuple[int, int, bytes]]:
+def _sentence_spans(text: str, settings: SpanSettings) -> Iterator[_Span]:
     sentences = [" ".join(sentence.split()).encode() for sentence in split_sentences(text.lower())]
     words_before = list(accumulate((sentence.count(b" ") + 1 for sentence in sentences), initial=0))
     for start, words in enumerate(words_before[:-1]):
         stop = bisect_left(words_before, words + settings.min_words, start + settings.sentences)
         if stop <= len(sentences):
-            yield start, stop, xxhash.xxh3_128_digest(b"\n".join(sentences[start:stop]))
+            yield False, start, stop, *_hash_halves(b"\n".join(sentences[start:stop]))
         long_stop = bisect_left(words_before, words + settings.long_words, start)
         if long_stop < stop and long_stop <= len(sentences):
-            yield start, long_stop, xxhash.xxh3_128_digest(b"\n".join(sentences[start:long_stop]))
+            yield False, start, long_stop, *_hash_halves(b"\n".join(sentences[start:long_stop]))
 
 
-def _cut(text: str, spans: Sequence[dict]) -> tuple[str, int, int]:
-    """The text without the covered sentences, and how many sentences and characters went."""
-    covered = {number for span in spans for number in range(span["start"], span["stop"])}
-    kept = []
+def _anchored_spans(text: str) -> Iterator[_Span]:
+    """All windows of words, joined where they have the same anchor: their first phrase of smallest hash."""
+    words = _word_hashes(text)
+    if len(words) < _WINDOW_WORDS:
+        return
+    phrases = np.correlate(words, _PHRASE_WEIGHTS)
+    # With its place in the low bits, a minimum tells where it lies. argmin would copy every window.
+    placed = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64)
+    places = sliding_window_view(placed, _WINDOW_WORDS - _ANCHOR_WORDS + 1).min(axis=1).astype(np.uint32)
+    starts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1).tolist()]
+    anchors = phrases[places[starts]].view(np.int64).tolist()
+    for (start, following), anchor in zip(pairwise([*starts, len(places)]), anchors):
+        stop = following - 1 + _WINDOW_WORDS
+        yield True, start, stop, anchor, _hash_halves(words[start:stop].tobytes())[0]
+
+
+def _windows(text: str, ranges: Sequence[dict]) -> Iterator[_Span]:
+    """Each single window within some ranges of words, in order."""
+    words = _word_hashes(text)
+    for start in sorted(chain.from_iterable(map(_window_starts, ranges))):
+        stop = start + _WINDOW_WORDS
+        yield True, start, stop, *_hash_halves(words[start:stop].tobytes())
+
+
+def _window_starts(words: dict) -> range:
+    return range(words["start"], words["stop"] - _WINDOW_WORDS + 1)
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
+
+
+def _hash_halves(data: bytes) -> tuple[int, int]:
+    return struct.unpack(">qq", xxhash.xxh3_128_digest(data))
+
+
+def _pieces(text: str, spans: Sequence[dict]) -> Iterator[tuple[int, str, bool]]:
+    """Sentences, parted where a span of words starts or stops: their number, the piece, and if it is covered."""
+    sentences, words, place = set(), set(), 0
+    for span in spans:
+        (words if span["in_words"] else sentences).update(range(span["start"], span["stop"]))
     for number, sentence in enumerate(split_sentences(text)):
-        if number not in covered:
-            kept.append(sentence)
-        elif kept and "\n" in sentence and "\n" not in kept[-1]:
+        stop = place + len(sentence.split())
+        if number in sentences or words.isdisjoint(range(place, stop)):
+            yield number, sentence, number in sentences
+        else:
+            for covered, run in groupby(enumerate(_WORD.findall(sentence), place), lambda word: word[0] in words):
+                yield number, "".join(word for _, word in run), covered
+        # A full-width stop can end a sentence within a word.
+        place = stop if sentence[-1].isspace() else stop - 1
+
+
+def _cut(text: str, spans: Sequence[dict]) -> tuple[str, int, int]:
+    """The text without what is covered, how many sentences were cut, and how many characters went."""
+    kept, cut = [], set()
+    for number, piece, covered in _pieces(text, spans):
+        if not covered:
+            kept.append(piece)
+            continue
+        cut.add(number)
+        if kept and "\n" in piece and "\n" not in kept[-1]:
             # The line break outlives its sentence, so that paragraphs stay apart.
-            kept[-1] = kept[-1].rstrip() + sentence[len(sentence.rstrip()) :]
+            kept[-1] = kept[-1].rstrip() + piece[len(piece.rstrip()) :]
     cleaned = text[: len(text) - len(text.lstrip())] + "".join(kept) if kept else ""
-    return cleaned, len(covered), len(text) - len(cleaned)
+    return cleaned, len(cut), len(text) - len(cleaned)

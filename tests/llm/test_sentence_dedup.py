@@ -11,9 +11,21 @@ from tests.llm.support import assert_keeps_columns, documents, in_order, prose,
 PASSAGE = " ".join(f"{prose(seed, 8)}." for seed in range(4))
 
 
+def repeated_words(rows):
+    """Per document, the places of the words under any window of 51 that occurred before."""
+    seen, places = set(), {}
+    for doc_id, text in sorted(rows):
+        words, places[doc_id] = tuple(text.lower().split()), set()
+        for start in range(len(words) - 50):
+            window = words[start : start + 51]
+            places[doc_id].update(range(start, start + 51) if window in seen else ())
+            seen.add(window)
+    return places
+
+
 def surviving_words(rows, settings):
     """One pass over all documents in order, with a set of the spans seen so far."""
-    seen, kept = set(), {}
+    seen, kept, repeated = set(), {}, repeated_words(rows)
     for doc_id, text in sorted(rows):
         sentences, covered = [tuple(one.lower().split()) for one in split_sentences(text)], set()
         for start in range(len(sentences)):
@@ -27,7 +39,8 @@ def surviving_words(rows, settings):
                     seen.add(span)
                 if complete:
                     break
-        kept[doc_id] = [word for at, one in enumerate(sentences) if at not in covered for word in one]
+        flat = enumerate((at, word) for at, one in enumerate(sentences) for word in one)
+        kept[doc_id] = [word for place, (at, word) in flat if at not in covered and place not in repeated[doc_id]]
     return kept
 
 
@@ -62,6 +75,37 @@ def test_a_passage_is_found_within_text_without_stops(spark):
     assert all(lost[n] == 0 and 15 <= lost[n + 40] <= 51 for n in range(40))
 
 
+def test_a_passage_that_starts_and_ends_within_sentences_goes_from_51_words_on(spark):
+    rows, expected = [], []
+    for n, last in enumerate([22, 23, 40]):
+        passage = f"{prose(10 + n, 20)}. {prose(20 + n, 8)}. {prose(30 + n, last)}"
+        first, second = f"One {passage} ends.", f"好。Two {passage.upper()}\tstops."
+        rows += [(n, first), (n + 10, second)]
+        expected += [(n, first, 0), (n + 10, second, 0) if last == 22 else (n + 10, "好。Two stops.", 3)]
+    cleaned = remove_repeated_spans(documents(spark, rows))
+    assert tuples(cleaned, "doc_id", "text", "removed_sentences") == in_order(expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_passages_equal_a_plain_search_for_repeated_windows(spark, partitions):
+    rng = random.Random(5)
+    source = [f"w{rng.randrange(999)}{rng.choice(['.', *[''] * 20])}" for _ in range(3000)]
+    source[1000:1200] = ["round", "and", "round", "again"] * 50
+
+    def excerpt():
+        start = rng.randrange(len(source))
+        return " ".join(source[start : start + rng.randrange(20, 130)])
+
+    rows = [(doc_id, " ".join(excerpt() for _ in range(rng.randrange(4)))) for doc_id in range(120)]
+    docs = documents(spark, rows + rows[:30]).repartition(partitions)
+    no_sentence_spans, repeated = SpanSettings(1000, 1000, 1000), repeated_words(rows)
+    cleaned = remove_repeated_spans(docs, no_sentence_spans).collect()
+    assert len(cleaned) == 150
+    for row in cleaned:
+        words = rows[row.doc_id][1].split()
+        assert row.text.split() == [word for place, word in enumerate(words) if place not in repeated[row.doc_id]]
+
+
 @pytest.mark.parametrize("settings", [SpanSettings(), SpanSettings(2, 0, 1000)])
 def test_removal_equals_one_pass_in_order(spark, settings):
     rng = random.Random(3)
