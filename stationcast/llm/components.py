@@ -58,9 +58,12 @@ def _merge_by_node(edges: DataFrame) -> DataFrame:
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """Whether no root has a root of its own. After a merge, each node has just one."""
+    """Whether each node has just one row, and no root has any.
+
+    A merge can leave a node several rows: any task that joins two roots gives the larger one a row.
+    """
     roots = edges.select(F.col("root").alias("node")).distinct()
-    return roots.join(edges, "node", "left_semi").isEmpty()
+    return edges.select("node").union(roots).groupBy("node").count().where("count > 1").isEmpty()
 
 
 def _stars(links: np.ndarray) -> np.ndarray:

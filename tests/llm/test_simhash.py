@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -68,6 +68,13 @@ def test_chains_and_a_hub_across_partitions(spark, spread_out):
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
+def test_a_short_chain_has_one_root_in_every_node_order(spark, spread_out):
+    # Each chain runs alone, since any other unfinished component would force a further pass.
+    for nodes in (order for order in permutations([3, 4, 5, 11]) if order[0] < order[-1]):
+        found = connected_components(small_table(spark, pairwise(nodes), "one bigint, other bigint")).collect()
+        assert sorted(found) == [(4, 3), (5, 3), (11, 3)], nodes
+
+
 def test_a_small_buffer_keeps_the_same_nodes_connected():
     links = np.random.default_rng(0).integers(0, 400, (300, 2))
     reduced = [row for batch in spanning_links(np.split(links, 30), buffered=16) for row in batch.to_pylist()]
