@@ -1,8 +1,8 @@
 """Dropping listed documents from a table without shuffling its texts.
 
-An anti join moves every text unless the list is small enough to broadcast. For a table in Parquet
-files, the list is instead stored by the block of rows that each document lies in, and a task that
-scans a block looks up just that block's entries.
+A list that is small enough to broadcast is left to an anti join. With a longer one, that join would
+move every text. For a table in Parquet files, such a list is instead stored by the block of rows that
+each document lies in, and a task that scans a block looks up just that block's entries.
 """
 
 from collections.abc import Iterator
@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.documents import boxed, document_key
+from stationcast.operators.joins import fits_broadcast
 from stationcast.sources import filesystem
 from stationcast.sources.task_files import folder_entries, open_ranges
-from stationcast.sources.workspace import scratch_path
+from stationcast.sources.workspace import materialize, scratch_path
 from stationcast.tasks import task_count
 
 _BLOCK_BITS = 16
@@ -37,8 +38,8 @@ def stored_block(docs: DataFrame) -> Column | None:
 
 def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows, as ``row`` and ``key``, whose key is not ``listed`` beside its :func:`stored_block`."""
-    block = stored_block(docs)
-    if block is None:
+    block, listed = stored_block(docs), materialize(listed)
+    if block is None or fits_broadcast(listed):
         return boxed(docs, key=document_key()).join(listed, "key", "left_anti")
 
     spark = docs.sparkSession

@@ -105,6 +105,15 @@ def test_stored_texts_are_not_shuffled(spark, spread_out, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_short_list_of_copies_is_dropped_by_a_broadcast_join(spark, capsys):
+    stored = materialize(documents(spark, [(doc_id, prose(doc_id % 5, 20)) for doc_id in range(60)]))
+    kept = drop_near_duplicates(stored)
+    assert tuples(kept, "doc_id") == list(zip(range(5)))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan) and "ArrowEvalPython" not in plan
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
