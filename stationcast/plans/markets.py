@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.jobs import hub_trading, range_trading
 from stationcast.models import probabilistic
+from stationcast.models.boosting import BoostingSettings
+from stationcast.models.returns import RETURN_SETTINGS
 from stationcast.operators import backtests, books, execution, health, pricing, quotes, uncertainty, verification
 from stationcast.plans.catalog import Catalog, MarketCatalog
 from stationcast.sources.workspace import materialize, scratch_path
@@ -121,16 +123,16 @@ def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).market_features().drop("label_day")
 
 
-def market_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_return_model(spark: SparkSession, data_dir: str, settings: BoostingSettings = RETURN_SETTINGS) -> DataFrame:
     """Each hub's next return, predicted block by block from the past, with a final holdout."""
     features = Catalog(spark, data_dir).market_features()
-    return hub_trading.evaluate_return_model(features, scratch_path(spark, "returns"))
+    return hub_trading.evaluate_return_model(features, scratch_path(spark, "returns"), settings=settings)
 
 
-def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_backtest(spark: SparkSession, data_dir: str, settings: BoostingSettings = RETURN_SETTINGS) -> DataFrame:
     """Capped positions and daily returns after costs, from a model refitted every quarter."""
     features = Catalog(spark, data_dir).market_features()
-    return hub_trading.backtest_strategy(features, scratch_path(spark, "backtest"))
+    return hub_trading.backtest_strategy(features, scratch_path(spark, "backtest"), settings=settings)
 
 
 def trading_pauses(spark: SparkSession, data_dir: str, limits: health.PauseLimits = health.PauseLimits()) -> DataFrame:

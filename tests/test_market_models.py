@@ -46,6 +46,19 @@ def test_blocks_are_predicted_from_earlier_returns_and_reported(features, labell
         assert entry["directional_accuracy"] == pytest.approx((rows["prediction"] * rows["label"] > 0).mean())
 
 
+@pytest.mark.parametrize("query", [markets.market_return_model, markets.strategy_backtest])
+def test_the_return_queries_fit_with_the_settings_given(spark, tiny_dir, monkeypatch, query):
+    longer, fit, used = returns.RETURN_SETTINGS.with_trees(6), returns.fit_return_model, []
+
+    def recording_fit(rows, settings):
+        used.append(settings)
+        return fit(rows, settings)
+
+    monkeypatch.setattr(returns, "fit_return_model", recording_fit)
+    assert not query(spark, tiny_dir, settings=longer).isEmpty()
+    assert used and all(settings == longer for settings in used)
+
+
 def test_later_returns_never_change_a_prediction(features):
     altered = features.withColumn("label", F.expr("label + if(label_day >= '2025-07-01', 1, 0)"))
 
