@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.models.boosting import BoostedModel
+from stationcast.models.leaves import means_with_feature_set
 from stationcast.models.next_day import EXTREMES, Holdout, NextDayModels
 from stationcast.operators.quantiles import exact_percentiles, tally
 from stationcast.sources.tables import small_table
@@ -65,30 +65,15 @@ def partial_dependence(
 ) -> DataFrame:
     """The model's mean forecast over all rows with one feature set to a point's value.
 
-    Each row is varied, scored and averaged within its task, so the variants are never shuffled.
-    Points that cannot differ, as those of features that no tree uses, are scored once.
+    One pass over the rows serves any number of points, and no row is scored again for each.
     """
-    importances = model.trees.featureImportances.toArray()
-    unchanged = (-1, 0.0)
-
-    def variant_of(feature: str, value: float) -> tuple[int, float]:
-        place = model.features.index(feature)
-        return (place, value) if importances[place] > 0 else unchanged
-
-    variants = {variant_of(feature, value) for feature, _, value in points}
-    listed = ", ".join(f"({place} AS place, {value!r}D AS setting)" for place, value in variants)
-    varied = ", ".join(f"if(place = {place}, setting, `{name}`)" for place, name in enumerate(model.features))
-    probes = (
-        spread_over_cores(rows.select(*model.features))
-        .selectExpr("*", f"inline(array({listed}))")
-        .select("place", "setting", array_to_vector(F.expr(f"array({varied})")).alias("features"))
-    )
-    means = model.predict(probes).groupBy("place", "setting").agg(F.avg("prediction"), F.count("*"))
-    found = {(place, setting): (mean, count) for place, setting, mean, count in means.collect()}
-    n_trees = model.n_trees
+    spark, n_trees = rows.sparkSession, model.n_trees
+    settings = [(model.features.index(feature), value) for feature, _, value in points]
+    inputs = spread_over_cores(rows.select(*model.features))
+    means, n_rows = means_with_feature_set(inputs, model.leaves(spark), settings)
     return small_table(
-        rows.sparkSession,
-        [(name, percent, value, *found[variant_of(name, value)], n_trees) for name, percent, value in points],
+        spark,
+        [(*point, mean, n_rows, n_trees) for point, mean in zip(points, means)],
         """feature string, percentile int, grid_value double, mean_prediction double,
         train_rows bigint, n_trees int""",
     )
