@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import tracemalloc
 from datetime import date, timedelta
 
 import numpy as np
@@ -168,6 +169,20 @@ def test_small_trees_find_an_interaction_and_shrink_their_leaves():
     np.testing.assert_allclose(shrunk[1], 7 * 40 / 50)
 
 
+def test_small_trees_spend_nothing_on_nodes_without_rows():
+    inputs = np.array([[a, b] for a in (0.0, 1.0) for b in (5.0, 6.0)] * 11)
+    labels = np.array([[1.0, 3.0, -2.0, 10.0] * 10])
+    options = {"n_estimators": 1, "learning_rate": 1, "reg_lambda": 0, "subsample": 1, "colsample_bytree": 1, "seed": 0}
+    tracemalloc.start()
+    try:
+        predictions = boost_and_predict(inputs, labels, max_depth=14, **options)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(predictions, labels[:, :4])
+    assert peak_bytes < 2**22
+
+
 @on_both_tables
 def test_station_models_score_the_right_rows_and_improve_on_the_raw_forecast(spark, data_dir):
     statement = catalog_sql.using(
