@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.statistics import MIN_SIGMA, whole_degree_probability
 from stationcast.functions.temperature import ROUNDING_SLACK
-from stationcast.functions.times import SLOT_MINUTES, slot_end, slot_number
+from stationcast.functions.times import SECONDS_PER_DAY, SLOT_MINUTES, period_number, slot_end, slot_number
 
 BAND_WINDOW_MINUTES = 30
 
@@ -34,17 +34,34 @@ def with_covering_windows(rows: DataFrame, lookback_minutes: Sequence[int]) -> D
 
 
 def temperature_windows(readings: DataFrame, minutes: int = BAND_WINDOW_MINUTES) -> DataFrame:
-    """Mean and deviation of each station's temperature in the windows with two readings or more."""
-    slotted = readings.select("station_id", slot_number("ts").alias("slot"), "temperature_2m")
+    """Mean and deviation of each station's temperature in the windows with two readings or more.
+
+    Readings are gathered by the day on which their windows end, and only then repeated per window.
+    One that is too far from all others to share a window is not repeated at all.
+    """
+
+    def day_of(window_end: Column) -> Column:
+        return period_number(window_end, SECONDS_PER_DAY)
+
+    slot, reach = F.col("slot"), slots_in(minutes) - 1
+    in_order = Window.partitionBy("station_id", "_day").orderBy("slot")
+    in_company = (
+        readings.select("station_id", slot_number("ts").alias("slot"), "temperature_2m")
+        .withColumn("_day", F.explode(F.sequence(day_of(slot_end(slot)), day_of(slot_end(slot + reach)))))
+        .withColumn("_nearest", F.least(slot - F.lag(slot).over(in_order), F.lead(slot).over(in_order) - slot))
+        .where(F.col("_nearest") <= reach)
+    )
     return (
-        with_covering_windows(slotted, [minutes])
-        .groupBy("station_id", "window_end")
+        with_covering_windows(in_company, [minutes])
+        .where(day_of(F.col("window_end")) == F.col("_day"))
+        .groupBy("station_id", "_day", "window_end")
         .agg(
             F.count("*").alias("n_readings"),
             F.avg("temperature_2m").alias("mu"),
             F.greatest(F.stddev_samp("temperature_2m"), F.lit(MIN_SIGMA)).alias("sigma"),
         )
         .where("n_readings >= 2")
+        .drop("_day")
     )
 
 

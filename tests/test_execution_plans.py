@@ -1,6 +1,7 @@
 """Properties of the executed plans on which the library's scaling rests."""
 
 import re
+import statistics
 from datetime import timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from stationcast.operators import sequences
 from stationcast.operators.execution import fill_slippage
 from stationcast.operators.joins import attach
 from stationcast.operators.pricing import normal_probabilities
+from stationcast.operators.slots import temperature_windows
 from stationcast.plans import climate, features, forecasts, ingest, markets, quality, validation
 from stationcast.sources.history import History
 from tests.support import observation, utc, write_tables
@@ -21,6 +23,18 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows):
+    """The shuffles of a plan that was made without adaptive execution."""
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(place) for place in range(step.children().size()))
+    return [step for step in steps if step.nodeName() == "Exchange"]
+
+
+def rows_shuffled(rows):
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles(rows))
+
+
 def largest_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -126,3 +140,20 @@ def test_a_burst_of_fills_and_quotes_is_swept_by_many_tasks(spark, set_option, m
     slippage = fill_slippage(fills, quotes)
     assert sorted(slippage.groupBy("slippage_cents").count().collect()) == [(10, 10_000), (10.5, 10_000)]
     assert largest_share(slippage) < 0.5
+
+
+def test_readings_are_shuffled_once_and_not_once_per_window(spark, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    # Hourly readings, and a few more around the first midnight.
+    minutes = [*range(0, 6000, 60), 1409, 1425, 1439, 1451, 1469]
+    readings = spark.createDataFrame([(minute,) for minute in minutes], "minute bigint").selectExpr(
+        "1L AS station_id", "timestamp_seconds(60 * minute) AS ts", "double(minute) AS temperature_2m"
+    )
+    windows = temperature_windows(readings).selectExpr("unix_seconds(window_end) div 60", "n_readings", "mu", "sigma")
+    inside = {end: [minute for minute in minutes if end - 30 <= minute < end] for end in range(0, 6030, 10)}
+    assert sorted(map(tuple, windows.collect())) == [
+        pytest.approx((end, len(values), statistics.mean(values), statistics.stdev(values)))
+        for end, values in inside.items()
+        if len(values) > 1
+    ]
+    assert rows_shuffled(windows) < 1.1 * len(minutes)
