@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from stationcast.plans import streams
+from stationcast.plans import steps, streams
 from stationcast.plans.catalog import Catalog
 from tests.support import assert_same_rows
 
@@ -29,6 +29,7 @@ def restored_sizes(spark):
     ("query", "table"),
     [
         (streams.stream_latest_run, "nwp_forecasts"),
+        (steps.time_order, "observations"),
     ],
 )
 def test_a_large_table_gets_more_tasks_and_gives_the_same_rows(spark, awkward_dir, query, table):
