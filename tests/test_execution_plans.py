@@ -15,6 +15,7 @@ from stationcast.operators.pricing import normal_probabilities
 from stationcast.operators.slots import temperature_windows
 from stationcast.plans import climate, features, forecasts, ingest, markets, quality, validation
 from stationcast.sources.history import History
+from stationcast.sources.keyed_table import KeyedTable
 from tests.support import observation, utc, write_tables
 
 
@@ -157,3 +158,21 @@ def test_readings_are_shuffled_once_and_not_once_per_window(spark, set_option):
         if len(values) > 1
     ]
     assert rows_shuffled(windows) < 1.1 * len(minutes)
+
+
+def test_reading_a_revised_table_shuffles_only_the_revised_days(spark, tmp_path, set_option):
+    set_option("spark.sql.adaptive.enabled", "false")
+    schema = "station bigint, hour bigint, day date, version int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["station", "hour"], ["version"], "day")
+    rows = spark.range(1440).selectExpr(
+        "id % 2 AS station", "id div 2 AS hour", "date_add('2024-01-01', int(hour div 24)) AS day", "1 AS version"
+    )
+    table.upsert(rows)
+    table.upsert(rows.where("station = 0 AND hour < 2").withColumn("version", F.expr("int(2 * hour)")))
+    table.delete(rows.where("station = 1 AND hour = 100"))
+    expected = {(station, hour): 1 for station in range(2) for hour in range(720)} | {(0, 1): 2}
+    del expected[1, 100]
+    current = table.read().select("station", "hour", "version")
+    assert sorted(current.collect()) == [(*key, version) for key, version in expected.items()]
+    # Two days of the first write, the three later rows, and a hash for each of those days.
+    assert rows_shuffled(current) <= 2 * 24 + 3 + 2
