@@ -31,6 +31,7 @@ def restored_sizes(spark):
         (streams.stream_latest_run, "nwp_forecasts"),
         (steps.time_order, "observations"),
         (quality.daily_as_known, "observations"),
+        (steps.preview, "observations"),
     ],
 )
 def test_a_large_table_gets_more_tasks_and_gives_the_same_rows(spark, awkward_dir, query, table):
