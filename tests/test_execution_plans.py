@@ -5,6 +5,7 @@ import statistics
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stationcast.jobs.ingest import clean_history
@@ -16,6 +17,8 @@ from stationcast.operators.slots import temperature_windows
 from stationcast.plans import climate, features, forecasts, ingest, markets, quality, validation
 from stationcast.sources.history import History
 from stationcast.sources.keyed_table import KeyedTable
+from stationcast.sources.tables import read_table
+from stationcast.streaming.observations import RowFeatureStream
 from tests.support import observation, utc, write_tables
 
 
@@ -176,3 +179,23 @@ def test_reading_a_revised_table_shuffles_only_the_revised_days(spark, tmp_path,
     assert sorted(current.collect()) == [(*key, version) for key, version in expected.items()]
     # Two days of the first write, the three later rows, and a hash for each of those days.
     assert rows_shuffled(current) <= 2 * 24 + 3 + 2
+
+
+def test_a_first_batch_of_features_is_stored_in_few_files_without_a_shuffle(spark, tmp_path, set_option, monkeypatch):
+    set_option("spark.sql.adaptive.enabled", "false")
+    set_option("spark.sql.shuffle.partitions", "8")
+    times = [utc("2024-01-01") + timedelta(hours=4 * step) for step in range(2_000)]
+    data_dir = write_tables(tmp_path, observations=[observation(station, ts) for station in range(32) for ts in times])
+    write, shuffled = DataFrameWriter.parquet, set()
+
+    def recording_write(writer, *arguments, **options):
+        shuffled.update(name for step in shuffles(writer._df) for name in step.schema().fieldNames())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    stream = RowFeatureStream(spark, str(tmp_path / "stream"))
+    stream.apply(read_table(spark, data_dir, "observations"))
+    assert stream.result().count() == 32 * (len(times) - 30)
+    assert "temperature_2m" in shuffled and "label" not in shuffled
+    # Dealt by hash, each of the tasks would write to all twelve months.
+    assert len(stream.result().inputFiles()) < 8 * 12
