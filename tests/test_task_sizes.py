@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from stationcast.plans import ingest, quality, steps, streams
+from stationcast.plans import features, ingest, quality, steps, streams
 from stationcast.plans.catalog import Catalog
 from tests.support import assert_same_rows
 
@@ -33,6 +33,7 @@ def restored_sizes(spark):
         (quality.daily_as_known, "observations"),
         (steps.preview, "observations"),
         (ingest.clean_observations, "observations"),
+        (features.latest_features, "observations"),
     ],
 )
 def test_a_large_table_gets_more_tasks_and_gives_the_same_rows(spark, awkward_dir, query, table):
