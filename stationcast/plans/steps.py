@@ -92,7 +92,8 @@ def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The earliest clean readings of the whole history."""
-    return sequences.preview(Catalog(spark, data_dir).readings(), "ts", n)
+    readings = cleaning.earliest_readings(Catalog(spark, data_dir).table("observations"), n)
+    return sequences.preview(readings, "ts", n)
 
 
 def lags(spark: SparkSession, data_dir: str) -> DataFrame:
