@@ -53,8 +53,12 @@ def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature row of each station's newest reading, ready for scoring."""
-    readings = _stored_readings(spark, data_dir)
-    return rows.latest_features(readings, rows.learn_feature_names(readings)).drop("label")
+    history = Catalog(spark, data_dir).history()
+    readings = history.readings()
+    # Older readings matter only for the list of codes, so their measures are neither sorted nor stored.
+    codes = materialize(readings.select(*READING_KEY, *cleaning.present(readings, ["weather_code"])))
+    recent = history.readings_from(materialize(rows.lookback_starts(codes)))
+    return rows.latest_features(recent, rows.learn_feature_names(recent, codes=codes)).drop("label")
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
