@@ -47,8 +47,9 @@ def lags_rolls_with_nulls(
 
 def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-reading training table: 68 numeric features, weather-code indicators and the label."""
-    readings = _stored_readings(spark, data_dir)
-    return rows.row_features(readings, rows.learn_feature_names(readings))
+    history = Catalog(spark, data_dir).history()
+    readings, codes = history.sliced_readings(), history.sliced_readings(["weather_code"])
+    return rows.row_features(readings, rows.learn_feature_names(readings, codes=codes))
 
 
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +73,3 @@ def align_features(spark: SparkSession, data_dir: str, cutoff: datetime = LEVELS
     readings, path = Catalog(spark, data_dir).readings(), scratch_path(spark, "levels")
     feature_lists.store_code_levels(readings, cutoff, path)
     return feature_lists.encode_new_readings(readings, cutoff, path)
-
-
-def _stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that are cleaned once, for both the list of codes and the features."""
-    return materialize(Catalog(spark, data_dir).history().readings().drop("loaded_at"))
