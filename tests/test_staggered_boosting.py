@@ -1,5 +1,6 @@
 """Trees that share their Spark jobs, against brute force and against MLlib's."""
 
+import pickle
 import uuid
 from contextlib import closing
 from dataclasses import replace
@@ -141,3 +142,26 @@ def test_missing_labels_are_refused(spark):
         BoostedModel.fit(rows, ["a"], "label", SETTINGS)
     with pytest.raises(ValueError, match="no labelled rows"):
         BoostedModel.fit(rows.where("a < 0"), ["a"], "label", SETTINGS)
+
+
+def test_rows_in_a_usual_bin_are_summed_without_being_stored(spark, monkeypatch):
+    monkeypatch.setattr(binned_rows, "_CHUNKS_PER_BLOCK", 16)
+    n_rows, n_flags = 40_000, 60
+    flags = ", ".join(f"double(id % {n_flags} = {level})" for level in range(n_flags))
+    rows = spark.range(n_rows, numPartitions=2).selectExpr(
+        f"array(double(id % 4), double(least(id % 23, 2)), double(id >= 30000), 0D, {flags}) AS features",
+        "double(id % 7) AS label",
+        "id AS hash",
+    )
+    ids = np.arange(n_rows)
+    bins = np.array([ids % 4, np.minimum(ids % 23, 2), ids >= 30_000, 0 * ids, *np.eye(n_flags)[ids % n_flags].T], int)
+    with closing(binned_rows.BinnedRows(rows, n_rows, [np.arange(column.max()) + 0.5 for column in bins])) as binned:
+        for _ in range(10):
+            binned.subtract(([(4, 0)], np.array([0.5, -2.0])))
+        (found,) = binned.sums([([(1, 1)], 1)], 1.0)
+        cached_bytes = binned.blocks.map(lambda record: len(pickle.dumps(record))).sum()
+    expected, residuals = np.zeros((2, len(bins), 4), complex), ids % 7 - np.where(bins[4], -20.0, 5.0)
+    for feature, column in enumerate(bins):
+        np.add.at(expected, (1 * (bins[1] > 1), feature, column), residuals + 1j)
+    np.testing.assert_array_equal(found, expected)
+    assert cached_bytes < bins.size / 2
