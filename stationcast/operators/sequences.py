csv_export: count lines ahead only for stations with several files

Symptom: Reading an export back parsed every CSV file twice, once only to learn where each file's line numbers start.
Evidence: On 6.0 million observations the query read 17,577,634 rows; the counting scan took 5,788,611 of them in 512 tasks.
Fix: Read each file as one split and prune the counting scan to stations that have more than one file; the others start at line 1.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2334 -> 2021 s, shuffle 6.42 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.52 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 186 -> 185 MB; at 6 GB of input CPU 11488 -> 9989 s, shuffle 39.31 -> 39.29 GB, spill 0.00 -> 0.00 GB, read 43.12 -> 26.47 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 273 -> 269 MB; with hot keys, at 1 GB of input CPU 2160 -> 2099 s, shuffle 6.42 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 186 -> 185 MB.

@@ -115,27 +115,36 @@ def in_sections(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], section: str, order: str, amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    section: str,
+    order: str,
+    amounts: Mapping[str, Column],
+    divided: DataFrame | None = None,
 ) -> DataFrame:
     """Add running totals of non-null ``amounts`` per key, in the order ``(section, order)``.
 
     Each section of a key is summed up on its own and then raised by the total of the earlier
-    sections, so a task holds one section's rows or one row per section.
+    sections, so a task holds one section's rows or one row per section. Those totals take a second
+    pass over ``rows``, or only over ``divided``, which must hold all rows of keys with several sections.
     """
     sections = [*keys, section]
     earlier = Window.partitionBy(*keys).orderBy(section).rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*sections).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]
     offsets = (
-        rows.groupBy(*sections)
+        (rows if divided is None else divided)
+        .groupBy(*sections)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(*sections, F.struct(*carried).alias("_carried"))
     )
     totals = {
-        name: F.col("_carried")[name] + F.sum(amount).over(so_far)
+        name: F.coalesce(F.col("_carried")[name], F.lit(0)) + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
-    return rows.join(offsets, sections).withColumns(totals).drop("_carried")
+    keyed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in sections))
+    raised = keyed.join(offsets, sections, "inner" if divided is None else "left")
+    return raised.withColumns(totals).drop("_carried")
 
 
 def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,8 @@
 """Writing readings as Parquet and as CSV with local offsets. Each write replaces earlier output."""
 
+import re
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ _CSV_SCHEMA = f"station_id bigint, date string, {VARIABLE_COLUMNS}"
 
 # Spark names a file by the task that wrote it and by its number within that task.
 _PART_NAME_PATTERN = r"^part-(\d+)-.*[.-]c(\d+)\."
+_STATION_FOLDER_PATTERN = r"/station_id=(-?\d+)/[^/]+$"
 
 
 def write_parquet(rows: DataFrame, path: str, by_year: bool = False) -> DataFrame:
@@ -55,16 +59,27 @@ def write_station_csv(readings: DataFrame, path: str, lines_per_file: int = LINE
 
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read such an export back. ``line_no`` is a line's actual place in its station's files."""
-    lines = spark.read.csv(path, schema=_CSV_SCHEMA, header=True, mode="FAILFAST")
+    """Read such an export back. ``line_no`` is a line's actual place in its station's files.
+
+    ``multiLine`` keeps each file in one split, so only stations with several files need their lines counted ahead.
+    """
+    lines = spark.read.csv(path, schema=_CSV_SCHEMA, header=True, mode="FAILFAST", multiLine=True)
+    is_divided = F.col("station_id").isin(_stations_with_several_files(lines))
     part_order = [
         F.regexp_extract("_metadata.file_name", _PART_NAME_PATTERN, group).cast("int")
         for group in (1, 2)
     ]
-    return with_line_numbers(lines, ["station_id"], *part_order).select(
+    return with_line_numbers(lines, ["station_id"], *part_order, is_divided=is_divided).select(
         "station_id",
         parse_timestamp(F.col("date")).alias("ts"),
         "line_no",
         F.col("date").alias("date_text"),
         *VARIABLES,
     )
+
+
+def _stations_with_several_files(lines: DataFrame) -> list[int]:
+    """From the scan's own listing. There is at most one per writing task and one per full file."""
+    folders = (re.search(_STATION_FOLDER_PATTERN, path) for path in lines.inputFiles())
+    n_files = Counter(int(folder[1]) for folder in folders if folder)
+    return [station for station, n in n_files.items() if n > 1]

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from stationcast.operators.sequences import with_running_totals
 
 
-def with_line_numbers(scanned: DataFrame, keys: Sequence[str], *file_order: Column) -> DataFrame:
+def with_line_numbers(
+    scanned: DataFrame, keys: Sequence[str], *file_order: Column, is_divided: Column | None = None
+) -> DataFrame:
     """Add ``line_no``, from 1 per key, to rows that come straight from a file scan.
 
     If a key spans several files, ``file_order`` says how they follow each other. No task holds more
-    than one split.
+    than one split. The splits' lines are counted in a second scan, which ``is_divided`` can narrow
+    to the keys that may have more than one split.
     """
     split = F.struct(*file_order, F.col("_metadata.file_block_start"))
     placed = scanned.withColumns({"_split": split, "_in_split": F.monotonically_increasing_id()})
-    numbered = with_running_totals(placed, keys, "_split", "_in_split", {"line_no": F.lit(1)})
+    divided = None if is_divided is None else scanned.where(is_divided).withColumn("_split", split)
+    numbered = with_running_totals(placed, keys, "_split", "_in_split", {"line_no": F.lit(1)}, divided)
     return numbered.drop("_split", "_in_split")
