feature_drift: count each station's values together before shuffling them

Symptom: The query shuffled over twelve times the size of its input, and more per reading as tasks were added.
Evidence: Of 698 MB written and read for 6.0 million observations, 77 MB cleaned them a second time, 199 MB were values scattered over all tasks, and about 200 MB moved the value counts again for bins, totals and frequent keys.
Fix: Clean once, leave out stations without earlier readings, rebalance by station before counting values, bin only large stations, and look up sizes per station with the known key counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1553 -> 764 s, shuffle 9.68 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.81 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 239 -> 337 MB; at 6 GB of input CPU 8171 -> 3778 s, shuffle 67.30 -> 32.72 GB, spill 0.00 -> 0.00 GB, read 12.67 -> 11.48 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 528 -> 344 MB; with hot keys, at 1 GB of input CPU 1460 -> 931 s, shuffle 9.68 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.81 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 239 -> 337 MB.

@@ -9,7 +9,7 @@ from stationcast.functions.numbers import finite, magnitude_bin
 from stationcast.functions.times import add_hours, seconds_between
 from stationcast.operators.cleaning import latest_versions, mark_complete
 from stationcast.operators.joins import attach
-from stationcast.operators.sequences import in_time_order, with_neighbours, with_running_totals
+from stationcast.operators.sequences import SECTION_ROWS, in_time_order, with_neighbours, with_running_totals
 from stationcast.sources.workspace import materialize
 from stationcast.variables import DAY_KEY, MEASURES, READING_KEY, VARIABLES
 
@@ -119,36 +119,33 @@ def feature_drift(readings: DataFrame, recent_hours: int = 720) -> DataFrame:
     The distance is exact. Both distribution functions are running totals over the distinct values.
     """
     series = ["station_id", "measure"]
-    borders = materialize(
-        readings.groupBy("station_id").agg(add_hours(F.max("ts"), -recent_hours).alias("border"))
-    )
-    tallies = (
-        attach(readings, borders, ["station_id"], "ts")
-        .withColumn("is_recent", F.col("ts") > F.col("border"))
-        .unpivot(["station_id", "is_recent"], list(MEASURES), "measure", "value")
-        .groupBy(*series, "value")
-        .agg(F.expr("count_if(NOT is_recent) AS earlier"), F.expr("count_if(is_recent) AS recent"))
-        .withColumn("bin", magnitude_bin("value", _DRIFT_RESOLUTION))
-    )
-    tallies = materialize(tallies)
-    totals = (
-        tallies.groupBy(*series)
-        .agg(
+    stored = materialize(readings.select(*READING_KEY, *MEASURES))
+    border = add_hours(F.max("ts"), -recent_hours)
+    stations = materialize(
+        stored.groupBy("station_id").agg(
+            F.when(F.min("ts") <= border, border).alias("border"), F.count("*").alias("count")
+        )
+    )
+    tallies = materialize(_value_tallies(stored, stations))
+    totals = materialize(
+        tallies.groupBy(*series).agg(
             F.sum("earlier").alias("n_earlier"),
             F.sum("recent").alias("n_recent"),
             F.expr("try_divide(sum(value * earlier), sum(earlier)) AS mean_earlier"),
             F.expr("try_divide(sum(value * recent), sum(recent)) AS mean_recent"),
         )
-        .where("n_earlier > 0")
     )
+    # The counts are the same for all of a station's measures, which makes a far smaller lookup.
+    sizes = materialize(totals.select("station_id", "n_earlier", "n_recent").distinct())
     amounts = {"earlier_so_far": F.col("earlier"), "recent_so_far": F.col("recent")}
     cumulated = with_running_totals(tallies, series, "bin", "value", amounts)
     distance = F.expr("abs(earlier_so_far / n_earlier - recent_so_far / n_recent)")
-    return (
-        attach(cumulated, totals, series, "bin")
-        .groupBy(*totals.columns)
+    distances = (
+        attach(cumulated, sizes, ["station_id"], "value", key_counts=stations)
+        .groupBy(*series)
         .agg(F.max(distance).alias("ks_distance"))
     )
+    return totals.join(distances, series)
 
 
 def peer_check(daily: DataFrame, stations: DataFrame, limit_f: float = 15.0) -> DataFrame:
@@ -175,3 +172,28 @@ def peer_check(daily: DataFrame, stations: DataFrame, limit_f: float = 15.0) ->
         .selectExpr(*changes.columns, "n_peers", "(total - change_f) / n_peers AS peer_change_f")
         .withColumn("suspect", F.expr("round(abs(change_f - peer_change_f), 6)") > limit_f)
     )
+
+
+def _value_tallies(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """How often each value occurs up to and after the ``border`` of the stations that have one.
+
+    A station's readings are brought together first, so that its equal values are counted before they
+    are shuffled one by one. Only a station too large for one section has its values cut into bins.
+    """
+    borders = stations.where("border IS NOT NULL").select(
+        "station_id", "border", (F.col("count") > SECTION_ROWS).alias("is_large")
+    )
+    section = F.when(F.col("is_large") | F.isnull("value"), magnitude_bin("value", _DRIFT_RESOLUTION)).otherwise(0)
+    return (
+        attach(readings, borders, ["station_id"], "ts", key_counts=stations)
+        .selectExpr("station_id", "is_large", "ts > border AS is_recent", *MEASURES)
+        .hint("rebalance", "station_id")
+        .unpivot(["station_id", "is_large", "is_recent"], list(MEASURES), "measure", "value")
+        .groupBy("station_id", "measure", "value")
+        .agg(
+            F.expr("count_if(NOT is_recent) AS earlier"),
+            F.expr("count_if(is_recent) AS recent"),
+            F.expr("any(is_large) AS is_large"),
+        )
+        .select("station_id", "measure", section.alias("bin"), "value", "earlier", "recent")
+    )

@@ -1,6 +1,7 @@
 """Writing small tables, and comparing Spark's results with expected ones."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -55,6 +56,23 @@ def stopping_before(path_part):
         yield
 
 
+@contextmanager
+def stage_totals(spark):
+    """Gives a dict that, after the block, has the ``rows_read`` and ``rows_shuffled`` of the block's jobs."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    totals["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    totals["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def mae(errors):
     return errors.abs().mean()
 

@@ -8,29 +8,16 @@ from stationcast.operators import sequences
 from stationcast.operators.row_features import with_history
 from stationcast.sources.tables import read_table
 from stationcast.streaming.observations import RowFeatureStream
-from tests.support import assert_same_rows, observation, utc, write_tables
-
-
-def rows_read_by(spark, action):
-    """The rows that all tasks read from files during an action."""
-    context = spark.sparkContext._jsc.sc()
-    tracker, group = spark.sparkContext.statusTracker(), f"reading-{id(action)}"
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    context.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+from tests.support import assert_same_rows, observation, stage_totals, utc, write_tables
 
 
 def test_a_first_batch_reads_its_stored_readings_once_to_count_and_once_to_derive(spark, tmp_path):
     times = [utc("2024-01-01") + timedelta(hours=step) for step in range(3_000)]
     data_dir = write_tables(tmp_path, observations=[observation(station, ts) for station in range(4) for ts in times])
     stream = RowFeatureStream(spark, str(tmp_path / "stream"))
-    rows_read = rows_read_by(spark, lambda: stream.apply(read_table(spark, data_dir, "observations")))
-    assert 3 <= rows_read / (4 * len(times)) < 3.1
+    with stage_totals(spark) as totals:
+        stream.apply(read_table(spark, data_dir, "observations"))
+    assert 3 <= totals["rows_read"] / (4 * len(times)) < 3.1
     assert stream.result().count() == 4 * (len(times) - 30)
 
 
